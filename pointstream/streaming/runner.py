@@ -35,3 +35,27 @@ def run_stream(writer: DataStreamWriter, max_batches: int | None = None,
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
     return query
+
+
+def write_batches(stream, outputs, checkpoint: str, max_batches: int | None = None) -> StreamingQuery:
+    """Fan one stream out to several tables, reading the source once per micro-batch.
+
+    ``outputs`` maps a name to ``(make, path, partition_by)``: ``make`` turns
+    the micro-batch into that table's rows. Each write replaces only the
+    partitions of its own ``batch_id`` (dynamic partition overwrite), so a
+    micro-batch retried after a failure is stored exactly once.
+    """
+    from pyspark.sql import functions as F
+
+    def handle(batch, batch_id):
+        batch.persist()
+        try:
+            for make, path, partition_by in outputs.values():
+                (make(batch).withColumn("batch_id", F.lit(batch_id))
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy(*partition_by, "batch_id").parquet(path))
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return run_stream(writer, max_batches=max_batches)
