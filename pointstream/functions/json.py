@@ -8,7 +8,7 @@ object or array, and JSON null (VOID). All of it runs in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointstream.functions.points import col
@@ -16,6 +16,17 @@ from pointstream.functions.points import col
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
+def compute_once(df: DataFrame, **exprs: Column) -> DataFrame:
+    """Add columns whose (costly) expressions are evaluated exactly once per row.
+
+    A filter on a column derived from a parse would otherwise be pushed below
+    the projection with the parse inlined once per reference. Producing the
+    values through a one-element ``inline`` generator keeps such filters above
+    it, so each parse runs once.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))))
+
+
 def parse(c: str | Column) -> Column:
     """VARIANT of the JSON text, null when the text is not valid JSON."""
     return F.try_parse_json(col(c))
@@ -48,6 +59,15 @@ def is_number(x: Column) -> Column:
     return is_integer(x) | is_decimal_number(x)
 
 
+def scalar_class(x: Column) -> Column:
+    """Cheap class of a VARIANT value from the first character of its JSON text:
+    'number', 'string', 'bool', 'null', 'object' or 'array' (null for a missing value)."""
+    head = F.substring(F.to_json(x), 1, 1)
+    return (F.when(head == '"', F.lit("string")).when(head == "{", F.lit("object"))
+            .when(head == "[", F.lit("array")).when(head == "n", F.lit("null"))
+            .when(head.isin("t", "f"), F.lit("bool")).when(head.isNotNull(), F.lit("number")))
+
+
 def is_null_member(x: Column) -> Column:
     return F.is_variant_null(x)
 
@@ -68,14 +88,22 @@ def typed_members(m: Column) -> dict[str, Column]:
     to ``fields_string``, with nested objects and arrays as their JSON text;
     booleans to ``fields_bool``. Maps are empty, not null, for an object.
     """
+    typed = F.transform_values(m, lambda k, x: F.struct(kind(x).alias("t"), x.alias("v")))
+
     def pick(pred, convert) -> Column:
-        return F.transform_values(F.map_filter(m, lambda k, x: pred(x)), lambda k, x: convert(x))
+        return F.transform_values(F.map_filter(typed, lambda k, e: pred(e["t"])), lambda k, e: convert(e["t"], e["v"]))
+
+    def decimal(t: Column) -> Column:
+        return t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
+
+    def nested(t: Column) -> Column:
+        return t.startswith("OBJECT") | t.startswith("ARRAY")
 
     return {
-        "fields_double": pick(is_decimal_number, lambda x: F.try_variant_get(x, "$", "double")),
-        "fields_long": pick(is_integer, lambda x: F.try_variant_get(x, "$", "bigint")),
-        "fields_string": pick(lambda x: (kind(x) == "STRING") | is_nested(x),
-                              lambda x: F.when(kind(x) == "STRING", F.try_variant_get(x, "$", "string"))
+        "fields_double": pick(decimal, lambda t, x: F.try_variant_get(x, "$", "double")),
+        "fields_long": pick(lambda t: t.isin(*INTEGER_TYPES), lambda t, x: F.try_variant_get(x, "$", "bigint")),
+        "fields_string": pick(lambda t: (t == "STRING") | nested(t),
+                              lambda t, x: F.when(t == "STRING", F.try_variant_get(x, "$", "string"))
                               .otherwise(F.to_json(x))),
-        "fields_bool": pick(lambda x: kind(x) == "BOOLEAN", lambda x: F.try_variant_get(x, "$", "boolean")),
+        "fields_bool": pick(lambda t: t == "BOOLEAN", lambda t, x: F.try_variant_get(x, "$", "boolean")),
     }

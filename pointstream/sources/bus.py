@@ -35,7 +35,14 @@ def reject_reason(topic: str | Column = "topic", payload: str | Column = "payloa
 
 
 def with_reject_reason(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("reason", reject_reason())
+    """Add ``reason``; the payload is parsed once, in its own projection."""
+    parsed = J.compute_once(messages, _members=J.members(J.parse("payload")))
+    m = F.col("_members")
+    t = F.col("topic")
+    reason = (F.when(t.isNull() | (t == ""), F.lit(EMPTY_TOPIC))
+              .when(m.isNull(), F.lit(MALFORMED))
+              .when(~J.has_member(m, lambda x: ~J.is_null_member(x)), F.lit(NO_FIELDS)))
+    return parsed.withColumn("reason", reason).drop("_members")
 
 
 def split_invalid(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -88,8 +95,8 @@ def messages_to_points(valid: DataFrame, db: str = "msgbus", rp: str = "autogen"
     Time is the arrival time ``received_at`` (so reruns agree); with
     ``time_field`` a numeric payload member in epoch seconds is used instead.
     """
-    m = J.members(J.parse("payload"))
-    maps = J.typed_members(m)
+    valid = J.compute_once(valid, _members=J.members(J.parse("payload")))
+    maps = J.typed_members(F.col("_members"))
     time_ns = timestamp_to_ns("received_at")
     if time_field is not None:
         secs = maps["fields_double"][time_field]

@@ -43,7 +43,10 @@ def sensor_json_to_points(readings: DataFrame, name: str = "point_data",
     Fields named in ``wide_fields`` become columns; other numeric members go to
     ``extra_fields``. The caller splits on ``reason``.
     """
-    with_nums = readings.withColumn("_nums", numeric_members("payload"))
+    members = J.compute_once(readings, _members=J.members(J.parse("payload")))
+    with_nums = members.withColumn("_nums", F.transform_values(
+        F.map_filter(F.col("_members"), lambda k, x: J.is_number(x)),
+        lambda k, x: F.try_variant_get(x, "$", "double")))
     nums = F.col("_nums")
     wide = {f: nums[f].alias(f) for f in wide_fields}
     extra = F.map_filter(nums, lambda k, v: ~k.isin(*wide_fields))
