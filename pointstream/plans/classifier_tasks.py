@@ -15,7 +15,7 @@ from pointstream.functions.points import above, band_outlier
 from pointstream.operators.filters import band_outliers, chain_filters, high_humidity, high_temperature, route, select_series
 from pointstream.operators.profiling import stamp_processing_time
 from pointstream.operators.lineproto_format import point_line
-from pointstream.sinks.store import read_stored, write_measurement, write_table
+from pointstream.sinks.store import read_stored, record, write_measurement, write_table
 from pointstream.sources.tables import read_table, stream_folder, stream_table
 from pointstream.workspace import new_run
 
@@ -122,9 +122,7 @@ def point_logging_task(spark: SparkSession, root: str, prefix: str = "LOG_PREFIX
 
 def record_points(points: DataFrame, path: str, files: int) -> str:
     """Record points as ``files`` Parquet files in arrival (seq) order, for later replay."""
-    (points.repartitionByRange(files, "seq").sortWithinPartitions("seq")
-     .write.mode("overwrite").parquet(path))
-    return path
+    return record(points, path, files, "seq")
 
 
 def replay_backfill_task(spark: SparkSession, root: str, files: int = 16,

@@ -9,6 +9,8 @@ log per folder.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,3 +84,31 @@ def write_text_log(lines: DataFrame, path: str, line_col: str = "line",
     """Append one text line per row to a log folder (table or stream)."""
     return write_table(lines.select(F.col(line_col).alias("value")), path,
                        checkpoint=checkpoint, fmt="text")
+
+
+def record(rows: DataFrame, path: str, files: int, order_col: str = "seq") -> str:
+    """Record rows as ``files`` Parquet files in arrival order (by ``order_col``), for replay as a stream.
+
+    Range partitioning by ``order_col`` makes file i hold earlier arrivals than
+    file i + 1; a file stream reads them oldest first.
+    """
+    (rows.repartitionByRange(files, order_col).sortWithinPartitions(order_col)
+     .write.mode("errorifexists").parquet(path))
+    _stamp_in_name_order(rows.sparkSession, path)
+    return path
+
+
+def _stamp_in_name_order(spark: SparkSession, path: str) -> None:
+    """Give the part files increasing modification times in name (= range) order.
+
+    A file stream takes files oldest first; parallel writers finish in any
+    order, so without this a replay would not follow arrival order.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = sorted((st.getPath() for st in fs.listStatus(folder) if st.getPath().getName().startswith("part-")),
+                   key=lambda p: p.getName())
+    base = int(time.time() * 1000) - 1000 * (len(parts) + 1)
+    for i, part in enumerate(parts):
+        fs.setTimes(part, base + 1000 * i, -1)
