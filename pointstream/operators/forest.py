@@ -11,6 +11,7 @@ inside their bucket.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -50,7 +51,8 @@ def split_quotas(class_counts: dict[int, int], test_size: float) -> dict[int, in
     n = sum(class_counts.values())
     if n == 0:
         return {}
-    num, den = (test_size).as_integer_ratio()
+    share = Fraction(str(test_size))
+    num, den = share.numerator, share.denominator
     total = -(-n * num // den)
     quotas = {c: (total * k) // n for c, k in class_counts.items()}
     left = total - sum(quotas.values())

@@ -286,7 +286,9 @@ def upsert_points(spark: SparkSession, root: str, batches: int = 3) -> DataFrame
     run = new_run(spark, "upsert_points")
     pts = read_table(spark, root, "sensor_points").withColumn("rp", effective_rp("rp"))
     store = run.table("points")
-    bounds = pts.select(F.percentile_approx("seq", [i / batches for i in range(1, batches)], 10000)).first()[0]
+    bounds = []
+    if batches > 1:
+        bounds = pts.select(F.percentile_approx("seq", [i / batches for i in range(1, batches)], 10000)).first()[0] or []
     edges = [None, *bounds, None]
     parts = []
     for lo, hi in zip(edges[:-1], edges[1:]):
