@@ -15,7 +15,7 @@ from pointstream.functions.points import above, band_outlier
 from pointstream.operators.filters import band_outliers, chain_filters, high_humidity, high_temperature, route, select_series
 from pointstream.operators.profiling import stamp_processing_time
 from pointstream.operators.lineproto_format import point_line
-from pointstream.sinks.store import read_stored, record, write_measurement, write_table
+from pointstream.sinks.store import read_back, read_stored, record, with_date, write_measurement, write_table
 from pointstream.sources.tables import read_table, stream_folder, stream_table
 from pointstream.workspace import new_run
 
@@ -39,7 +39,8 @@ def _store_and_read(spark: SparkSession, out: DataFrame, run, measurement: str,
                     checkpoint_name: str = "task") -> DataFrame:
     write_measurement(out, run.table(), "datain", "autogen", measurement,
                       checkpoint=run.checkpoint(checkpoint_name), max_batches=max_batches)
-    return read_stored(spark, run.table(), "datain", "autogen", measurement).select(*columns)
+    schema = with_date(out.withColumn("measurement", F.lit(measurement))).schema
+    return read_stored(spark, run.table(), "datain", "autogen", measurement, schema).select(*columns)
 
 
 def band_classifier_task(spark: SparkSession, root: str) -> DataFrame:
@@ -82,7 +83,7 @@ def dual_task_routing(spark: SparkSession, root: str) -> DataFrame:
         HUMIDITY_MEASUREMENT: above("humidity", 25.0),
     })
     write_measurement(routed, run.table(), "datain", "autogen", checkpoint=run.checkpoint("routing"))
-    stored = read_stored(spark, run.table(), "datain", "autogen")
+    stored = read_stored(spark, run.table(), "datain", "autogen", schema=with_date(routed).schema)
     return stored.select("measurement", *[c for c in POINT_COLUMNS if c != "measurement"])
 
 
@@ -117,7 +118,7 @@ def point_logging_task(spark: SparkSession, root: str, prefix: str = "LOG_PREFIX
         point_line("measurement", ["host", "topic"], ["humidity", "temperature", "ts"], "time_ns").alias("_body"))
     lines = lines.where(F.col("_body").isNotNull()).drop("_body")
     path = write_table(lines, run.folder("log"), checkpoint=run.checkpoint("log"))
-    return spark.read.parquet(path)
+    return read_back(spark, path, lines.schema)
 
 
 def record_points(points: DataFrame, path: str, files: int) -> str:

@@ -17,7 +17,7 @@ from pointstream.functions.points import NS_PER_HOUR, floor_to, in_namespace, ns
 from pointstream.operators import forest
 from pointstream.operators.profiling import ENTRY, EXIT, mark_time
 from pointstream.operators.windows import periodic_window, tumbling_window
-from pointstream.sinks.store import with_date, write_table
+from pointstream.sinks.store import read_back, with_date, write_table
 from pointstream.sources.machine_logs import extract_features
 from pointstream.sources.tables import read_table, stream_table
 from pointstream.sources.training import read_training_table as validate_training
@@ -97,7 +97,7 @@ def feature_rejects(spark: SparkSession, root: str) -> DataFrame:
     run = new_run(spark, "feature_rejects")
     logs = extract_features(read_table(spark, root, "machine_logs"))
     rejects = logs.where(F.col("reason").isNotNull()).select("seq", "value", "reason")
-    return spark.read.parquet(write_table(rejects, run.quarantine("machine_logs"))).select("seq", "reason")
+    return read_back(spark, write_table(rejects, run.quarantine("machine_logs")), rejects.schema).select("seq", "reason")
 
 
 def _scoring_outputs(run, make_results, results_path: str, partition_by: list[str]):
@@ -121,8 +121,9 @@ def forest_scoring_task(spark: SparkSession, root: str, period: str = "1 second"
                                        "asset_id", "prediction", "window_start_ns"))
 
     table = run.table("datain", "autogen", "rfc_results")
-    write_batches(windowed, _scoring_outputs(run, results, table, ["date"]), run.checkpoint("scoring"))
-    return spark.read.parquet(table).select("seq", "time_ns", "measurement", "host", "asset_id", "prediction")
+    schemas = write_batches(windowed, _scoring_outputs(run, results, table, ["date"]), run.checkpoint("scoring"))
+    return read_back(spark, table, schemas["results"]).select(
+        "seq", "time_ns", "measurement", "host", "asset_id", "prediction")
 
 
 def forest_scoring_bus_task(spark: SparkSession, root: str, period: str = "3 seconds", every: str = "4 seconds",
@@ -139,8 +140,8 @@ def forest_scoring_bus_task(spark: SparkSession, root: str, period: str = "3 sec
         return scored.select("seq", F.lit(topic).alias("topic"), value.alias("value"))
 
     path = run.folder("messages")
-    write_batches(windowed, _scoring_outputs(run, messages, path, []), run.checkpoint("scoring"))
-    return spark.read.parquet(path).select("seq", "topic", "value")
+    schemas = write_batches(windowed, _scoring_outputs(run, messages, path, []), run.checkpoint("scoring"))
+    return read_back(spark, path, schemas["results"]).select("seq", "topic", "value")
 
 
 def forest_scoring_profiled_task(spark: SparkSession, root: str, period: str = "1 second") -> DataFrame:
@@ -163,10 +164,11 @@ def forest_scoring_profiled_task(spark: SparkSession, root: str, period: str = "
             "seq", "time_ns", "host", "value", "reason")
 
     table = run.table("datain", "autogen", "rfc_results")
-    write_batches(windowed, {"results": (results, table, ["date"]),
-                             "quarantine": (quarantine, run.quarantine("machine_logs"), [])},
-                  run.checkpoint("scoring"))
-    return spark.read.parquet(table).select("seq", "time_ns", "asset_id", "prediction", "ts", ENTRY, EXIT)
+    schemas = write_batches(windowed, {"results": (results, table, ["date"]),
+                                       "quarantine": (quarantine, run.quarantine("machine_logs"), [])},
+                            run.checkpoint("scoring"))
+    return read_back(spark, table, schemas["results"]).select(
+        "seq", "time_ns", "asset_id", "prediction", "ts", ENTRY, EXIT)
 
 
 def asset_alarm_rate(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pointstream.functions.points import band_outlier, ns_to_timestamp, floor_to
 from pointstream.operators.filters import subscription_filter
 from pointstream.operators.lineproto_format import escape, typed_field_entries
 from pointstream.sinks.messages import points_to_messages
-from pointstream.sinks.store import with_date, write_table
+from pointstream.sinks.store import read_back, with_date, write_table
 from pointstream.sources import bus, lineproto, mqtt
 from pointstream.sources.tables import read_table, stream_table
 from pointstream.streaming.runner import write_batches
@@ -40,8 +40,8 @@ def bus_message_rejects(spark: SparkSession, root: str) -> DataFrame:
     run = new_run(spark, "bus_message_rejects")
     messages = read_table(spark, root, "bus_messages").dropDuplicates(["seq"])
     _, rejected = bus.split_invalid(messages)
-    path = write_table(rejected.select("seq", "topic", "payload", "reason"), run.quarantine("bus"))
-    return spark.read.parquet(path)
+    rejects = rejected.select("seq", "topic", "payload", "reason")
+    return read_back(spark, write_table(rejects, run.quarantine("bus")), rejects.schema)
 
 
 # DuckDB form of the bus validity rules, shared by the bus oracles below.
@@ -141,8 +141,8 @@ def bus_ingest_task(spark: SparkSession, root: str) -> DataFrame:
             F.count_if(F.col("reason").isNotNull()).alias("dropped_invalid")),
             run.folder("counters"), []),
     }
-    write_batches(stream, outputs, run.checkpoint("bus"))
-    return spark.read.parquet(points_path).select(
+    schemas = write_batches(stream, outputs, run.checkpoint("bus"))
+    return read_back(spark, points_path, schemas["points"]).select(
         "seq", "subscriber", "db", "rp", "measurement", "time_ns",
         "fields_double", "fields_long", "fields_string", "fields_bool")
 
@@ -172,8 +172,8 @@ def bus_relay_task(spark: SparkSession, root: str, topic: str = "classifier_resu
         "quarantine": (lambda b: b.where(F.col("reason").isNotNull()).select("seq", "topic", "payload", "reason"),
                        run.quarantine("bus"), []),
     }
-    write_batches(stream, outputs, run.checkpoint("relay"))
-    return spark.read.parquet(run.folder("messages")).select("seq", "topic", "value")
+    schemas = write_batches(stream, outputs, run.checkpoint("relay"))
+    return read_back(spark, run.folder("messages"), schemas["messages"]).select("seq", "topic", "value")
 
 
 def bus_namespace_logging_task(spark: SparkSession, root: str, prefix: str = "LOG_PREFIX") -> DataFrame:
@@ -184,8 +184,7 @@ def bus_namespace_logging_task(spark: SparkSession, root: str, prefix: str = "LO
                                  F.col("fields_string"), F.col("fields_bool"))
     lines = pts.select("seq", F.concat_ws(" ", F.lit(prefix), escape("measurement", ", "), fields,
                                           F.col("time_ns").cast("string")).alias("line"))
-    path = write_table(lines, run.folder("log"))
-    return spark.read.parquet(path)
+    return read_back(spark, write_table(lines, run.folder("log")), lines.schema)
 
 
 # ----------------------------------------------------------------------------- MQTT
@@ -210,8 +209,8 @@ def mqtt_json_ingest_task(spark: SparkSession, root: str, repeat_window: str = "
         "quarantine": (lambda b: b.where(F.col("reason").isNotNull()).select("seq", "host", "topic", "payload", "reason"),
                        run.quarantine("mqtt"), []),
     }
-    write_batches(parsed, outputs, run.checkpoint("mqtt"))
-    return spark.read.parquet(table).select(*MQTT_COLUMNS)
+    schemas = write_batches(parsed, outputs, run.checkpoint("mqtt"))
+    return read_back(spark, table, schemas["points"]).select(*MQTT_COLUMNS)
 
 
 def mqtt_reading_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -219,7 +218,7 @@ def mqtt_reading_rejects(spark: SparkSession, root: str) -> DataFrame:
     run = new_run(spark, "mqtt_reading_rejects")
     parsed = mqtt.sensor_json_to_points(read_table(spark, root, "mqtt_readings").dropDuplicates(["seq"]))
     rejects = parsed.where(F.col("reason").isNotNull()).select("seq", "host", "topic", "payload", "reason")
-    return spark.read.parquet(write_table(rejects, run.quarantine("mqtt")))
+    return read_back(spark, write_table(rejects, run.quarantine("mqtt")), rejects.schema)
 
 
 MQTT_READING_REJECTS_SQL = """
@@ -250,7 +249,7 @@ def line_protocol_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Writes that cannot form a point: the line as received and a reason, in a quarantine table."""
     run = new_run(spark, "line_protocol_rejects")
     rejects = parsed_lines(spark, root).where(F.col("reason").isNotNull()).select("line_id", "line", "reason")
-    return spark.read.parquet(write_table(rejects, run.quarantine("lines")))
+    return read_back(spark, write_table(rejects, run.quarantine("lines")), rejects.schema)
 
 
 def line_protocol_points(lines: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -264,9 +263,9 @@ def line_protocol_write_task(spark: SparkSession, root: str) -> DataFrame:
     run = new_run(spark, "line_protocol_write_task")
     stored, rejects = line_protocol_points(parsed_lines(spark, root), read_table(spark, root, "db_filters"))
     write_table(rejects.select("line_id", "line", "reason"), run.quarantine("lines"))
-    path = write_table(with_date(stored.select("line_id", *ENVELOPE_COLUMNS)), run.table(),
-                       partition_by=["db", "rp", "measurement", "date"])
-    return spark.read.parquet(path).select("line_id", *ENVELOPE_COLUMNS)
+    points = with_date(stored.select("line_id", *ENVELOPE_COLUMNS))
+    path = write_table(points, run.table(), partition_by=["db", "rp", "measurement", "date"])
+    return read_back(spark, path, points.schema).select("line_id", *ENVELOPE_COLUMNS)
 
 
 # ----------------------------------------------------------------------------- all sources
@@ -288,7 +287,7 @@ def unified_point_store(spark: SparkSession, root: str, repeat_window: str = "1
 
     subscriptions = read_table(spark, root, "topic_subscriptions")
     bus_stream = bus.with_reject_reason(bus.merge_topics(stream_table(spark, root, "bus_messages"), subscriptions))
-    write_batches(bus_stream, {
+    schemas = write_batches(bus_stream, {
         "points": (lambda b: envelope(bus.messages_to_points(b.where(F.col("reason").isNull())), "bus", "seq"),
                    table, parts),
         "quarantine": (lambda b: b.where(F.col("reason").isNotNull()).select("seq", "topic", "payload", "reason"),
@@ -334,4 +333,4 @@ def unified_point_store(spark: SparkSession, root: str, repeat_window: str = "1
                        run.quarantine("lines"), []),
     }, run.checkpoint("lines"))
 
-    return spark.read.parquet(table).select("source", "source_id", *ENVELOPE_COLUMNS)
+    return read_back(spark, table, schemas["points"]).select("source", "source_id", *ENVELOPE_COLUMNS)

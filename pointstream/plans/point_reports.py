@@ -23,7 +23,7 @@ from pointstream.operators.lineproto_format import point_line
 from pointstream.operators.points_ops import IDENTITY, dedupe_points as dedupe, latest_values, to_envelope
 from pointstream.operators.windows import window_counts, window_heads
 from pointstream.sinks.messages import wide_fields_json
-from pointstream.sinks.store import write_table
+from pointstream.sinks.store import read_back, write_table
 from pointstream.sinks.upsert import merge_into
 from pointstream.sources.tables import read_table
 from pointstream.workspace import new_run
@@ -99,7 +99,7 @@ def export_line_protocol(spark: SparkSession, root: str) -> DataFrame:
                                                        ["humidity", "temperature", "ts"]).alias("line"))
     lines = lines.where(F.col("line").isNotNull())
     staged = write_table(lines, run.folder("staged"))
-    exported = spark.read.parquet(staged)
+    exported = read_back(spark, staged, lines.schema)
     write_table(exported.select("db", "rp", F.col("line").alias("value")), run.folder("export"),
                 partition_by=["db", "rp"], fmt="text")
     return exported
@@ -223,7 +223,7 @@ def hourly_field_summary(spark: SparkSession, root: str) -> DataFrame:
                .withColumn("hour", ns_to_timestamp("hour_ns")).withColumn("day", ns_to_date("hour_ns"))
                .drop("hour_ns"))
     path = write_table(summary, run.table("hourly_field_summary"), partition_by=["day"])
-    return spark.read.parquet(path).select("measurement", "host", "topic", "hour", "points", "temp_n", "temp_min",
+    return read_back(spark, path, summary.schema).select("measurement", "host", "topic", "hour", "points", "temp_n", "temp_min",
                                            "temp_max", "temp_mean", "hum_n", "hum_mean")
 
 
@@ -300,7 +300,8 @@ def upsert_points(spark: SparkSession, root: str, batches: int = 3) -> DataFrame
         parts.append(pts.where(cond))
     for part in [*parts, parts[-1]]:
         merge_into(spark, store, part, list(UPSERT_KEY), list(UPSERT_FIELDS), run)
-    return spark.read.parquet(store).select(*UPSERT_KEY, *UPSERT_FIELDS, "seq")
+    empty = pts.select(*UPSERT_KEY, *UPSERT_FIELDS, "seq").schema
+    return read_back(spark, store, empty).select(*UPSERT_KEY, *UPSERT_FIELDS, "seq")
 
 
 UPSERT_POINTS_SQL = """

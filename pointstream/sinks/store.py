@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,9 +53,13 @@ def write_measurement(points: DataFrame, root: str, db: str, rp: str,
 
 
 def read_stored(spark: SparkSession, root: str, db: str, rp: str,
-                measurement: str | None = None) -> DataFrame:
-    """Read stored points back; a measurement filter prunes partitions."""
-    df = spark.read.parquet(measurement_root(root, db, rp))
+                measurement: str | None = None, schema=None) -> DataFrame:
+    """Read stored points back; a measurement filter prunes partitions.
+
+    ``schema`` (the written rows' schema) is used when nothing was stored.
+    """
+    path = measurement_root(root, db, rp)
+    df = read_back(spark, path, schema) if schema is not None else spark.read.parquet(path)
     if measurement is not None:
         df = df.where(F.col("measurement") == measurement)
     return df
@@ -112,3 +117,15 @@ def _stamp_in_name_order(spark: SparkSession, path: str) -> None:
     base = int(time.time() * 1000) - 1000 * (len(parts) + 1)
     for i, part in enumerate(parts):
         fs.setTimes(part, base + 1000 * i, -1)
+
+
+def read_back(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a stored output; an output that received no rows reads as empty with ``schema``."""
+    from pointstream.sinks.upsert import path_exists
+
+    if path_exists(spark, path):
+        try:
+            return spark.read.parquet(path)
+        except AnalysisException:
+            pass
+    return spark.createDataFrame([], schema)

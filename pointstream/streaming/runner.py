@@ -37,13 +37,14 @@ def run_stream(writer: DataStreamWriter, max_batches: int | None = None,
     return query
 
 
-def write_batches(stream, outputs, checkpoint: str, max_batches: int | None = None) -> StreamingQuery:
+def write_batches(stream, outputs, checkpoint: str, max_batches: int | None = None) -> dict:
     """Fan one stream out to several tables, reading the source once per micro-batch.
 
     ``outputs`` maps a name to ``(make, path, partition_by)``: ``make`` turns
     the micro-batch into that table's rows. Each write replaces only the
     partitions of its own ``batch_id`` (dynamic partition overwrite), so a
-    micro-batch retried after a failure is stored exactly once.
+    micro-batch retried after a failure is stored exactly once. Returns the
+    schema of each output, for reading back outputs that received no rows.
     """
     from pyspark.sql import functions as F
 
@@ -58,4 +59,15 @@ def write_batches(stream, outputs, checkpoint: str, max_batches: int | None = No
             batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return run_stream(writer, max_batches=max_batches)
+    run_stream(writer, max_batches=max_batches)
+    return output_schemas(stream, outputs)
+
+
+def output_schemas(stream, outputs) -> dict:
+    """Schema of each fan-out output (with ``batch_id``), from its function applied to no rows."""
+    from pyspark.sql import functions as F
+
+    spark = stream.sparkSession
+    empty = spark.createDataFrame([], stream.schema)
+    return {name: make(empty).withColumn("batch_id", F.lit(0).cast("long")).schema
+            for name, (make, _, _) in outputs.items()}
