@@ -24,6 +24,26 @@ from pointstream.functions.points import duration_ns, floor_to, value_present
 
 HISTORY = "_history"
 BUCKET = "_bucket"
+TARGET_BUCKET_ROWS = 1_000_000
+
+
+def bucket_width(rows: DataFrame, by: Sequence[str], time_col: str = "time_ns", base: str | int = "1 hour",
+                 target_rows: int = TARGET_BUCKET_ROWS, rounds: int = 4) -> int:
+    """Bucket width (ns) that keeps every (series, bucket) under ``target_rows`` rows.
+
+    An aggregate finds the densest (series, bucket) cell and the width is
+    divided accordingly, so a hot series gets proportionally finer buckets;
+    bursty data is refined again, at most ``rounds`` times. Rows sharing one
+    time cannot be split by time and stay together.
+    """
+    width = duration_ns(base)
+    for _ in range(rounds):
+        cells = rows.groupBy(*by, floor_to(time_col, width).alias("_cell")).agg(F.count(F.lit(1)).alias("_n"))
+        densest = cells.agg(F.max("_n")).first()[0] or 0
+        if densest <= target_rows or width == 1:
+            break
+        width = max(1, width // -(-densest // target_rows))
+    return width
 
 
 def _same(keys: Sequence[str], prefix: str) -> Column:
@@ -35,14 +55,15 @@ def _same(keys: Sequence[str], prefix: str) -> Column:
 
 
 def with_history(rows: DataFrame, by: Sequence[str], order: Sequence[str], depth: int,
-                 bucket: str | int = "1 hour", time_col: str = "time_ns") -> DataFrame:
+                 bucket: str | int | None = None, time_col: str = "time_ns") -> DataFrame:
     """``rows`` plus up to ``depth`` preceding rows per (series, bucket), flagged in ``_history``.
 
     Adds ``_bucket`` (bucket start, ns). Window functions over
     ``partitionBy(*by, "_bucket").orderBy(*order)`` then see each row's
     ``depth`` predecessors in its series; keep ``~_history`` rows afterwards.
+    With no ``bucket`` the width is chosen from the data (``bucket_width``).
     """
-    width = duration_ns(bucket)
+    width = duration_ns(bucket) if bucket is not None else bucket_width(rows, by, time_col)
     data = rows.withColumn(BUCKET, floor_to(time_col, width)).withColumn(HISTORY, F.lit(False))
     if depth <= 0:
         return data
@@ -66,7 +87,7 @@ def with_history(rows: DataFrame, by: Sequence[str], order: Sequence[str], depth
 
 def moving_average(points: DataFrame, field: str = "temperature", size: int = 10,
                    by: Sequence[str] = ("host", "topic"), order: Sequence[str] = ("time_ns", "seq"),
-                   out: str = "m_average", bucket: str | int = "1 hour") -> DataFrame:
+                   out: str = "m_average", bucket: str | int | None = None) -> DataFrame:
     """Mean of ``field`` over each row and up to ``size - 1`` rows before it in its series.
 
     Null and NaN values are skipped; the first rows average what exists.
@@ -79,7 +100,7 @@ def moving_average(points: DataFrame, field: str = "temperature", size: int = 10
 
 
 def with_previous(rows: DataFrame, columns: Sequence[str], by: Sequence[str], order: Sequence[str],
-                  bucket: str | int = "1 hour", prefix: str = "previous_") -> DataFrame:
+                  bucket: str | int | None = None, prefix: str = "previous_") -> DataFrame:
     """Add ``previous_<col>`` from the row just before each row in its series (null for the first)."""
     framed = with_history(rows, by, order, 1, bucket)
     w = Window.partitionBy(*by, BUCKET).orderBy(*order)
@@ -90,7 +111,7 @@ def with_previous(rows: DataFrame, columns: Sequence[str], by: Sequence[str], or
 
 def state_changes(alerts: DataFrame, level: str = "level", by: Sequence[str] = ("alert_id",),
                   order: Sequence[str] = ("time_ns", "alert_seq"), initial: str = "OK",
-                  bucket: str | int = "1 day") -> DataFrame:
+                  bucket: str | int | None = None) -> DataFrame:
     """All rows with ``previous_level`` (``initial`` before the first) and ``changed``."""
     prev = with_previous(alerts, [level], by, order, bucket)
     prev = prev.withColumn("previous_level", F.coalesce(F.col("previous_" + level), F.lit(initial)))
@@ -100,7 +121,7 @@ def state_changes(alerts: DataFrame, level: str = "level", by: Sequence[str] = (
 
 
 def series_gaps(points: DataFrame, by: Sequence[str] = ("host", "topic"), gap_over: str | int = "1 hour",
-                bucket: str | int = "1 hour") -> DataFrame:
+                bucket: str | int | None = None) -> DataFrame:
     """Per series: points, first and last time, longest gap (s) and gaps above ``gap_over``.
 
     Gaps are differences of consecutive ``time_ns`` in time order (repeated

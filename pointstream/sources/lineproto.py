@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pointstream.functions.json import compute_once
 from pointstream.functions.points import effective_rp, timestamp_to_ns
 
 # Token patterns (Java regex): a name or tag value is a run of characters other
@@ -68,25 +69,27 @@ def parse_lines(lines: DataFrame, line_col: str = "line", id_col: str = "line_id
     """
     line = F.col(line_col)
     kept = lines.where(~is_skipped(line))
-    m = F.regexp_extract(line, LINE_PATTERN, 1)
-    tag_text = F.regexp_extract(line, LINE_PATTERN, 2)
-    field_text = F.regexp_extract(line, LINE_PATTERN, 3)
-    time_text = F.regexp_extract(line, LINE_PATTERN, 4)
-    parsed = kept.select(
-        "*",
-        line.rlike(LINE_PATTERN).alias("_ok"),
-        _unescape_name(m).alias("measurement"),
-        F.arrays_zip(F.regexp_extract_all(tag_text, F.lit(TAG_PATTERN), 1).alias("k"),
-                     F.regexp_extract_all(tag_text, F.lit(TAG_PATTERN), 2).alias("v")).alias("_tags"),
-        F.arrays_zip(F.regexp_extract_all(field_text, F.lit(FIELD_PATTERN), 1).alias("k"),
-                     F.regexp_extract_all(field_text, F.lit(FIELD_PATTERN), 2).alias("v")).alias("_fields"),
-        time_text.alias("_time"),
+    # The structural match and its groups are computed once per row.
+    parsed = compute_once(
+        kept,
+        _ok=line.rlike(LINE_PATTERN),
+        measurement=_unescape_name(F.regexp_extract(line, LINE_PATTERN, 1)),
+        _tag_text=F.regexp_extract(line, LINE_PATTERN, 2),
+        _field_text=F.regexp_extract(line, LINE_PATTERN, 3),
+        _time=F.regexp_extract(line, LINE_PATTERN, 4),
     )
-    fields = _last_wins(F.transform(F.col("_fields"), lambda e: F.struct(
+    parsed = compute_once(
+        parsed,
+        _raw_tags=F.arrays_zip(F.regexp_extract_all(F.col("_tag_text"), F.lit(TAG_PATTERN), 1).alias("k"),
+                           F.regexp_extract_all(F.col("_tag_text"), F.lit(TAG_PATTERN), 2).alias("v")),
+        _raw_fields=F.arrays_zip(F.regexp_extract_all(F.col("_field_text"), F.lit(FIELD_PATTERN), 1).alias("k"),
+                             F.regexp_extract_all(F.col("_field_text"), F.lit(FIELD_PATTERN), 2).alias("v")),
+    )
+    fields = _last_wins(F.transform(F.col("_raw_fields"), lambda e: F.struct(
         _unescape_name(e["k"]).alias("k"), e["v"].alias("v"), _value_kind(e["v"]).alias("kind"))))
-    tags = _last_wins(F.transform(F.col("_tags"), lambda e: F.struct(
+    tags = _last_wins(F.transform(F.col("_raw_tags"), lambda e: F.struct(
         _unescape_name(e["k"]).alias("k"), _unescape_name(e["v"]).alias("v"))))
-    parsed = parsed.withColumn("_fields", fields).withColumn("_tags", tags)
+    parsed = compute_once(parsed, _fields=fields, _tags=tags)
 
     def typed(kind: str, convert) -> Column:
         chosen = F.filter(F.col("_fields"), lambda e: e["kind"] == kind)

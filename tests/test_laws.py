@@ -254,3 +254,20 @@ def test_stream_user_code_survives_restart(spark, small):
     for r in want:
         got = stats[(r.host, r.topic)]
         assert got.points == r.n and (got.max_temperature == r.m or (got.max_temperature is None and r.m is None))
+
+
+def test_bucket_width_follows_the_densest_series(spark):
+    rows = [(i, "hot" if i % 10 else "cold", 5 * 10**9 * (i // 100)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "seq long, host string, time_ns long")
+    hour = 3600 * 10**9
+    assert series.bucket_width(df, ["host"], target_rows=10**6) == hour
+    narrow = series.bucket_width(df, ["host"], target_rows=100)
+    assert narrow < hour // 36
+    cells = df.groupBy("host", (F.col("time_ns") - F.col("time_ns") % narrow)).count()
+    assert cells.agg(F.max("count")).first()[0] <= 100
+
+
+def test_ungrouped_exact_percentiles(spark):
+    df = spark.createDataFrame([(float(v),) for v in range(1, 101)], "v double")
+    r = latency.exact_percentiles(df, [], "v", [0.5, 0.95]).first()
+    assert (r.n, r.p50, r.p95) == (100, 50.0, 95.0)
