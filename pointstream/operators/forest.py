@@ -143,3 +143,27 @@ def load_or_train(spark: SparkSession, path: str, train: DataFrame, **params) ->
     if not path_exists(spark, f"{path}/metadata"):
         train_forest(train, **params).write().overwrite().save(path)
     return RandomForestClassificationModel.load(path)
+
+
+def prediction_points(scored: DataFrame, measurement: str = "rfc_results", tags_from: str = "own",
+                      window_col: str = "window_start_ns", tag_cols: Sequence[str] = ("host",)) -> DataFrame:
+    """Scores as envelope points: tag ``assetId`` plus the point's tags, one double field ``prediction``.
+
+    Each point keeps its own time and, with ``tags_from="own"``, its own tags.
+    ``tags_from="last"`` gives every point of a window the tags of the window's
+    last point (by time_ns, seq), as a scorer that reuses one response per
+    window would.
+    """
+    rows = scored
+    if tags_from == "last":
+        last = F.max_by(F.struct(*[F.col(t) for t in tag_cols]), F.struct("time_ns", "seq"))
+        heads = scored.groupBy(window_col).agg(last.alias("_last"))
+        rows = scored.drop(*tag_cols).join(heads, window_col).select("*", *[F.col(f"_last.{t}").alias(t)
+                                                                            for t in tag_cols])
+    elif tags_from != "own":
+        raise ValueError("tags_from must be 'own' or 'last'")
+    tags = F.map_filter(F.create_map(F.lit("assetId"), F.col("asset_id"),
+                                     *[x for t in tag_cols for x in (F.lit(t), F.col(t))]),
+                        lambda k, v: v.isNotNull())
+    return rows.select("seq", "time_ns", F.lit(measurement).alias("measurement"), tags.alias("tags"),
+                       F.create_map(F.lit("prediction"), F.col("prediction")).alias("fields_double"))

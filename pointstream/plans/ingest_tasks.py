@@ -334,3 +334,37 @@ def unified_point_store(spark: SparkSession, root: str, repeat_window: str = "1
     }, run.checkpoint("lines"))
 
     return read_back(spark, table, schemas["points"]).select("source", "source_id", *ENVELOPE_COLUMNS)
+
+
+def bus_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per bus topic and field name: how many points carried it as a double, integer, string or boolean.
+
+    Points are the subscribed, valid deliveries. A field arriving under more
+    than one type (an integer temperature among decimals) shows schema drift
+    that the double-only readers would turn into missing values.
+    """
+    pts = bus_points(spark, root)
+    typed = [(name, kind) for name, kind in (("fields_double", "doubles"), ("fields_long", "integers"),
+                                             ("fields_string", "strings"), ("fields_bool", "booleans"))]
+    def tagged_keys(name: str, kind: str):
+        return F.transform(F.map_keys(name), lambda k: F.struct(k.alias("field"), F.lit(kind).alias("kind")))
+
+    keys = F.flatten(F.array(*[tagged_keys(name, kind) for name, kind in typed]))
+    exploded = pts.select("measurement", F.explode(keys).alias("f")).select("measurement", "f.field", "f.kind")
+    counts = exploded.groupBy("measurement", "field").pivot("kind", [k for _, k in typed]).count()
+    out = counts.fillna(0, [k for _, k in typed])
+    return out.select(F.col("measurement").alias("topic"), "field",
+                      *[F.col(k).cast("long").alias(k) for _, k in typed])
+
+
+BUS_FIELD_PROFILE_SQL = f"""
+WITH v AS (SELECT payload, topic FROM bus_messages m WHERE {BUS_SUBSCRIBED_SQL} AND ({BUS_REASON_SQL}) IS NULL),
+f AS (SELECT topic, unnest(json_keys(payload)) AS field, payload FROM v),
+t AS (SELECT topic, field, json_type(json_extract(payload, '$."' || field || '"')) AS jt FROM f)
+SELECT topic, field,
+  count(*) FILTER (WHERE jt = 'DOUBLE') AS doubles,
+  count(*) FILTER (WHERE jt IN ('BIGINT', 'UBIGINT')) AS integers,
+  count(*) FILTER (WHERE jt IN ('VARCHAR', 'OBJECT', 'ARRAY')) AS strings,
+  count(*) FILTER (WHERE jt = 'BOOLEAN') AS booleans
+FROM t WHERE jt <> 'NULL' GROUP BY topic, field
+"""

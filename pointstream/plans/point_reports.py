@@ -331,3 +331,29 @@ SELECT g.host, g.topic, make_timestamp((g.t // 1000)::BIGINT) AS interval_start,
        CASE WHEN coalesce(c.n, 0) <= 0 THEN 'dead' ELSE 'alive' END AS state
 FROM g LEFT JOIN c ON g.host IS NOT DISTINCT FROM c.host AND g.topic IS NOT DISTINCT FROM c.topic AND g.t = c.t
 """
+
+
+# Temperatures that sensors report when faulty rather than measured.
+FAULT_CODES = (-40.0, 150.0, 999.9)
+
+
+def sensor_fault_report(spark: SparkSession, root: str, fault_codes=FAULT_CODES) -> DataFrame:
+    """Per host and UTC day: readings at a fault code, NaN or missing temperatures, and their share."""
+    pts = point_data(spark, root)
+    t = F.col("temperature")
+    return (pts.groupBy("host", ns_to_date("time_ns").alias("day"))
+            .agg(F.count(F.lit(1)).alias("points"),
+                 F.count_if(t.isin(*fault_codes)).alias("fault_codes"),
+                 F.count_if(F.isnan(t)).alias("nan_readings"),
+                 F.count_if(t.isNull()).alias("missing_readings"))
+            .withColumn("faulty_share", (F.col("fault_codes") + F.col("nan_readings")) / F.col("points")))
+
+
+SENSOR_FAULT_REPORT_SQL = f"""
+SELECT host, make_date(1970, 1, 1) + CAST(time_ns // 86400000000000 AS INTEGER) AS day, count(*) AS points,
+  count(*) FILTER (WHERE temperature IN (-40.0, 150.0, 999.9)) AS fault_codes,
+  count(*) FILTER (WHERE isnan(temperature)) AS nan_readings,
+  count(*) FILTER (WHERE temperature IS NULL) AS missing_readings,
+  (fault_codes + nan_readings) / points AS faulty_share
+FROM sensor_points WHERE {SELECTED} GROUP BY ALL
+"""

@@ -28,3 +28,21 @@ def read_training_table(table: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = training_rows(table)
     return (rows.where(F.col("reason").isNull()).drop("reason"),
             rows.where(F.col("reason").isNotNull()).select("row_id", "reason"))
+
+
+def read_training_csv(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read a headed training CSV: the feature columns, then ``label`` last.
+
+    Header names may carry a prefix such as ``Message.Log.``; dots are not
+    allowed in column names downstream, so columns are renamed to the last
+    dotted part, lower-cased (``Message.Log.Name1`` becomes ``name1``). Values
+    are read as doubles with a declared schema, never inferred. Returns
+    (valid rows, rejects) as ``read_training_table`` does; ``row_id`` is a
+    unique id that grows in read order.
+    """
+    header = spark.read.option("header", True).csv(path).columns
+    names = [h.split(".")[-1].lower() for h in header]
+    schema = ", ".join(f"`{n}` DOUBLE" if n != "label" else "`label` INT" for n in names)
+    table = spark.read.option("header", True).option("enforceSchema", True).schema(schema).csv(path)
+    table = table.withColumn("row_id", F.monotonically_increasing_id())
+    return read_training_table(table)

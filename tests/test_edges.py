@@ -166,3 +166,29 @@ def test_nan_training_value_counts(spark):
     valid, rejects = read_training_table(df)
     assert sorted(r.row_id for r in valid.collect()) == [1, 4]
     assert {r.row_id: r.reason for r in rejects.collect()} == {2: "bad_label", 3: "null_feature"}
+
+
+def test_training_csv_with_dotted_header(spark, tmp_path):
+    from pointstream.sources.training import FEATURES, read_training_csv
+    keys = ["Name1", "Name2", "Name3", "Name4", "Name5", "ilsts1"] + [f"Name{i}" for i in range(6, 39)]
+    header = ",".join(f"Message.Log.{k}" for k in keys) + ",label"
+    lines = [header, ",".join(["1.5"] * 39) + ",1", ",".join(["2.5"] * 38) + ",,0", ",".join(["3"] * 39) + ",7"]
+    path = tmp_path / "train.csv"
+    path.write_text("\n".join(lines) + "\n")
+    valid, rejects = read_training_csv(spark, str(path))
+    rows = valid.collect()
+    assert len(rows) == 1 and rows[0].features == [1.5] * 39 and rows[0].label == 1
+    assert sorted(r.reason for r in rejects.collect()) == ["bad_label", "null_feature"]
+    assert len(FEATURES) == 39
+
+
+def test_prediction_points_own_and_last_tags(spark):
+    from pointstream.operators.forest import prediction_points
+    rows = [(1, 10, 0, "h1", "a1", 1.0), (2, 20, 0, "h2", "a2", 0.0), (3, 30, 100, "h3", "a3", 1.0)]
+    df = spark.createDataFrame(rows, "seq long, time_ns long, window_start_ns long, host string, "
+                                     "asset_id string, prediction double")
+    own = {r.seq: r for r in prediction_points(df).collect()}
+    assert own[1].tags == {"assetId": "a1", "host": "h1"} and own[1].fields_double == {"prediction": 1.0}
+    last = {r.seq: r for r in prediction_points(df, tags_from="last").collect()}
+    assert last[1].tags == {"assetId": "a1", "host": "h2"} and last[3].tags["host"] == "h3"
+    assert last[1].time_ns == 10
