@@ -130,6 +130,9 @@ def bus_ingest_task(spark: SparkSession, root: str) -> DataFrame:
     run = new_run(spark, "bus_ingest_task")
     subscriptions = read_table(spark, root, "topic_subscriptions")
     stream = bus.with_reject_reason(bus.merge_topics(stream_table(spark, root, "bus_messages"), subscriptions))
+    # Running counters, reported with every micro-batch's progress.
+    stream = stream.observe("bus_ingest", F.count_if(F.col("reason").isNull()).alias("points_rx"),
+                            F.count_if(F.col("reason").isNotNull()).alias("dropped_invalid"))
     points_path = run.table("msgbus", "autogen")
     outputs = {
         "points": (lambda b: with_date(bus.messages_to_points(b.where(F.col("reason").isNull()))),

@@ -271,3 +271,29 @@ def test_ungrouped_exact_percentiles(spark):
     df = spark.createDataFrame([(float(v),) for v in range(1, 101)], "v double")
     r = latency.exact_percentiles(df, [], "v", [0.5, 0.95]).first()
     assert (r.n, r.p50, r.p95) == (100, 50.0, 95.0)
+
+
+def test_fan_out_restart_stores_each_row_once(spark, small, tmp_path):
+    from pointstream.sinks.store import read_back, record
+    from pointstream.sources import bus as bus_source
+    from pointstream.sources.tables import stream_folder
+    from pointstream.streaming.runner import write_batches
+
+    messages = read_table(spark, small, "bus_messages")
+    recording = record(messages, str(tmp_path / "recording"), 6, "seq")
+
+    def stream():
+        return bus_source.with_reject_reason(stream_folder(spark, recording, messages.schema, 1))
+
+    outputs = {
+        "valid": (lambda b: b.where(F.col("reason").isNull()).select("seq", "topic"), str(tmp_path / "valid"), []),
+        "rejects": (lambda b: b.where(F.col("reason").isNotNull()).select("seq", "reason"), str(tmp_path / "rej"), []),
+    }
+    checkpoint = str(tmp_path / "checkpoint")
+    write_batches(stream(), outputs, checkpoint, max_batches=2)
+    schemas = write_batches(stream(), outputs, checkpoint)
+    valid = read_back(spark, str(tmp_path / "valid"), schemas["valid"])
+    rejects = read_back(spark, str(tmp_path / "rej"), schemas["rejects"])
+    tagged = bus_source.with_reject_reason(messages)
+    assert sorted(seqs(valid)) == sorted(seqs(tagged.where(F.col("reason").isNull())))
+    assert sorted(seqs(rejects)) == sorted(seqs(tagged.where(F.col("reason").isNotNull())))
