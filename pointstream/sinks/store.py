@@ -129,3 +129,24 @@ def read_back(spark: SparkSession, path: str, schema) -> DataFrame:
         except AnalysisException:
             pass
     return spark.createDataFrame([], schema)
+
+
+def read_measurement_range(spark: SparkSession, root: str, db: str, rp: str, measurement: str,
+                           start_ns: int | None = None, end_ns: int | None = None,
+                           ordered: bool = True) -> DataFrame:
+    """A stored measurement between two times (end exclusive), as a table.
+
+    Columns: ``time_ns`` first, then every other stored column in name order
+    (tags and fields side by side). The date partitions outside the range are
+    pruned before any file is opened; rows are sorted by (time_ns, seq) only
+    when ``ordered``.
+    """
+    df = read_stored(spark, root, db, rp, measurement)
+    if start_ns is not None:
+        df = df.where((F.col("date") >= ns_to_date(F.lit(start_ns))) & (F.col("time_ns") >= start_ns))
+    if end_ns is not None:
+        df = df.where((F.col("date") <= ns_to_date(F.lit(end_ns))) & (F.col("time_ns") < end_ns))
+    hidden = {"time_ns", "time", "date", "measurement", "db", "rp", "batch_id"}
+    rest = sorted(c for c in df.columns if c not in hidden)
+    out = df.select("time_ns", *rest)
+    return out.orderBy("time_ns", *(["seq"] if "seq" in rest else [])) if ordered else out

@@ -297,3 +297,42 @@ def test_fan_out_restart_stores_each_row_once(spark, small, tmp_path):
     tagged = bus_source.with_reject_reason(messages)
     assert sorted(seqs(valid)) == sorted(seqs(tagged.where(F.col("reason").isNull())))
     assert sorted(seqs(rejects)) == sorted(seqs(tagged.where(F.col("reason").isNotNull())))
+
+
+def test_stored_measurement_reads_back_in_point_order(spark, small):
+    from pointstream.sinks.store import read_measurement_range, write_measurement
+    from pointstream.workspace import new_run
+    run = new_run(spark, "test_read_measurement")
+    points = ct.band_classifier(read_table(spark, small, "sensor_points"))
+    write_measurement(points, run.table(), "datain", "autogen", "point_classifier_results")
+    lo, hi = 1770681600000000000, 1770768000000000000
+    got = read_measurement_range(spark, run.table(), "datain", "autogen", "point_classifier_results", lo, hi)
+    assert got.columns == ["time_ns", "host", "humidity", "seq", "temperature", "topic", "ts"]
+    rows = [(r.time_ns, r.seq) for r in got.collect()]
+    want = sorted((r.time_ns, r.seq) for r in points.where((F.col("time_ns") >= lo) & (F.col("time_ns") < hi)).collect())
+    assert rows == want
+
+
+def test_stream_statistics_count_batches_and_observed_rows(spark, small, tmp_path):
+    import time
+
+    from pointstream.sinks.store import record
+    from pointstream.sources.tables import stream_folder
+    from pointstream.streaming.monitor import StreamStatistics, observed_totals
+    from pointstream.streaming.runner import run_stream
+
+    points = read_table(spark, small, "sensor_points")
+    recording = record(points, str(tmp_path / "rec"), 4, "seq")
+    stats = StreamStatistics("rows")
+    spark.streams.addListener(stats)
+    try:
+        stream = stream_folder(spark, recording, points.schema, 1).observe("rows", F.count(F.lit(1)).alias("n"))
+        query = run_stream(stream.writeStream.format("parquet").option("path", str(tmp_path / "out"))
+                           .option("checkpointLocation", str(tmp_path / "cp")))
+        deadline = time.time() + 30
+        while stats.totals.get("n", 0) < points.count() and time.time() < deadline:
+            time.sleep(0.2)
+    finally:
+        spark.streams.removeListener(stats)
+    assert observed_totals(query, "rows")["n"] == points.count()
+    assert stats.totals["n"] == points.count() and stats.batches >= 4 and stats.failures == 0
