@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointstream.functions.points import (
-    NS_PER_HOUR, band_outlier, duration_ns, effective_rp, floor_to, in_namespace, ns_to_date, ns_to_timestamp,
-    value_present,
+    NS_PER_HOUR, band_outlier, duration_ns, effective_rp, floor_to, ns_to_date, ns_to_timestamp, value_present,
 )
 from pointstream.operators.filters import select_series, subscription_filter
 from pointstream.operators.lineproto_format import point_line
-from pointstream.operators.points_ops import IDENTITY, dedupe_points as dedupe, latest_values, to_envelope
+from pointstream.operators.points_ops import IDENTITY, dedupe_points as dedupe, to_envelope
 from pointstream.operators.windows import window_counts, window_heads
 from pointstream.sinks.messages import wide_fields_json
 from pointstream.sinks.store import read_back, write_table
@@ -28,7 +27,6 @@ from pointstream.sinks.upsert import merge_into
 from pointstream.sources.tables import read_table
 from pointstream.workspace import new_run
 
-SERIES = ("host", "topic")
 SELECTED = """db = 'datain' AND measurement = 'point_data' AND (rp IS NULL OR rp IN ('', 'autogen'))"""
 
 

@@ -17,8 +17,6 @@ from pointstream.operators import latency, series
 from pointstream.plans.point_reports import SELECTED, point_data
 from pointstream.sources.tables import read_table
 
-MINUTE_BUCKET = "1 hour"
-
 
 def moving_average(spark: SparkSession, root: str, size: int = 10) -> DataFrame:
     """Mean temperature over each point and the nine before it in its series."""
