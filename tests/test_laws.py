@@ -336,3 +336,21 @@ def test_stream_statistics_count_batches_and_observed_rows(spark, small, tmp_pat
         spark.streams.removeListener(stats)
     assert observed_totals(query, "rows")["n"] == points.count()
     assert stats.totals["n"] == points.count() and stats.batches >= 4 and stats.failures == 0
+
+
+def test_dedupe_stream_equals_table_within_lateness(spark, small):
+    stream = st.dedupe_points_stream(spark, small, lateness="7 hours")
+    table = pr.dedupe_points(spark, small)
+    assert sorted(seqs(stream)) == sorted(seqs(table))
+
+
+def test_stream_counts_equal_table_for_closed_intervals(spark, small):
+    stream = {(r.host, r.topic, r.interval_start): r.points
+              for r in st.throughput_stats_stream(spark, small, watermark="7 hours").collect()}
+    table = {(r.host, r.topic, r.interval_start): r.points for r in pr.throughput_stats(spark, small).collect()}
+    assert stream and set(stream) <= set(table)
+    assert all(table[k] == v for k, v in stream.items())
+    newest = max(k[2] for k in table)
+    import datetime
+    closed = {k for k in table if k[2] < newest - datetime.timedelta(hours=7, seconds=10)}
+    assert closed <= set(stream)
