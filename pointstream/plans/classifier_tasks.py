@@ -17,6 +17,7 @@ from pointstream.operators.profiling import stamp_processing_time
 from pointstream.operators.lineproto_format import point_line
 from pointstream.sinks.store import read_back, read_stored, record, with_date, write_measurement, write_table
 from pointstream.sources.tables import read_table, stream_folder, stream_table
+from pointstream.streaming.runner import write_batches
 from pointstream.workspace import new_run
 
 POINT_COLUMNS = ["seq", "time_ns", "measurement", "host", "topic", "temperature", "humidity", "ts"]
@@ -113,12 +114,14 @@ def point_logging_task(spark: SparkSession, root: str, prefix: str = "LOG_PREFIX
     """Log each point of datain.autogen.point_data as prefix, a space, then its line protocol."""
     run = new_run(spark, "point_logging_task")
     points = point_data(stream_table(spark, root, "sensor_points"))
-    lines = points.select("seq", F.concat_ws(" ", F.lit(prefix), point_line(
-        "measurement", ["host", "topic"], ["humidity", "temperature", "ts"], "time_ns")).alias("line"),
-        point_line("measurement", ["host", "topic"], ["humidity", "temperature", "ts"], "time_ns").alias("_body"))
-    lines = lines.where(F.col("_body").isNotNull()).drop("_body")
-    path = write_table(lines, run.folder("log"), checkpoint=run.checkpoint("log"))
-    return read_back(spark, path, lines.schema)
+    body = point_line("measurement", ["host", "topic"], ["humidity", "temperature", "ts"], "time_ns")
+    lines = (points.select("seq", body.alias("_body")).where(F.col("_body").isNotNull())
+             .select("seq", F.concat_ws(" ", F.lit(prefix), F.col("_body")).alias("line")))
+    schemas = write_batches(lines, {
+        "log": (lambda b: b.select(F.col("line").alias("value")), run.folder("log"), [], "text"),
+        "lines": (lambda b: b, run.folder("lines"), []),
+    }, run.checkpoint("log"))
+    return read_back(spark, run.folder("lines"), schemas["lines"]).select("seq", "line")
 
 
 def record_points(points: DataFrame, path: str, files: int) -> str:

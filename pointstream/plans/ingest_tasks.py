@@ -187,7 +187,9 @@ def bus_namespace_logging_task(spark: SparkSession, root: str, prefix: str = "LO
                                  F.col("fields_string"), F.col("fields_bool"))
     lines = pts.select("seq", F.concat_ws(" ", F.lit(prefix), escape("measurement", ", "), fields,
                                           F.col("time_ns").cast("string")).alias("line"))
-    return read_back(spark, write_table(lines, run.folder("log")), lines.schema)
+    staged = read_back(spark, write_table(lines, run.folder("lines")), lines.schema)
+    write_table(staged.select(F.col("line").alias("value")), run.folder("log"), fmt="text")
+    return staged
 
 
 # ----------------------------------------------------------------------------- MQTT

@@ -40,8 +40,9 @@ def run_stream(writer: DataStreamWriter, max_batches: int | None = None,
 def write_batches(stream, outputs, checkpoint: str, max_batches: int | None = None) -> dict:
     """Fan one stream out to several tables, reading the source once per micro-batch.
 
-    ``outputs`` maps a name to ``(make, path, partition_by)``: ``make`` turns
-    the micro-batch into that table's rows. Each write replaces only the
+    ``outputs`` maps a name to ``(make, path, partition_by)`` or
+    ``(make, path, partition_by, format)``: ``make`` turns the micro-batch
+    into that table's rows (a text output has one column, ``value``). Each write replaces only the
     partitions of its own ``batch_id`` (dynamic partition overwrite), so a
     micro-batch retried after a failure is stored exactly once. Returns the
     schema of each output, for reading back outputs that received no rows.
@@ -51,10 +52,10 @@ def write_batches(stream, outputs, checkpoint: str, max_batches: int | None = No
     def handle(batch, batch_id):
         batch.persist()
         try:
-            for make, path, partition_by in outputs.values():
+            for make, path, partition_by, *fmt in outputs.values():
                 (make(batch).withColumn("batch_id", F.lit(batch_id))
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy(*partition_by, "batch_id").parquet(path))
+                 .partitionBy(*partition_by, "batch_id").format(fmt[0] if fmt else "parquet").save(path))
         finally:
             batch.unpersist()
 
@@ -70,4 +71,4 @@ def output_schemas(stream, outputs) -> dict:
     spark = stream.sparkSession
     empty = spark.createDataFrame([], stream.schema)
     return {name: make(empty).withColumn("batch_id", F.lit(0).cast("long")).schema
-            for name, (make, _, _) in outputs.items()}
+            for name, (make, *_) in outputs.items()}
