@@ -28,7 +28,7 @@ NUM_TREES = 600
 SEED = 20
 TEST_SIZE = 0.2
 
-_models: dict[str, object] = {}
+_models: dict[tuple[str, str], object] = {}
 
 
 def training_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -65,11 +65,12 @@ def saved_forest(spark: SparkSession, root: str, num_trees: int = NUM_TREES, see
     """The forest trained on the training part of ``training_logs``: loaded if saved, else fitted and saved."""
     table = read_table(spark, root, "training_logs")
     path = model_folder(spark, f"log_forest_t{num_trees}_s{seed}_{_fingerprint(table)}")
-    if path not in _models:
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _models:
         split = forest.stratified_split(training_rows(spark, root), "label", "row_id", TEST_SIZE, seed)
         train = split.where(F.col("split") == "train")
-        _models[path] = forest.load_or_train(spark, path, train, num_trees=num_trees, seed=seed)
-    return _models[path]
+        _models[key] = forest.load_or_train(spark, path, train, num_trees=num_trees, seed=seed)
+    return _models[key]
 
 
 def forest_training_job(spark: SparkSession, root: str) -> DataFrame:
