@@ -59,8 +59,17 @@ def to_envelope(points: DataFrame, tags: Sequence[str], fields: Sequence[str]) -
 
 
 def widen(points: DataFrame, tags: Sequence[str] = (), fields: Sequence[str] = (),
-          fields_col: str = "fields_double", tags_col: str = "tags") -> DataFrame:
-    """Envelope points to wide columns: named tags and fields read out of their maps."""
+          fields_col: str = "fields_double", tags_col: str = "tags", coerce_ints: bool = False,
+          ints_col: str = "fields_long") -> DataFrame:
+    """Envelope points to wide columns: named tags and fields read out of their maps.
+
+    Fields are read from the double map only, so an integer-typed value reads
+    as null; ``coerce_ints=True`` falls back to the integer map, as a double.
+    """
     cols: list[Column] = [F.col(tags_col)[t].alias(t) for t in tags]
-    cols += [F.col(fields_col)[f].alias(f) for f in fields]
+    for f in fields:
+        value = F.col(fields_col)[f]
+        if coerce_ints:
+            value = F.coalesce(value, F.col(ints_col)[f].cast("double"))
+        cols.append(value.alias(f))
     return points.select("*", *cols)

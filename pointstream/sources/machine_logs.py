@@ -28,15 +28,18 @@ def _log_schema(value_type: str) -> str:
     return f"struct<Message: struct<Log: struct<{fields}>>>"
 
 
-def extract_features(logs: DataFrame, value: str = "value") -> DataFrame:
+def extract_features(logs: DataFrame, value: str = "value", on_error: str = "quarantine") -> DataFrame:
     """Add ``asset_id``, ``features`` (array<double>) and ``reason`` (null when the row can be scored).
 
     Validity and the asset id's type come from one VARIANT parse. The features
     are read by the streaming JSON parser into two fixed schemas: as text (a
     member that is present and not null reads as text whatever its type) and
     as doubles (only JSON numbers convert). Present but not a double means
-    the member is not a number.
+    the member is not a number. With ``on_error="fail"`` the first row that
+    cannot be scored fails the job instead of being marked for quarantine.
     """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
     text = F.col(value)
     parsed = J.parse(value)
     staged = J.compute_once(
@@ -51,6 +54,8 @@ def extract_features(logs: DataFrame, value: str = "value") -> DataFrame:
               .when(F.col("_s.Message.Log").isNull(), F.lit("missing_feature"))
               .when(F.array_contains(F.array(*[p.isNull() for p in present]), True), F.lit("missing_feature"))
               .when(F.array_contains(F.array(*[x.isNull() for x in numbers]), True), F.lit("bad_feature")))
+    if on_error == "fail":
+        reason = F.when(reason.isNotNull(), F.raise_error(F.concat(F.lit("cannot score machine log: "), reason)))
     with_reason = staged.withColumn("reason", reason)
     ok = F.col("reason").isNull()
     return with_reason.select(

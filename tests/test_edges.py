@@ -192,3 +192,18 @@ def test_prediction_points_own_and_last_tags(spark):
     last = {r.seq: r for r in prediction_points(df, tags_from="last").collect()}
     assert last[1].tags == {"assetId": "a1", "host": "h2"} and last[3].tags["host"] == "h3"
     assert last[1].time_ns == 10
+
+
+def test_widen_reads_double_fields_unless_coerced(spark):
+    from pointstream.operators.points_ops import widen
+    df = spark.createDataFrame([({"temperature": 21.5}, {}), ({}, {"temperature": 22})],
+                               "fields_double map<string,double>, fields_long map<string,bigint>")
+    strict = [r.temperature for r in widen(df, fields=["temperature"]).collect()]
+    loose = [r.temperature for r in widen(df, fields=["temperature"], coerce_ints=True).collect()]
+    assert strict == [21.5, None] and loose == [21.5, 22.0]
+
+
+def test_feature_extraction_can_fail_instead_of_quarantine(spark):
+    df = spark.createDataFrame([(1, "not json")], "seq long, value string")
+    with pytest.raises(Exception, match="cannot score"):
+        extract_features(df, on_error="fail").collect()
