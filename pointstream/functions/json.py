@@ -20,7 +20,7 @@ def compute_once(df: DataFrame, **exprs: Column) -> DataFrame:
     """Add columns whose (costly) expressions are evaluated exactly once per row.
 
     A filter on a column derived from a parse would otherwise be pushed below
-    the projection with the parse inlined once per reference. Producing the
+    the projection with the parse inlined once per use. Producing the
     values through a one-element ``inline`` generator keeps such filters above
     it, so each parse runs once.
     """

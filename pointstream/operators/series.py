@@ -28,16 +28,16 @@ TARGET_BUCKET_ROWS = 1_000_000
 
 
 def bucket_width(rows: DataFrame, by: Sequence[str], time_col: str = "time_ns", base: str | int = "1 hour",
-                 target_rows: int = TARGET_BUCKET_ROWS, rounds: int = 4) -> int:
+                 target_rows: int = TARGET_BUCKET_ROWS, passes: int = 4) -> int:
     """Bucket width (ns) that keeps every (series, bucket) under ``target_rows`` rows.
 
     An aggregate finds the densest (series, bucket) cell and the width is
     divided accordingly, so a hot series gets proportionally finer buckets;
-    bursty data is refined again, at most ``rounds`` times. Rows sharing one
+    bursty data is refined again, in at most ``passes`` passes. Rows sharing one
     time cannot be split by time and stay together.
     """
     width = duration_ns(base)
-    for _ in range(rounds):
+    for _ in range(passes):
         cells = rows.groupBy(*by, floor_to(time_col, width).alias("_cell")).agg(F.count(F.lit(1)).alias("_n"))
         densest = cells.agg(F.max("_n")).first()[0] or 0
         if densest <= target_rows or width == 1:

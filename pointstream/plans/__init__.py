@@ -1,4 +1,4 @@
-"""Jobs: the reference tasks and reports as runnable functions of (spark, root).
+"""Jobs: the analytics tasks and reports as runnable functions of (spark, root).
 
 ``root`` is a folder holding the input tables as ``<name>.parquet``. Each job
 reads its tables, runs its operators, writes what the task stores, and returns
