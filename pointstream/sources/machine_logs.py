@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 from pointstream.functions import json as J
 
 # JSON keys of the 39 features under Message.Log, in model order.
-LOG_FEATURES = ["Name1", "Name2", "Name3", "Name4", "Name5", "ilsts1"] + [f"Name{i}" for i in range(6, 39)]
+LOG_FEATURES = [
+    "Name1", "Name2", "Name3", "Name4", "Name5", "ilsts1", "Name6", "Name7", "Name8", "Name9", "Name10",
+    "Name11", "Name12", "Name13", "Name14", "Name15", "Name16", "Name17", "Name18", "Name19", "Name20",
+    "Name21", "Name22", "Name23", "Name24", "Name25", "Name26", "Name27", "Name28", "Name29", "Name30",
+    "Name31", "Name32", "Name33", "Name34", "Name35", "Name36", "Name37", "Name38",
+]
 
 
 def _get(v: Column, path: str) -> Column:

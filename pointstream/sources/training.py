@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Model features in the order the classifier expects them (training-table column names).
-FEATURES = ["name1", "name2", "name3", "name4", "name5", "ilsts1"] + [f"name{i}" for i in range(6, 39)]
+FEATURES = [
+    "name1", "name2", "name3", "name4", "name5", "ilsts1", "name6", "name7", "name8", "name9", "name10",
+    "name11", "name12", "name13", "name14", "name15", "name16", "name17", "name18", "name19", "name20",
+    "name21", "name22", "name23", "name24", "name25", "name26", "name27", "name28", "name29", "name30",
+    "name31", "name32", "name33", "name34", "name35", "name36", "name37", "name38",
+]
 
 
 def training_rows(table: DataFrame, id_col: str = "row_id", label_col: str = "label") -> DataFrame:
