@@ -67,7 +67,7 @@ def read_stored(spark: SparkSession, root: str, db: str, rp: str,
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 checkpoint: str | None = None, fmt: str = "parquet",
-                max_batches: int | None = None) -> str:
+                max_batches: int | None = None, live: bool = False) -> str:
     """Append a table or a stream to ``path`` (a quarantine, a report, messages)."""
     if df.isStreaming:
         if checkpoint is None:
@@ -75,7 +75,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         w = df.writeStream.format(fmt).option("path", path).option("checkpointLocation", checkpoint)
         if partition_by:
             w = w.partitionBy(*partition_by)
-        run_stream(w, max_batches=max_batches)
+        run_stream(w, max_batches=max_batches, live=live)
     else:
         w = df.write.mode("append").format(fmt)
         if partition_by:

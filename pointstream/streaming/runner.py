@@ -13,13 +13,33 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def run_stream(writer: DataStreamWriter, max_batches: int | None = None,
-               timeout_s: float | None = None) -> StreamingQuery:
+               timeout_s: float | None = None, live: bool = False) -> StreamingQuery:
     """Start ``writer`` with an available-now trigger and wait for it.
 
     ``max_batches`` stops the query once that many micro-batches have
     completed, leaving the rest of the input for a restart from the same
     checkpoint (a planned stop). Failures are raised.
+
+    ``live=True`` is for queries with processing-time timeouts, which always
+    ask for another micro-batch and so never finish on their own: they run on
+    a one-second processing-time trigger until all available input is
+    processed, and are then stopped.
     """
+    if live:
+        query = writer.trigger(processingTime="1 second").start()
+        deadline = None if timeout_s is None else time.time() + timeout_s
+        while query.isActive and (deadline is None or time.time() < deadline):
+            progress = query.recentProgress
+            consumed = any(p.get("numInputRows", 0) > 0 for p in progress)
+            idle = bool(progress) and progress[-1].get("numInputRows", 0) == 0
+            if idle and (consumed or not query.status.get("isDataAvailable", False)):
+                break
+            time.sleep(0.2)
+        query.stop()
+        error = query.exception()
+        if error is not None:
+            raise RuntimeError(f"streaming query failed: {error}")
+        return query
     query = writer.trigger(availableNow=True).start()
     if max_batches is None:
         query.awaitTermination(timeout_s)

@@ -229,3 +229,19 @@ def test_bus_scoring_windows_and_messages(spark, small):
         assert set(json.loads(r.value)) == {"prediction"} and r.topic == "sample_topic"
     profiled = ft.forest_scoring_profiled_task(spark, small).collect()
     assert all(r.udf_entry_ms <= r.udf_exit_ms and r.ts is not None for r in profiled)
+
+
+def test_window_udf_stream_matches_table_for_emitted_windows(spark, small):
+    stream = {(r.seq, r.window_start_ns): r for r in st.apply_window_udf_task(spark, small).collect()}
+    table = {(r.seq, r.window_start_ns): r for r in st.apply_window_udf_table(spark, small).collect()}
+    assert stream and set(stream) <= set(table)
+    for key, row in stream.items():
+        want = table[key]
+        assert (row.position, row.window_points, row.asset_count, row.last_host) == (
+            want.position, want.window_points, want.asset_count, want.last_host)
+
+
+def test_processing_time_deadman_runs(spark, small):
+    out = st.deadman_stream(spark, small, interval="1 hour", clock="processing")
+    assert out.columns == ["host", "topic", "state", "last_time_ns", "silent_s"]
+    assert all(r.state in ("dead", "alive") for r in out.collect())
