@@ -72,3 +72,18 @@ def typed_field_entries(fields_double: Column, fields_long: Column, fields_strin
         entries(fields_bool, lambda v: F.when(v, F.lit("true")).otherwise(F.lit("false"))),
     )
     return F.array_join(F.transform(F.array_sort(all_entries), lambda e: e["t"]), ",")
+
+
+def tag_map_part(tags: str | Column = "tags") -> Column:
+    """``,k=v`` for each entry of a tag map, keys in code-point order."""
+    entries = F.array_sort(F.map_entries(col(tags)))
+    return F.array_join(F.transform(entries, lambda e: F.concat(
+        F.lit(","), escape(e["key"]), F.lit("="), escape(e["value"]))), "")
+
+
+def envelope_line(measurement: str = "measurement", tags: str = "tags", time_col: str = "time_ns") -> Column:
+    """Line protocol for an envelope point (tag map and four typed field maps); null with no field."""
+    fields = typed_field_entries(F.col("fields_double"), F.col("fields_long"),
+                                 F.col("fields_string"), F.col("fields_bool"))
+    return F.when(fields != "", F.concat(escape(measurement), tag_map_part(tags), F.lit(" "), fields,
+                                         F.lit(" "), col(time_col).cast("string")))

@@ -9,6 +9,8 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as hs
 from pyspark.sql import functions as F
 
 from compare import duck
@@ -354,3 +356,39 @@ def test_stream_counts_equal_table_for_closed_intervals(spark, small):
     import datetime
     closed = {k for k in table if k[2] < newest - datetime.timedelta(hours=7, seconds=10)}
     assert closed <= set(stream)
+
+
+# Made-up names with the characters line protocol must escape, plus non-ASCII.
+NAME = hs.text(alphabet="abZ9_ ,=äö/-.", min_size=1, max_size=8).filter(lambda s: not s.startswith("#"))
+STRING = hs.text(alphabet='ab "\\,= é{}', max_size=10)
+VALUE = hs.one_of(
+    hs.tuples(hs.just("d"), hs.floats(allow_nan=False, allow_infinity=False, width=64)),
+    hs.tuples(hs.just("l"), hs.integers(min_value=-(2**63), max_value=2**63 - 1)),
+    hs.tuples(hs.just("s"), STRING),
+    hs.tuples(hs.just("b"), hs.booleans()),
+)
+POINT = hs.tuples(NAME, hs.dictionaries(NAME, NAME, max_size=3), hs.dictionaries(NAME, VALUE, min_size=1, max_size=4),
+                  hs.integers(min_value=0, max_value=2**62))
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(hs.lists(POINT, min_size=1, max_size=25))
+def test_envelope_line_protocol_round_trip(spark, points):
+    from pointstream.operators.lineproto_format import envelope_line
+
+    rows = []
+    for i, (name, tags, fields, t) in enumerate(points):
+        typed = {k: {f: v for f, (kind, v) in fields.items() if kind == k} for k in "dlsb"}
+        rows.append((i, name, tags, typed["d"], typed["l"], typed["s"], typed["b"], t))
+    schema = ("line_id long, measurement string, tags map<string,string>, fields_double map<string,double>, "
+              "fields_long map<string,bigint>, fields_string map<string,string>, fields_bool map<string,boolean>, "
+              "time_ns long")
+    df = spark.createDataFrame(rows, schema)
+    lines = df.select("line_id", F.lit("db").alias("db"), F.lit(None).cast("string").alias("rp"),
+                      envelope_line().alias("line"), F.timestamp_micros(F.lit(0)).alias("received_at"))
+    parsed = {r.line_id: r for r in lineproto.parse_lines(lines).collect()}
+    for i, name, tags, fd, fl, fs, fb, t in rows:
+        p = parsed[i]
+        assert p.reason is None, p.line
+        assert (p.measurement, p.tags, p.time_ns) == (name, tags, t)
+        assert (p.fields_double, p.fields_long, p.fields_string, p.fields_bool) == (fd, fl, fs, fb)
