@@ -93,22 +93,21 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = BASE + MORE,
     anchors = sorted({found[0][1] for found in rare})
 
     def places(text_words: Column) -> Column:
-        hits = F.filter(F.transform(text_words, lambda word, at: F.struct(word.alias("word"), at.alias("at"))),
-                        lambda hit: hit["word"].isin(anchors))
+        hits = F.array_compact(F.transform(text_words, lambda word, at: F.when(word.isin(anchors), at)))
         return F.flatten(F.transform(hits, lambda hit: F.concat(*[
             _place(text_words, hit, number, template, rare[number]) for number, template in enumerate(templates)])))
 
     def _place(text_words: Column, hit: Column, number: int, template: Template, index: list[tuple[int, str]]) -> Column:
-        start = hit["at"] - index[0][0]
+        start = hit - index[0][0]
         expected = template.text.split()
         key = (template.key or template.text).split()
         key_at = next(at for at in range(len(expected)) if expected[at:at + len(key)] == key)
-        agrees = hit["word"] == index[0][1]
-        for at, word in [*index[1:], *((key_at + n, word) for n, word in enumerate(key))]:
-            agrees = agrees & (start + at >= 0) & F.coalesce(F.get(text_words, start + at) == word, F.lit(False))
+        agrees = start >= 0
+        for at, word in [*index, *((key_at + n, word) for n, word in enumerate(key))]:
+            agrees = agrees & F.coalesce(F.get(text_words, start + at) == word, F.lit(False))
         in_place = sum((F.coalesce(F.get(text_words, start + at) == word, F.lit(False)).cast("int") for at, word in enumerate(expected)), F.lit(0))
         place = F.struct(F.lit(number).alias("template"), start.cast("long").alias("start"), (in_place / len(expected)).alias("matched"))
-        return F.when(agrees & (start >= 0), F.array(place)).otherwise(F.array().cast("array<struct<template:int,start:bigint,matched:double>>"))
+        return F.when(agrees, F.array(place)).otherwise(F.array().cast("array<struct<template:int,start:bigint,matched:double>>"))
 
     # An explode of one element binds the words to a name, so that they are cut once and not again at each use.
     cut = docs.drop("n_words", "license_places").withColumn("_words", F.explode(F.array(words(F.coalesce("text", F.lit(""))))))

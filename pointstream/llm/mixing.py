@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointstream.llm.ordering import bucket_bits, running_totals
-from pointstream.llm.tables import documents, saved
+from pointstream.llm.tables import documents, saved, word_count
 
 WEIGHTS = (5, 2, 1)
 PASSES = 3
 SEED = 10
-WORD = r"[^\x20\x09-\x0D]+"
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, passes: int = PASSES) -> DataFrame:
@@ -57,7 +56,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, passes: int
     queue and add nothing. Repeated rows are separate documents. Documents whose
     finish times are exactly equal are taken or left together.
     """
-    rows = saved(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    rows = saved(docs.select("doc_id", "source", word_count("text").alias("size"))
                  .withColumn("_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
                  .withColumn("_hash", F.xxhash64(F.lit(seed), "doc_id", "size")), "sizes")
     bits = bucket_bits(rows.count())

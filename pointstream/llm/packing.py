@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointstream.llm.ordering import ROWS_PER_BUCKET, bucket_bits, leading_bits
-from pointstream.llm.tables import documents, saved
+from pointstream.llm.tables import documents, saved, word_count
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 #: What a sequence costs besides its words, in words: starting it, and attention, which grows with the square of the length.
 SEQUENCE_COST = 16
 ATTENTION_SPAN = 65_536
-WORD = r"[^\x20\x09-\x0D]+"
 PIECES = "sequence_id long, sequence_length int, position int, doc_id long, start long, length int"
 
 
@@ -74,7 +73,7 @@ def pack_documents(docs: DataFrame, lengths: Sequence[int] = LENGTHS, rows_per_g
     a group's last few sequences stay partly empty. Repeated rows are packed each.
     """
     longest = max(lengths)
-    sized = saved(docs.select("doc_id", (F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)) + 1).cast("long").alias("size")), "sizes")
+    sized = saved(docs.select("doc_id", (word_count("text") + 1).alias("size")), "sizes")
     bits = bucket_bits(sized.count(), rows_per_group)
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:

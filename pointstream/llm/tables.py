@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointstream.sources.tables import read_table
@@ -27,3 +27,9 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 def fold(column: str, folds: int):
     """The fold of a row: crc32 of the column as text, modulo ``folds`` (null counts as empty text)."""
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit(""))) % folds
+
+
+def word_count(text: str) -> Column:
+    """How many words, separated by ASCII white space, a text has (null: 0)."""
+    parts = F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+")
+    return F.size(F.filter(parts, lambda part: part != "")).cast("long")
