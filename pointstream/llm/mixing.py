@@ -75,6 +75,20 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, passes: int
         F.size(F.filter("_finish", lambda t: t <= last)).alias("copies")).withColumn("taken", F.col("size") * F.col("copies"))
 
 
+def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, each as often as it does, with their columns unchanged.
+
+    Rows with the same id and text are taken equally often: their average, rounded.
+    """
+    keyed = docs.withColumn("_text", F.xxhash64("text"))
+    # The mix sees the text's hash as part of the id, so that rows with one id stay apart.
+    mixed = mix_sources(docs.withColumn("doc_id", F.struct("doc_id", F.xxhash64("text").alias("text_id"))), **settings)
+    copies = (mixed.groupBy("doc_id").agg(F.round(F.avg("copies")).cast("int").alias("_copies")).where("_copies > 0")
+              .select(F.col("doc_id.doc_id").alias("_id"), F.col("doc_id.text_id").alias("_text"), "_copies"))
+    return (keyed.join(copies, keyed["doc_id"].eqNullSafe(copies["_id"]) & (keyed["_text"] == copies["_text"]))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[keyed[name] for name in docs.columns]))
+
+
 def _last_finish_time(timed: DataFrame, spans: int) -> float:
     """The finish time of the last document within the budget.
 

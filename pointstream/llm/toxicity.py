@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from pointstream.llm.tables import documents, fold
-from pointstream.llm.word_arrays import blocks, word_hashes
+from pointstream.llm.word_arrays import blocks, lanes, word_hashes
 from pointstream.sources.tables import read_table
 
 #: At most so many labelled documents are used to fit the field and the document score.
@@ -38,21 +38,13 @@ class ToxicityModel:
     levels: np.ndarray  # weights of (1, most toxic word, expected toxic words, their share of all)
 
 
-def _lanes(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Texts by descending length, and how many of them have a word at each place."""
-    lengths = np.diff(offsets)
-    order = np.argsort(-lengths, kind="stable")
-    longest = int(lengths.max(initial=0))
-    return order, len(lengths) - np.searchsorted(np.sort(lengths), np.arange(longest), "right")
-
-
 def marginals(evidence: np.ndarray, offsets: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each word's probability of being toxic, and the expected number of each move between tags.
 
     ``evidence`` is the log-odds that each word brings; all texts move along in
     step, longest first.
     """
-    order, active = _lanes(offsets)
+    order, active = lanes(offsets)
     first = offsets[:-1][order]
     odds = np.exp(np.clip(evidence, -30, 30))
     (a, b), (c, d) = np.exp(moves)  # from clean to clean, to toxic; from toxic to clean, to toxic

@@ -92,3 +92,11 @@ def shingle_hashes(words: np.ndarray, offsets: np.ndarray, length: int) -> Itera
             for word in words[first:last]:
                 whole = whole * MULTIPLIER + word
             yield mix(whole + np.uint64(last - first))
+
+
+def lanes(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Texts by descending length, and how many of them have a word at each place."""
+    lengths = np.diff(offsets)
+    order = np.argsort(-lengths, kind="stable")
+    longest = int(lengths.max(initial=0))
+    return order, len(lengths) - np.searchsorted(np.sort(lengths), np.arange(longest), "right")
