@@ -93,10 +93,14 @@ def signatures(shingles: np.ndarray, percent: int, rows: int, known: dict) -> np
 
 
 def _index(docs: DataFrame, words: int, percent: int, rows: int) -> DataFrame:
-    """``doc_id, text_id, n_shingles, node, s0.., keys`` for every document; ``node`` names its set."""
+    """``doc_id, text_id, n_shingles, node, s0.., keys`` for every document; ``node`` names its set.
+
+    Of equal sets in one task only the first has keys, so copies don't pile up at their segments.
+    """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict = {}
+        seen: set = set()  # sets whose keys this task has given
         for batch in batches:
             first = 0
             for block in blocks(batch.column("text")):
@@ -106,7 +110,9 @@ def _index(docs: DataFrame, words: int, percent: int, rows: int) -> DataFrame:
                     nodes.append(mix(np.sum(mix(shingles ^ MULTIPLIER), dtype=np.uint64, keepdims=True) + np.uint64(len(shingles)))[0])
                     odd = np.bincount((shingles & np.uint64(64 * SKETCH - 1)).astype(np.int64), minlength=64 * SKETCH) & 1
                     sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
-                    keys.append(signatures(shingles, percent, rows, known).view(np.int64) if len(shingles) else np.empty(0, np.int64))
+                    first_time = len(shingles) and nodes[-1] not in seen
+                    keys.append(signatures(shingles, percent, rows, known).view(np.int64) if first_time else np.empty(0, np.int64))
+                    seen.add(nodes[-1])
                 sketches = np.array(sketches)
                 ends = np.append(0, np.cumsum([len(k) for k in keys]))
                 rest = batch.slice(first, len(block)).drop_columns(["text"])
@@ -176,9 +182,9 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     nodes = saved(index.drop("keys", "doc_id", "text_id").where("n_shingles > 0").dropDuplicates(["node"]), "nodes")
 
     segment = Window.partitionBy("key")
-    shared = saved(index.select("node", F.explode("keys").alias("key")).distinct()
+    shared = saved(index.select("node", F.explode("keys").alias("key"))
                    .withColumns({"first": F.min("node").over(segment), "last": F.max("node").over(segment)})
-                   .where("first <> last").select("key", "node", "first"), "shared_segments")
+                   .where("first <> last").select("key", "node", "first").distinct(), "shared_segments")
     to_first = (shared.where("node <> first").select(F.col("node").alias("a_node"), F.col("first").alias("b_node")).distinct()
                 .join(_with_prefix(nodes, "a_"), "a_node").join(_with_prefix(nodes, "b_"), "b_node").where(_may_link(percent)))
     links = saved(_verified(to_first.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")), index, docs, words, percent), "first_links")
