@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from pointstream.llm.tables import documents, fold
+from pointstream.llm.tables import bounded_sample, documents, fold
 
 FEATURES = 1 << 15
 NGRAMS = (1, 2, 3)
-#: At most so many labelled documents are used to fit weights and temperature.
-TRAINING_ROWS = 6_000
+#: About so many labelled documents are used to fit weights and temperature.
+TRAINING_ROWS = 3_000
 EPOCHS = 3
 BATCH = 16
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 1e-4, 1e-4
@@ -88,10 +88,10 @@ def train(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageMo
     """Fits a model to ``text, lang``; None if there is nothing to learn from.
 
     Document frequencies cover all rows; weights and temperature are fitted on
-    the ``training_rows`` rows with the smallest text hashes.
+    about ``training_rows`` random rows.
     """
     labelled = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
-    sample = labelled.orderBy(F.xxhash64("text"), "lang").limit(training_rows).toPandas()
+    sample = bounded_sample(labelled, training_rows).toPandas()
     if sample.empty:
         return None
     idf = inverse_document_frequencies(labelled)

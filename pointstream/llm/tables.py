@@ -29,6 +29,11 @@ def fold(column: str, folds: int):
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit(""))) % folds
 
 
+def bounded_sample(df: DataFrame, rows: int, seed: int = 0) -> DataFrame:
+    """About ``rows`` random rows of ``df`` (all, if it has no more), at most a tenth above."""
+    return df.sample(min(1.0, rows / max(1, df.count())), seed).limit(rows + rows // 10)
+
+
 def word_count(text: str) -> Column:
     """How many words, separated by ASCII white space, a text has (null: 0)."""
     parts = F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+")

@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from pointstream.llm.tables import documents, fold
+from pointstream.llm.tables import bounded_sample, documents, fold
 from pointstream.llm.word_arrays import blocks, lanes, word_hashes
 from pointstream.sources.tables import read_table
 
-#: At most so many labelled documents are used to fit the field and the document score.
-TRAINING_ROWS = 8_000
+#: About so many labelled documents are used to fit the field and the document score.
+TRAINING_ROWS = 2_500
 FEATURES = 1 << 18
 #: A word counts as singled out if toxic documents hold it this many times as often, in at least so many of them.
 LEAST_RATIO, LEAST_DOCUMENTS = 4.0, 3
@@ -88,9 +88,9 @@ def _levels(chances: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _singled_out(words: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Features of words that toxic documents hold far more often than clean ones."""
-    pairs = np.unique(np.stack([text, (words % np.uint64(FEATURES)).astype(np.int64)]), axis=1)
-    bad = np.bincount(pairs[1], toxic[pairs[0]], FEATURES)
-    good = np.bincount(pairs[1], 1 - toxic[pairs[0]], FEATURES)
+    text, held = np.divmod(np.unique(text * FEATURES + (words % np.uint64(FEATURES)).astype(np.int64)), FEATURES)
+    bad = np.bincount(held, toxic[text], FEATURES)
+    good = np.bincount(held, 1 - toxic[text], FEATURES)
     ratio = (bad / max(1, toxic.sum())) / ((good + 1) / max(1, (1 - toxic).sum()))
     return (ratio >= LEAST_RATIO) & (bad >= LEAST_DOCUMENTS)
 
@@ -98,10 +98,10 @@ def _singled_out(words: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.n
 def train(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> ToxicityModel | None:
     """Fits a model to ``text, toxic`` (0 or 1); None if only one kind is there.
 
-    It uses the ``training_rows`` rows with the smallest text hashes.
+    It uses about ``training_rows`` random rows.
     """
-    sample = (labelled.where(F.col("text").isNotNull() & F.col("toxic").isNotNull()).select("text", "toxic")
-              .orderBy(F.xxhash64("text"), "toxic").limit(training_rows).toPandas())
+    marked = labelled.where(F.col("text").isNotNull() & F.col("toxic").isNotNull()).select("text", "toxic")
+    sample = bounded_sample(marked, training_rows).toPandas()
     if sample["toxic"].nunique() < 2:
         return None
     toxic = sample["toxic"].to_numpy(float)
