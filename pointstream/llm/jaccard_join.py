@@ -8,8 +8,9 @@ bears one difference, and so stands for two. Which segments get that is decided
 by cost, for each band of set sizes.
 
 Equal sets are one node. Nodes that share a segment are first compared with that
-segment's smallest node only; what is still apart afterwards is compared in full,
-so large groups of near copies are joined without listing all their pairs.
+segment's smallest node, each with the one it shares most with; what is still apart afterwards
+is compared in full, so large groups of near copies are joined without listing
+all their pairs.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from pointstream.llm.word_arrays import MULTIPLIER, blocks, mix, shingle_hashes,
 
 #: Comparing two sets' sketches costs this much of what it costs to index one segment.
 PAIR_COST = 0.03
+#: How often an n-gram of one document is the same as a given one of an unrelated document.
+COMMON = 1e-3
 #: Longs in a sketch: each n-gram flips one of its bits, so sets differ at least in as many n-grams as sketches in bits.
 SKETCH = 8
 #: At most so many rows of two numbers are sent to all executors; more are joined by a shuffle.
@@ -46,23 +49,25 @@ def size_band(size: int, percent: int) -> tuple[int, int, int]:
     return band, low, high
 
 
-def allocation(high: int, percent: int, rows: int) -> tuple[int, int]:
-    """Number of segments, and how many of them are also indexed with one n-gram left out.
+def allocation(low: int, high: int, percent: int, rows: int) -> tuple[int, int, int]:
+    """Number of segments, how many are also indexed with one n-gram left out, and how many may be thin.
 
-    For sets of up to ``high`` n-grams and their longer partners. Segments
-    plus those that count twice exceed the largest difference by one; of all such
-    splits the one with the least expected cost is taken.
+    This is for sets of ``low`` to ``high`` n-grams and their longer partners.
+    Thin segments, which would meet in their emptiness, are not indexed, so there
+    are as many segments more as sets usually have thin ones. Of all splits that
+    outnumber the largest difference the one with the least expected cost is taken.
     """
     differences = (100 - percent) * (high + high * 100 // percent) // (100 + percent)
-
-    def cost(segments: int) -> float:
-        twice, size = differences + 1 - segments, high / segments
-        both_empty = math.exp(-2 * size)
-        meetings = rows / 2 * both_empty * (segments + twice * 2 * size)
-        return segments + twice * size + PAIR_COST * meetings
-
-    segments = min(range((differences + 2) // 2, differences + 2), key=cost)
-    return segments, differences + 1 - segments
+    options = []
+    for plain in range((differences + 2) // 2, differences + 2):
+        twice = differences + 1 - plain
+        size = low / plain
+        thin = (plain + twice * size) * math.exp(-size)
+        spare = math.ceil(thin + 4 * math.sqrt(thin))
+        segments = plain + spare * (2 if twice else 1)
+        meetings = rows / 2 * COMMON * (size * math.exp(-size))**2 * (segments + twice * 2 * size)
+        options.append((segments + twice * size + PAIR_COST * meetings, segments, twice, spare))
+    return min(options)[1:]
 
 
 def signatures(shingles: np.ndarray, percent: int, rows: int, known: dict) -> np.ndarray:
@@ -71,24 +76,28 @@ def signatures(shingles: np.ndarray, percent: int, rows: int, known: dict) -> np
     ``known`` keeps the allocations found so far, by size band.
     """
     band, low, high = size_band(len(shingles), percent)
-    schemes = [(band, high)] + ([(band - 1, low - 1)] if band else [])
+    schemes = [(band, low, high)]
+    if band:
+        schemes.append(size_band(low - 1, percent))
     mixed = mix(shingles + MULTIPLIER)
     sums = np.append(np.uint64(0), np.cumsum(mixed))
     keys = []
-    for number, largest in schemes:
+    for number, smallest, largest in schemes:
         if number not in known:
-            known[number] = allocation(largest, percent, rows)
-        segments, twice = known[number]
-        width = 2**64 // segments + 1
-        bounds = np.searchsorted(shingles, np.arange(1, segments, dtype=np.uint64) * np.uint64(width & (2**64 - 1))) if segments > 1 else np.empty(0, int)
-        bounds = np.concatenate([[0], bounds, [len(shingles)]]).astype(np.int64)
+            known[number] = allocation(smallest, largest, percent, rows)
+        segments, twice, spare = known[number]
+        edges = np.arange(1, segments, dtype=np.uint64) * np.uint64((2**64 - 1) // segments)
+        bounds = np.concatenate([[0], np.searchsorted(shingles, edges), [len(shingles)]])
+        sizes = np.diff(bounds)
+        # Two sets that both have more thin segments than expected meet in these; otherwise some other segment agrees.
+        thin = (sizes == 0).sum() + (sizes[:twice] == 1).sum()
+        least = 0 if thin > spare else 1
         names = mix(np.arange(segments, dtype=np.uint64) + np.uint64(number << 32) + np.uint64(1))
-        whole = sums[bounds[1:]] - sums[bounds[:-1]]
-        keys.append(mix(whole ^ names))
+        keys.append(mix((sums[bounds[1:]] - sums[bounds[:-1]]) ^ names)[sizes >= least])
         if twice:
-            members = bounds[twice]
-            of = np.repeat(np.arange(twice), np.diff(bounds[:twice + 1]))
-            keys.append(mix((whole[of] - mixed[:members]) ^ names[of]))
+            of = np.repeat(np.arange(twice), sizes[:twice])
+            left_out = (sums[bounds[of + 1]] - sums[bounds[of]] - mixed[:len(of)]) ^ names[of]
+            keys.append(mix(left_out)[sizes[of] > least])
     return np.unique(np.concatenate(keys))
 
 
@@ -185,9 +194,9 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     shared = saved(index.select("node", F.explode("keys").alias("key"))
                    .withColumns({"first": F.min("node").over(segment), "last": F.max("node").over(segment)})
                    .where("first <> last").select("key", "node", "first").distinct(), "shared_segments")
-    to_first = (shared.where("node <> first").select(F.col("node").alias("a_node"), F.col("first").alias("b_node")).distinct()
+    to_first = (shared.where("node <> first").groupBy(F.col("node").alias("a_node"), F.col("first").alias("b_node")).agg(F.count("*").alias("agreeing"))
                 .join(_with_prefix(nodes, "a_"), "a_node").join(_with_prefix(nodes, "b_"), "b_node").where(_may_link(percent)))
-    links = saved(_verified(to_first.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")), index, docs, words, percent), "first_links")
+    links = saved(_verified(to_first.groupBy(F.col("a_node").alias("a")).agg(F.max_by("b_node", F.struct("agreeing", "b_node")).alias("b")), index, docs, words, percent), "first_links")
 
     grouped = saved(connected_components(links), "groups")
     members = (shared.select("key", "node").join(nodes, "node").join(grouped, "node", "left")
