@@ -28,8 +28,15 @@ def compute_once(df: DataFrame, **exprs: Column) -> DataFrame:
 
 
 def parse(c: str | Column) -> Column:
-    """VARIANT of the JSON text, null when the text is not valid JSON."""
-    return F.try_parse_json(col(c))
+    """VARIANT of the JSON text, null when the text is not valid JSON.
+
+    The parser stops after the first value; only text that is whole JSON is
+    also valid both as an array's element and as an object's member.
+    """
+    text = col(c)
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(element.isNotNull() & member.isNotNull(), F.try_parse_json(text))
 
 
 def kind(v: Column) -> Column:

@@ -63,9 +63,6 @@ def route(points: DataFrame, destinations: Mapping[str, Column],
     return points.withColumn(name_col, F.explode(targets))
 
 
-MAX_INLINE_RULES = 10_000
-
-
 def subscription_filter(points: DataFrame, rules: DataFrame, default_rp: str = DEFAULT_RP) -> DataFrame:
     """Keep points whose (db, effective rp) is subscribed and not excluded.
 
@@ -73,39 +70,13 @@ def subscription_filter(points: DataFrame, rules: DataFrame, default_rp: str = D
     'exclude'). With no include rule at all, everything not excluded passes;
     exclusions always win. The output carries the effective rp.
 
-    Rules are configuration: up to ``MAX_INLINE_RULES`` of them become one
-    column predicate, which Spark pushes into the scan. A larger rule table is
-    applied with equi-joins on (db, rp) and on db instead.
+    Rules are applied with equi-joins on (db, rp) and on db, however many there are.
     """
     pts = points.withColumn("rp", effective_rp("rp", default_rp))
     rules = rules.select("db", "rp", F.lower(F.trim("action")).alias("action"))
-    sample = rules.limit(MAX_INLINE_RULES + 1).collect()
-    if len(sample) <= MAX_INLINE_RULES:
-        return pts.where(subscription_predicate(sample))
     return _subscription_join(pts, rules)
 
 
-def _rule_match(rule) -> Column:
-    pred = F.col("db") == rule["db"]
-    if rule["rp"] is not None:
-        pred = pred & (F.col("rp") == rule["rp"])
-    return pred
-
-
-def subscription_predicate(rules) -> Column:
-    """Predicate over (db, effective rp) columns from a list of rule rows."""
-    includes = [r for r in rules if r["action"] == "include"]
-    excludes = [r for r in rules if r["action"] == "exclude"]
-    keep = F.lit(True)
-    if includes:
-        keep = F.lit(False)
-        for r in includes:
-            keep = keep | _rule_match(r)
-    for r in excludes:
-        keep = keep & ~_rule_match(r)
-    return keep
-
-
 def _subscription_join(pts: DataFrame, rules: DataFrame) -> DataFrame:
     def flags(action: str, name: str):
         chosen = rules.where(F.col("action") == action)

@@ -86,22 +86,17 @@ def _prepared(rows: DataFrame, features: str = "features", label: str = "label")
     return out
 
 
-MAX_LEAVES_PER_TREE = 4096
-
-
 def train_forest(train: DataFrame, num_trees: int = 600, seed: int = 20, max_depth: int = 30,
-                 max_leaves: int = MAX_LEAVES_PER_TREE) -> RandomForestClassificationModel:
+                 min_rows_per_node: int = 1) -> RandomForestClassificationModel:
     """Fit a random forest on array ``features`` and ``label`` (sqrt feature subsets per split).
 
-    Trees grow until pure, except that a node needs at least
-    ceil(rows / ``max_leaves``) rows: the model, which scoring ships to every
-    executor, stays bounded however large the training table grows.
+    Trees grow until pure or until a node would have fewer than
+    ``min_rows_per_node`` rows; raise it to keep the model small.
     """
-    rows = train.count()
     forest = RandomForestClassifier(featuresCol="_vector", labelCol="_label", predictionCol="prediction",
                                     numTrees=num_trees, maxDepth=max_depth, seed=seed,
                                     featureSubsetStrategy="sqrt",
-                                    minInstancesPerNode=max(1, -(-rows // max_leaves)))
+                                    minInstancesPerNode=min_rows_per_node)
     return forest.fit(_prepared(train))
 
 

@@ -22,9 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-MAX_BROADCAST_BANDS = 1_000_000
-
-
 def exact_percentiles(values: DataFrame, by: Sequence[str], value: str, ps: Sequence[float],
                       accuracy: int = 100_000, prefix: str = "p") -> DataFrame:
     """Per group: ``n`` and the exact value at position ceil(p * n) for each p, as ``<prefix><p>``."""
@@ -43,10 +40,7 @@ def exact_percentiles(values: DataFrame, by: Sequence[str], value: str, ps: Sequ
     bands = sketch.select(*by, "_n", F.posexplode(F.arrays_zip(F.col("_lo").alias("lo"),
                                                                F.col("_hi").alias("hi"))).alias("_k", "_b"))
     bands = bands.select(*by, "_n", "_k", F.col("_b.lo").alias("_lo"), F.col("_b.hi").alias("_hi"))
-    # One row per group and percentile: broadcast when that table is within a checked bound.
-    small = bands.limit(MAX_BROADCAST_BANDS + 1).count() <= MAX_BROADCAST_BANDS
-    side = F.broadcast(bands) if small else bands
-    tagged = present.join(side, by, "inner")
+    tagged = present.join(bands, by, "inner")
     below = tagged.groupBy(*by, "_k").agg(F.count_if(F.col(value) < F.col("_lo")).alias("_below"))
     inside = (tagged.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
               .groupBy(*by, "_k", F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c")))

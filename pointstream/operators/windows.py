@@ -1,6 +1,6 @@
 """Time windows on epoch-nanosecond time, for tables and streams.
 
-Windows are half-open ``[start, start + period)``. Starts are epoch multiples
+Windows are half-open ``[start, start + period)``. They end at epoch multiples
 of ``every``; with ``period > every`` windows overlap and a point lies in
 several, with ``period < every`` part of the timeline lies in no window.
 Window assignment is integer arithmetic on ``time_ns`` (exact, time-zone
@@ -23,9 +23,9 @@ def window_starts(time_col: str | Column, period: str | int, every: str | int |
     p = duration_ns(period)
     e = duration_ns(every) if every is not None else p
     t = F.col(time_col) if isinstance(time_col, str) else time_col
-    latest = floor_to(t, e)
+    first_end = floor_to(t, e) + F.lit(e)
     n = -(-p // e)
-    starts = F.array(*[latest - F.lit(k * e) for k in range(n)])
+    starts = F.array(*[first_end + F.lit(k * e - p) for k in range(n)])
     return F.filter(starts, lambda s: (t >= s) & (t < s + F.lit(p)))
 
 

@@ -20,7 +20,7 @@ from pointstream.functions.points import (
 from pointstream.operators.filters import select_series, subscription_filter
 from pointstream.operators.lineproto_format import point_line
 from pointstream.operators.points_ops import IDENTITY, dedupe_points as dedupe, to_envelope
-from pointstream.operators.windows import window_counts, window_heads
+from pointstream.operators.windows import periodic_window, window_counts, window_heads
 from pointstream.sinks.messages import wide_fields_json
 from pointstream.sinks.store import read_back, write_table
 from pointstream.sinks.upsert import merge_into
@@ -137,11 +137,9 @@ FROM sensor_points WHERE {SELECTED} GROUP BY ALL
 
 def periodic_windows(spark: SparkSession, root: str, period: str = "3 hours", every: str = "4 hours") -> DataFrame:
     """Windows of ``period`` ending at multiples of ``every``; points each window holds."""
-    p, e = duration_ns(period), duration_ns(every)
-    pts = point_data(spark, root)
-    end_ns = floor_to("time_ns", e) + F.lit(e)
-    kept = pts.withColumn("end_ns", end_ns).where(F.col("time_ns") >= F.col("end_ns") - F.lit(p))
-    return (kept.groupBy("end_ns").agg(F.count(F.lit(1)).alias("points"))
+    held = periodic_window(point_data(spark, root), period, every)
+    end_ns = F.col("window_start_ns") + F.lit(duration_ns(period))
+    return (held.groupBy(end_ns.alias("end_ns")).agg(F.count(F.lit(1)).alias("points"))
             .select(ns_to_timestamp("end_ns").alias("window_end"), "points"))
 
 

@@ -73,7 +73,7 @@ GROUP BY measurement
 def clean_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alert events once per alert_seq, levels trimmed and upper-cased, empty levels dropped."""
     alerts = read_table(spark, root, "alert_events").dropDuplicates(["alert_seq"])
-    level = F.upper(F.trim(F.col("level")))
+    level = F.upper(F.regexp_replace("level", r"^\s+|\s+\z", ""))
     return alerts.withColumn("level", level).where(F.col("level").isNotNull() & (F.col("level") != ""))
 
 

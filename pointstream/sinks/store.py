@@ -14,6 +14,7 @@ import time
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pointstream.functions.points import ns_to_date
 from pointstream.streaming.runner import run_stream
@@ -91,12 +92,17 @@ def write_text_log(lines: DataFrame, path: str, line_col: str = "line",
                        checkpoint=checkpoint, fmt="text")
 
 
+ROWS_PER_FILE = 1_000_000
+
+
 def record(rows: DataFrame, path: str, files: int, order_col: str = "seq") -> str:
     """Record rows as ``files`` Parquet files in arrival order (by ``order_col``), for replay as a stream.
 
     Range partitioning by ``order_col`` makes file i hold earlier arrivals than
-    file i + 1; a file stream reads them oldest first.
+    file i + 1; a file stream reads them oldest first. Large tables get more
+    files, of at most about ``ROWS_PER_FILE`` rows.
     """
+    files = max(files, rows.count() // ROWS_PER_FILE)
     (rows.repartitionByRange(files, order_col).sortWithinPartitions(order_col)
      .write.mode("errorifexists").parquet(path))
     _stamp_in_name_order(rows.sparkSession, path)
@@ -123,12 +129,18 @@ def read_back(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a stored output; an output that received no rows reads as empty with ``schema``."""
     from pointstream.sinks.upsert import path_exists
 
-    if path_exists(spark, path):
-        try:
-            return spark.read.parquet(path)
-        except AnalysisException:
-            pass
-    return spark.createDataFrame([], schema)
+    empty = spark.createDataFrame([], schema)
+    if not path_exists(spark, path):
+        return empty
+    try:
+        found = spark.read.parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # anything but a folder without rows
+            raise
+        return empty
+    # Partition values are text in paths; their declared types keep e.g. a measurement "007" as it is.
+    declared = {field.name: field for field in empty.schema}
+    return spark.read.schema(StructType([declared.get(field.name, field) for field in found])).parquet(path)
 
 
 def read_measurement_range(spark: SparkSession, root: str, db: str, rp: str, measurement: str,

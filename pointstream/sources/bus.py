@@ -20,20 +20,9 @@ from pointstream.functions.points import timestamp_to_ns
 EMPTY_TOPIC = "empty_topic"
 MALFORMED = "malformed"
 NO_FIELDS = "no_fields"
-MAX_INLINE_SUBSCRIPTIONS = 10_000
 FIELD_MAPS = ["fields_double", "fields_long", "fields_string", "fields_bool"]
 
 
-def reject_reason(topic: str | Column = "topic", payload: str | Column = "payload") -> Column:
-    """First reason a delivery cannot form a point, or null when it can."""
-    t = F.col(topic) if isinstance(topic, str) else topic
-    v = J.parse(payload)
-    m = J.members(v)
-    return (F.when(t.isNull() | (t == ""), F.lit(EMPTY_TOPIC))
-            .when(m.isNull(), F.lit(MALFORMED))
-            .when(~J.has_member(m, lambda x: ~J.is_null_member(x)), F.lit(NO_FIELDS)))
-
-
 def with_reject_reason(messages: DataFrame) -> DataFrame:
     """Add ``reason``; the payload is parsed once, in its own projection."""
     parsed = J.compute_once(messages, _members=J.members(J.parse("payload")))
@@ -51,29 +40,12 @@ def split_invalid(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
-def subscription_predicate(subscriptions) -> Column:
-    """Predicate on (subscriber, topic) from subscription rows (``*`` means every topic)."""
-    everything = sorted({r["subscriber"] for r in subscriptions if r["topic"] == "*"})
-    topics: dict[str, set[str]] = {}
-    for r in subscriptions:
-        if r["topic"] != "*" and r["subscriber"] not in everything:
-            topics.setdefault(r["subscriber"], set()).add(r["topic"])
-    pred = F.col("subscriber").isin(*everything) if everything else F.lit(False)
-    for sub, names in sorted(topics.items()):
-        pred = pred | ((F.col("subscriber") == sub) & F.col("topic").isin(*sorted(names)))
-    return F.coalesce(pred, F.lit(False))
-
-
 def with_subscribed(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Add boolean ``subscribed``.
 
-    Subscriptions are configuration; up to ``MAX_INLINE_SUBSCRIPTIONS`` become
-    one predicate (no join). A larger table is applied by equi-joins on
-    (subscriber, topic) and on subscriber for ``*``.
+    Subscriptions are applied by equi-joins on (subscriber, topic) and on
+    subscriber for ``*``.
     """
-    rows = subscriptions.select("subscriber", "topic").limit(MAX_INLINE_SUBSCRIPTIONS + 1).collect()
-    if len(rows) <= MAX_INLINE_SUBSCRIPTIONS:
-        return messages.withColumn("subscribed", subscription_predicate(rows))
     exact = (subscriptions.where(F.col("topic") != "*").select("subscriber", "topic").distinct()
              .withColumn("_exact", F.lit(True)))
     star = (subscriptions.where(F.col("topic") == "*").select("subscriber").distinct()

@@ -19,27 +19,27 @@ from pointstream.functions.json import compute_once
 from pointstream.functions.points import effective_rp, timestamp_to_ns
 
 # Token patterns (Java regex): a name or tag value is a run of characters other
-# than separators, where a backslash escapes the character after it. Runs are
+# than separators, where a backslash escapes a comma, space or equals sign and else stands for itself. Runs are
 # possessive so the matcher's depth grows with escapes, not with line length.
-_NAME = r"(?:[^,= \\]++|\\.)++"
-_MEASUREMENT = r"(?:[^, \\]++|\\.)++"
+_NAME = r"(?:[^,= \\]++|\\[,= ]|\\)++"
+_MEASUREMENT = r"(?:[^, \\]++|\\[,= ]|\\)++"
 _VALUE = r'(?:"(?:[^"\\]++|\\.)*+"|[^," ]++)'
 _TAG = f",{_NAME}={_NAME}"
 _FIELD = f"{_NAME}={_VALUE}"
-LINE_PATTERN = f"^({_MEASUREMENT})((?:{_TAG})*) ({_FIELD}(?:,{_FIELD})*)(?: (-?[0-9]+))?$"
+LINE_PATTERN = f"^({_MEASUREMENT})((?:{_TAG})*) ({_FIELD}(?:,{_FIELD})*)(?: (-?[0-9]+))?\\z"
 TAG_PATTERN = f",({_NAME})=({_NAME})"
 FIELD_PATTERN = f"({_NAME})=({_VALUE})"
 
 # Boolean spellings accepted as field values.
 TRUE_WORDS = ["t", "T", "true", "True", "TRUE"]
 FALSE_WORDS = ["f", "F", "false", "False", "FALSE"]
-INTEGER_PATTERN = r"^[+-]?[0-9]+i$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+i\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def is_skipped(line: Column) -> Column:
     """Empty, all white space, or a comment."""
-    return line.isNull() | (F.trim(line) == "") | line.startswith("#")
+    return line.isNull() | ~line.rlike(r"\S") | line.startswith("#")
 
 
 def _unescape_name(c: Column) -> Column:
@@ -120,7 +120,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line", id_col: str = "line_id
 
 
 def _strip_quotes(v: Column) -> Column:
-    return F.regexp_extract(v, r'^"(.*)"$', 1)
+    return F.substring(v, F.lit(2), F.length(v) - 2)
 
 
 def _syntax_reason(line: Column) -> Column:

@@ -53,12 +53,12 @@ def extract_features(logs: DataFrame, value: str = "value", on_error: str = "qua
     present = [F.col(f"_s.Message.Log.`{n}`") for n in LOG_FEATURES]
     numbers = [F.col(f"_d.Message.Log.`{n}`") for n in LOG_FEATURES]
     asset = F.col("_asset")
-    is_object = F.col("_v").isNotNull() & F.ltrim(text).startswith("{")
+    is_object = F.col("_v").isNotNull() & F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
     reason = (F.when(~is_object, F.lit("not_json"))
               .when(asset.isNull() | (F.coalesce(J.kind(asset), F.lit("")) != "STRING"), F.lit("no_asset"))
               .when(F.col("_s.Message.Log").isNull(), F.lit("missing_feature"))
               .when(F.array_contains(F.array(*[p.isNull() for p in present]), True), F.lit("missing_feature"))
-              .when(F.array_contains(F.array(*[x.isNull() for x in numbers]), True), F.lit("bad_feature")))
+              .when(F.array_contains(F.array(*[x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")) for x in numbers]), True), F.lit("bad_feature")))
     if on_error == "fail":
         reason = F.when(reason.isNotNull(), F.raise_error(F.concat(F.lit("cannot score machine log: "), reason)))
     with_reason = staged.withColumn("reason", reason)

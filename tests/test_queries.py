@@ -221,9 +221,13 @@ def test_scoring_agrees_with_an_independent_forest(spark, full):
     assert agree >= 0.95
 
 
-def test_bus_scoring_windows_and_messages(spark, small):
-    out = ft.forest_scoring_bus_task(spark, small).collect()
-    logs = {r.seq: r for r in read_table(spark, small, "machine_logs").collect()}
+def test_bus_scoring_windows_and_messages(spark, small, full):
+    out = ft.forest_scoring_bus_task(spark, full).collect()
+    logs = {r.seq: r for r in read_table(spark, full, "machine_logs").collect()}
+    assert out
+    scored = {r.seq for r in ft.extract_log_features(spark, full).collect()}
+    wanted = {s for s in scored if logs[s].db == "msgbus" and logs[s].time_ns % (4 * NS_PER_SECOND) >= NS_PER_SECOND}
+    assert wanted == {r.seq for r in out}
     for r in out:
         assert logs[r.seq].time_ns % (4 * NS_PER_SECOND) >= NS_PER_SECOND
         assert set(json.loads(r.value)) == {"prediction"} and r.topic == "sample_topic"
