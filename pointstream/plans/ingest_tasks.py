@@ -197,16 +197,13 @@ def bus_namespace_logging_task(spark: SparkSession, root: str, prefix: str = "LO
 MQTT_COLUMNS = ["seq", "measurement", "time_ns", "host", "topic", "temperature", "humidity", "ts", "extra_fields"]
 
 
-def mqtt_json_ingest_task(spark: SparkSession, root: str, repeat_window: str = "1 hour") -> DataFrame:
+def mqtt_json_ingest_task(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream MQTT readings into datain/autogen/point_data, quarantining bad readings.
 
-    Repeats of a seq are dropped on the stream while the watermark remembers
-    them (``repeat_window`` of arrival time).
+    A seq is stored once, however late its repeats arrive.
     """
     run = new_run(spark, "mqtt_json_ingest_task")
-    readings = (stream_table(spark, root, "mqtt_readings")
-                .withWatermark("received_at", repeat_window).dropDuplicatesWithinWatermark(["seq"]))
-    parsed = mqtt.sensor_json_to_points(readings)
+    parsed = mqtt.sensor_json_to_points(stream_table(spark, root, "mqtt_readings", files_per_batch))
     table = run.table("datain", "autogen")
     outputs = {
         "points": (lambda b: with_date(b.where(F.col("reason").isNull()).select(*MQTT_COLUMNS)),
@@ -214,7 +211,7 @@ def mqtt_json_ingest_task(spark: SparkSession, root: str, repeat_window: str = "
         "quarantine": (lambda b: b.where(F.col("reason").isNotNull()).select("seq", "host", "topic", "payload", "reason"),
                        run.quarantine("mqtt"), []),
     }
-    schemas = write_batches(parsed, outputs, run.checkpoint("mqtt"))
+    schemas = write_batches(parsed, outputs, run.checkpoint("mqtt"), unique={"points": ["seq"], "quarantine": ["seq"]})
     return read_back(spark, table, schemas["points"]).select(*MQTT_COLUMNS)
 
 
@@ -275,12 +272,13 @@ def line_protocol_write_task(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- all sources
 
-def unified_point_store(spark: SparkSession, root: str, repeat_window: str = "1 hour") -> DataFrame:
+def unified_point_store(spark: SparkSession, root: str) -> DataFrame:
     """Bus, MQTT and line-protocol points as streams into one envelope table.
 
     Each source runs as its own stream with its own checkpoint and quarantine;
     all write into one table partitioned by db, rp, measurement, date and
-    source, each replacing only its own micro-batch partitions.
+    source, each replacing only its own micro-batch partitions. Repeated readings
+    and lines are stored once, however late they arrive.
     """
     run = new_run(spark, "unified_point_store")
     table = run.table("points")
@@ -299,9 +297,7 @@ def unified_point_store(spark: SparkSession, root: str, repeat_window: str = "1
                        run.quarantine("bus"), []),
     }, run.checkpoint("bus"))
 
-    mqtt_stream = mqtt.sensor_json_to_points(
-        stream_table(spark, root, "mqtt_readings")
-        .withWatermark("received_at", repeat_window).dropDuplicatesWithinWatermark(["seq"]))
+    mqtt_stream = mqtt.sensor_json_to_points(stream_table(spark, root, "mqtt_readings"))
 
     def mqtt_envelope(b: DataFrame) -> DataFrame:
         ok = b.where(F.col("reason").isNull())
@@ -321,12 +317,10 @@ def unified_point_store(spark: SparkSession, root: str, repeat_window: str = "1
         "points": (mqtt_envelope, table, parts),
         "quarantine": (lambda b: b.where(F.col("reason").isNotNull()).select("seq", "host", "topic", "payload", "reason"),
                        run.quarantine("mqtt"), []),
-    }, run.checkpoint("mqtt"))
+    }, run.checkpoint("mqtt"), unique={"points": ["source", "source_id"], "quarantine": ["seq"]})
 
     rules = read_table(spark, root, "db_filters")
-    line_stream = lineproto.parse_lines(
-        stream_table(spark, root, "point_lines")
-        .withWatermark("received_at", repeat_window).dropDuplicatesWithinWatermark(["line_id"]))
+    line_stream = lineproto.parse_lines(stream_table(spark, root, "point_lines"))
 
     def line_envelope(b: DataFrame) -> DataFrame:
         stored, _ = line_protocol_points(b, rules)
@@ -336,7 +330,7 @@ def unified_point_store(spark: SparkSession, root: str, repeat_window: str = "1
         "points": (line_envelope, table, parts),
         "quarantine": (lambda b: b.where(F.col("reason").isNotNull()).select("line_id", "line", "reason"),
                        run.quarantine("lines"), []),
-    }, run.checkpoint("lines"))
+    }, run.checkpoint("lines"), unique={"points": ["source", "source_id"], "quarantine": ["line_id"]})
 
     return read_back(spark, table, schemas["points"]).select("source", "source_id", *ENVELOPE_COLUMNS)
 

@@ -70,16 +70,25 @@ GROUP BY measurement
 """
 
 
-def clean_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Alert events once per alert_seq, levels trimmed and upper-cased, empty levels dropped."""
-    alerts = read_table(spark, root, "alert_events").dropDuplicates(["alert_seq"])
+def clean_levels(alerts: DataFrame) -> DataFrame:
+    """Alert events with levels trimmed and upper-cased, empty levels dropped (tables and streams)."""
     level = F.upper(F.regexp_replace("level", r"^\s+|\s+\z", ""))
     return alerts.withColumn("level", level).where(F.col("level").isNotNull() & (F.col("level") != ""))
 
 
+def clean_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Clean alert events, once per alert_seq."""
+    return clean_levels(read_table(spark, root, "alert_events").dropDuplicates(["alert_seq"]))
+
+
 def state_changes(spark: SparkSession, root: str) -> DataFrame:
     """Alert events whose level differs from the previous level of the same alert (starting from OK)."""
-    changes = series.state_changes(clean_alerts(spark, root))
+    return changed_levels(clean_alerts(spark, root))
+
+
+def changed_levels(alerts: DataFrame) -> DataFrame:
+    """The clean events at which an alert's level changes."""
+    changes = series.state_changes(alerts)
     return changes.where("changed").select("alert_seq", "alert_id", "time_ns", "level", "previous_level")
 
 

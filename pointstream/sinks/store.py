@@ -68,7 +68,7 @@ def read_stored(spark: SparkSession, root: str, db: str, rp: str,
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 checkpoint: str | None = None, fmt: str = "parquet",
-                max_batches: int | None = None, live: bool = False) -> str:
+                max_batches: int | None = None, live: bool = False, quiet_s: float = 0) -> str:
     """Append a table or a stream to ``path`` (a quarantine, a report, messages)."""
     if df.isStreaming:
         if checkpoint is None:
@@ -76,7 +76,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         w = df.writeStream.format(fmt).option("path", path).option("checkpointLocation", checkpoint)
         if partition_by:
             w = w.partitionBy(*partition_by)
-        run_stream(w, max_batches=max_batches, live=live)
+        run_stream(w, max_batches=max_batches, live=live, quiet_s=quiet_s)
     else:
         w = df.write.mode("append").format(fmt)
         if partition_by:
@@ -143,6 +143,20 @@ def read_back(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(StructType([declared.get(field.name, field) for field in found])).parquet(path)
 
 
+def not_stored(rows: DataFrame, path: str, identity: list[str], batch_id: int) -> DataFrame:
+    """``rows`` once each by ``identity``, without those that an earlier micro-batch wrote to ``path``.
+
+    Copies share their ``date``, so a table partitioned by it is read only for the
+    days of ``rows``.
+    """
+    rows = rows.dropDuplicates(identity)
+    schema = rows.withColumn("batch_id", F.lit(batch_id).cast("long")).schema
+    stored = read_back(rows.sparkSession, path, schema).where(F.col("batch_id") < batch_id)
+    if "date" in rows.columns:
+        stored = stored.where(F.col("date").isin([day for day, in rows.select("date").distinct().collect()]))
+    return rows.join(stored.select(*identity), identity, "left_anti").select(*rows.columns)
+
+
 def read_measurement_range(spark: SparkSession, root: str, db: str, rp: str, measurement: str,
                            start_ns: int | None = None, end_ns: int | None = None,
                            ordered: bool = True) -> DataFrame:

@@ -8,12 +8,13 @@ stops by itself. The checkpoint makes a rerun resume where the last one ended.
 from __future__ import annotations
 
 import time
+from datetime import datetime
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def run_stream(writer: DataStreamWriter, max_batches: int | None = None,
-               timeout_s: float | None = None, live: bool = False) -> StreamingQuery:
+               timeout_s: float | None = None, live: bool = False, quiet_s: float = 0) -> StreamingQuery:
     """Start ``writer`` with an available-now trigger and wait for it.
 
     ``max_batches`` stops the query once that many micro-batches have
@@ -23,16 +24,17 @@ def run_stream(writer: DataStreamWriter, max_batches: int | None = None,
     ``live=True`` is for queries with processing-time timeouts, which always
     ask for another micro-batch and so never finish on their own: they run on
     a one-second processing-time trigger until all available input is
-    processed, and are then stopped.
+    processed and ``quiet_s`` more seconds have passed, and are then stopped.
     """
     if live:
         query = writer.trigger(processingTime="1 second").start()
         deadline = None if timeout_s is None else time.time() + timeout_s
+        fed = None  # the latest micro-batch with input
         while query.isActive and (deadline is None or time.time() < deadline):
             progress = query.recentProgress
-            consumed = any(p.get("numInputRows", 0) > 0 for p in progress)
-            idle = bool(progress) and progress[-1].get("numInputRows", 0) == 0
-            if idle and (consumed or not query.status.get("isDataAvailable", False)):
+            fed = next((p for p in reversed(progress) if p["numInputRows"] > 0), fed)
+            idle = bool(progress) and progress[-1]["numInputRows"] == 0
+            if idle and (_started(progress[-1]) - _ended(fed) >= quiet_s if fed else not query.status["isDataAvailable"]):
                 break
             time.sleep(0.2)
         query.stop()
@@ -57,23 +59,39 @@ def run_stream(writer: DataStreamWriter, max_batches: int | None = None,
     return query
 
 
-def write_batches(stream, outputs, checkpoint: str, max_batches: int | None = None) -> dict:
+def _started(progress) -> float:
+    return datetime.fromisoformat(progress["timestamp"]).timestamp()
+
+
+def _ended(progress) -> float:
+    return _started(progress) + progress["durationMs"]["triggerExecution"] / 1000
+
+
+def write_batches(stream, outputs, checkpoint: str, max_batches: int | None = None,
+                  unique: dict[str, list[str]] | None = None) -> dict:
     """Fan one stream out to several tables, reading the source once per micro-batch.
 
     ``outputs`` maps a name to ``(make, path, partition_by)`` or
     ``(make, path, partition_by, format)``: ``make`` turns the micro-batch
     into that table's rows (a text output has one column, ``value``). Each write replaces only the
     partitions of its own ``batch_id`` (dynamic partition overwrite), so a
-    micro-batch retried after a failure is stored exactly once. Returns the
-    schema of each output, for reading back outputs that received no rows.
+    micro-batch retried after a failure is stored exactly once. ``unique`` maps
+    an output to the columns that identify its rows: copies of a stored row are
+    left out however late they come. Returns the schema of each output, for
+    reading back outputs that received no rows.
     """
     from pyspark.sql import functions as F
 
+    from pointstream.sinks.store import not_stored
+
     def handle(batch, batch_id):
         batch.persist()
         try:
-            for make, path, partition_by, *fmt in outputs.values():
-                (make(batch).withColumn("batch_id", F.lit(batch_id))
+            for name, (make, path, partition_by, *fmt) in outputs.items():
+                rows = make(batch)
+                if unique and name in unique:
+                    rows = not_stored(rows, path, unique[name], batch_id)
+                (rows.withColumn("batch_id", F.lit(batch_id))
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy(*partition_by, "batch_id").format(fmt[0] if fmt else "parquet").save(path))
         finally:

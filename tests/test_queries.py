@@ -180,7 +180,7 @@ def test_profiling_stamps(spark, small):
 
 
 def test_deadman_alerts_follow_real_silences(spark, small):
-    alerts = st.deadman_stream(spark, small, interval="1 hour").collect()
+    alerts = st.deadman_stream(spark, small, interval="1 hour", clock="event").collect()
     points = ct.point_data(read_table(spark, small, "sensor_points")).select("host", "topic", "time_ns").collect()
     times = {}
     for p in points:
@@ -245,7 +245,10 @@ def test_window_udf_stream_matches_table_for_emitted_windows(spark, small):
             want.position, want.window_points, want.asset_count, want.last_host)
 
 
-def test_processing_time_deadman_runs(spark, small):
-    out = st.deadman_stream(spark, small, interval="1 hour", clock="processing")
+def test_live_deadman_flags_every_series_once_input_ends(spark, small):
+    out = st.deadman_stream(spark, small, interval="20 seconds")
     assert out.columns == ["host", "topic", "state", "last_time_ns", "silent_s"]
-    assert all(r.state in ("dead", "alive") for r in out.collect())
+    dead = {(r.host, r.topic, r.last_time_ns) for r in out.where("state = 'dead'").collect()}
+    newest = (ct.point_data(read_table(spark, small, "sensor_points")).groupBy("host", "topic")
+              .agg(F.max("time_ns").alias("last")).collect())
+    assert newest and {(r.host, r.topic, r["last"]) for r in newest} <= dead
