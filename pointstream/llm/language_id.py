@@ -12,12 +12,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from pointstream.llm.tables import bounded_sample, documents, fold
+from pointstream.llm.tables import bounded_sample, documents, fitted, fold
 
 FEATURES = 1 << 15
 NGRAMS = (1, 2, 3)
@@ -91,10 +92,13 @@ def train(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageMo
     about ``training_rows`` random rows.
     """
     labelled = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
-    sample = bounded_sample(labelled, training_rows).toPandas()
-    if sample.empty:
-        return None
     idf = inverse_document_frequencies(labelled)
+    learned = fitted(bounded_sample(labelled, training_rows), lambda sample: _fit(sample, idf))
+    return LanguageModel(learned[0], idf, *learned[1:]) if learned else None
+
+
+def _fit(sample: pd.DataFrame, idf: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray, float]:
+    """Languages, weights, bias and temperature learned from ``text, lang``."""
     languages = sorted(sample["lang"].unique())
     rows = [_tf_idf(text, idf) for text in sample["text"]]
     answers = sample["lang"].map({lang: n for n, lang in enumerate(languages)}).to_numpy()
@@ -119,14 +123,13 @@ def train(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageMo
             new = squares[features] + gradient**2
             z[features] += gradient - (np.sqrt(new) - np.sqrt(squares[features])) / ALPHA * current
             squares[features] = new
-    fitted = weights(np.arange(FEATURES + 1))
-    model = LanguageModel(languages, idf, fitted[:-1], fitted[-1], 1.0)
+    final = weights(np.arange(FEATURES + 1))
     apart = np.flatnonzero(kept_apart)
     if not len(apart):
-        return model
-    scores = np.array([rows[at][1] @ model.weights[rows[at][0]] + model.bias for at in apart])
+        return languages, final[:-1], final[-1], 1.0
+    scores = np.array([rows[at][1] @ final[rows[at][0]] + final[-1] for at in apart])
     loss = lambda t: -np.log(_softmax(scores / t)[np.arange(len(apart)), answers[apart]] + 1e-12).mean()
-    return LanguageModel(languages, idf, fitted[:-1], fitted[-1], min(np.geomspace(0.05, 5, 60), key=loss))
+    return languages, final[:-1], final[-1], min(np.geomspace(0.05, 5, 60), key=loss)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +38,21 @@ def bounded_sample(df: DataFrame, rows: int, seed: int = 0) -> DataFrame:
     return df.sample(min(1.0, rows / max(1, df.count())), seed).limit(rows + rows // 10)
 
 
+def fitted(sample: DataFrame, fit: Callable[[pd.DataFrame], tuple | None]) -> tuple | None:
+    """What ``fit`` learns from all rows of a bounded sample (None without rows).
+
+    It runs in one task, so the driver never holds the rows.
+    """
+
+    def run(batches):
+        rows = [batch for batch in batches if len(batch)]
+        if rows:
+            yield pd.DataFrame({"learned": [pickle.dumps(fit(pd.concat(rows, ignore_index=True)))]})
+
+    learned = sample.coalesce(1).mapInPandas(run, "learned binary").first()
+    return pickle.loads(learned[0]) if learned else None
+
+
 def word_count(text: str) -> Column:
     """How many words, separated by ASCII white space, a text has (null: 0)."""
     parts = F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+")
