@@ -21,7 +21,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that a model of the table ``labels`` does not take for toxic."""
-    return toxicity.without_toxic(docs, docs.join(read_table(spark, root, "labels").select("doc_id", "toxic"), "doc_id"))
+    return toxicity.without_toxic(docs, read_table(spark, root, "labels"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

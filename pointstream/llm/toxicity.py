@@ -11,12 +11,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from pointstream.llm.tables import bounded_sample, documents, fold
+from pointstream.llm.tables import bounded_sample, documents, fitted, fold, saved
 from pointstream.llm.word_arrays import blocks, lanes, word_hashes
 from pointstream.sources.tables import read_table
 
@@ -95,13 +96,28 @@ def _singled_out(words: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.n
     return (ratio >= LEAST_RATIO) & (bad >= LEAST_DOCUMENTS)
 
 
+def marked_texts(docs: DataFrame, marks: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
+    """``text, toxic`` of about ``rows`` random documents that ``marks(doc_id, toxic)`` covers.
+
+    Documents are chosen by id alone, so no other texts are moved.
+    """
+    known = marks.where("toxic is not null").join(docs.where("text is not null").select("doc_id"), "doc_id", "left_semi")
+    chosen = F.broadcast(bounded_sample(known.select("doc_id", "toxic"), rows))
+    return saved(docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic"), "marked_texts")
+
+
 def train(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> ToxicityModel | None:
     """Fits a model to ``text, toxic`` (0 or 1); None if only one kind is there.
 
     It uses about ``training_rows`` random rows.
     """
     marked = labelled.where(F.col("text").isNotNull() & F.col("toxic").isNotNull()).select("text", "toxic")
-    sample = bounded_sample(marked, training_rows).toPandas()
+    learned = fitted(bounded_sample(marked, training_rows), _fit)
+    return ToxicityModel(*learned) if learned else None
+
+
+def _fit(sample: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """The parts of a model learned from ``text, toxic``; None if only one kind is there."""
     if sample["toxic"].nunique() < 2:
         return None
     toxic = sample["toxic"].to_numpy(float)
@@ -115,7 +131,7 @@ def train(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> ToxicityMo
 
     weights, moves = _fit_field(features, tags, offsets)
     levels = _levels(marginals(weights[features], offsets, moves)[0], offsets)
-    return ToxicityModel(weights, moves, _fit_logistic(levels, toxic))
+    return weights, moves, _fit_logistic(levels, toxic)
 
 
 def _fit_field(features: np.ndarray, tags: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -174,15 +190,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
             .withColumns({"toxicity": F.col("_scored.score"), "toxic_words": F.col("_scored.words")}).drop("_scored"))
 
 
-def without_toxic(docs: DataFrame, labelled: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` whose toxicity is below ``threshold``, with their columns unchanged."""
-    return score_toxicity(docs, train(labelled)).where(F.col("toxicity") < threshold).select(*docs.columns)
+def without_toxic(docs: DataFrame, marks: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` whose toxicity is below ``threshold``, with their columns unchanged.
+
+    ``marks(doc_id, toxic)`` says which documents to learn from.
+    """
+    return score_toxicity(docs, train(marked_texts(docs, marks))).where(F.col("toxicity") < threshold).select(*docs.columns)
 
 
 def toxicity_report(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity of every document; a quarter of the rows is held out from learning."""
     docs = documents(spark, root).withColumn("held_out", fold("doc_id", 4) == 2)
-    marks = read_table(spark, root, "labels").select("doc_id", "toxic")
-    model = train(docs.where(~F.col("held_out")).join(marks, "doc_id"))
+    model = train(marked_texts(docs.where(~F.col("held_out")), read_table(spark, root, "labels")))
     return score_toxicity(docs, model).select(
         "doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"), "toxic_words")
