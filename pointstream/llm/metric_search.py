@@ -120,7 +120,8 @@ def nearest_vectors(index: DataFrame, queries: DataFrame, count: int = NEIGHBOUR
     trees = saved(index.withColumn("part", leading_bits(F.xxhash64("vec_id"), bits)).groupBy("size", "part").applyInPandas(grow, "size int, tree binary"), "trees")
     blocks = (queries.withColumn("size", F.size("vector"))
               .withColumn("block", leading_bits(F.xxhash64(F.lit(1), "vec_id"), bucket_bits(queries.count(), QUERIES_PER_BLOCK)))
-              .groupBy("size", "block").agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries")))
+              .groupBy("size", "block").agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
+              .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit((1 << bits) - 1).cast("long")))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,7 +132,8 @@ def nearest_vectors(index: DataFrame, queries: DataFrame, count: int = NEIGHBOUR
                          for score, negative in tree.search(np.array(query["vector"], np.int64), query["vec_id"], count)]
                 yield pa.RecordBatch.from_arrays([pa.array([row[n] for row in found], pa.int64()) for n in range(3)], ["query_id", "vec_id", "score"])
 
-    found = trees.join(blocks, "size").select("tree", "queries").mapInArrow(search, "query_id long, vec_id long, score long")
+    # Blocks go to the trees in a shuffle by tree: a broadcast would leave the search to as many tasks as trees have files.
+    found = trees.join(blocks.hint("merge"), ["size", "part"]).select("tree", "queries").mapInArrow(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
             .select("query_id", "rank", "vec_id", "score"))
