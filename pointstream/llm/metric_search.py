@@ -115,9 +115,9 @@ def nearest_vectors(index: DataFrame, queries: DataFrame, count: int = NEIGHBOUR
 
     def grow(rows: pd.DataFrame) -> pd.DataFrame:
         tree = MTree(np.stack(rows["vector"]).astype(np.int64), rows["vec_id"].to_numpy())
-        return pd.DataFrame({"size": [int(rows["size"].iloc[0])], "tree": [pickle.dumps((tree.vectors, tree.ids, tree.points, tree.length, tree.pages))]})
+        return pd.DataFrame({"size": [int(rows["size"].iloc[0])], "part": [int(rows["part"].iloc[0])], "tree": [pickle.dumps((tree.vectors, tree.ids, tree.points, tree.length, tree.pages))]})
 
-    trees = saved(index.withColumn("part", leading_bits(F.xxhash64("vec_id"), bits)).groupBy("size", "part").applyInPandas(grow, "size int, tree binary"), "trees")
+    trees = saved(index.withColumn("part", leading_bits(F.xxhash64("vec_id"), bits)).groupBy("size", "part").applyInPandas(grow, "size int, part long, tree binary"), "trees")
     blocks = (queries.withColumn("size", F.size("vector"))
               .withColumn("block", leading_bits(F.xxhash64(F.lit(1), "vec_id"), bucket_bits(queries.count(), QUERIES_PER_BLOCK)))
               .groupBy("size", "block").agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
