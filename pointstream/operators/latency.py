@@ -17,6 +17,7 @@ bracket's distinct values are ever ordered.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,7 +45,8 @@ def exact_percentiles(values: DataFrame, by: Sequence[str], value: str, ps: Sequ
     below = tagged.groupBy(*by, "_k").agg(F.count_if(F.col(value) < F.col("_lo")).alias("_below"))
     inside = (tagged.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
               .groupBy(*by, "_k", F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
-    target = [F.when(F.col("_k") == i, F.lit(p)) for i, p in enumerate(ps)]
+    # Decimals, as 0.01 * 700 is more than 7 in floating point.
+    target = [F.when(F.col("_k") == i, F.lit(Decimal(str(p)))) for i, p in enumerate(ps)]
     w = Window.partitionBy(*by, "_k").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = (inside.join(below, [*by, "_k"]).join(bands.select(*by, "_k", "_n"), [*by, "_k"])
               .withColumn("_p", F.coalesce(*target))

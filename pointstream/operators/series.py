@@ -139,6 +139,29 @@ def series_gaps(points: DataFrame, by: Sequence[str] = ("host", "topic"), gap_ov
     )
 
 
+def with_latest_reading(events: DataFrame, readings: DataFrame, by: str = "host",
+                        columns: Sequence[str] = ("seq",), out: str = "reading") -> DataFrame:
+    """Add ``out``: the last reading of the same ``by`` at or before each event's ``time_ns``.
+
+    ``out`` is a struct of the reading's ``time_ns``, ``seq`` and ``columns``, null
+    if there is none; among equal times the largest ``seq`` counts. Null keys match
+    nothing. Each key is cut into time buckets, and what is known when a bucket
+    begins comes from one row per bucket, so a hot key is spread over many tasks.
+    """
+    last = F.struct("time_ns", "seq", *[c for c in columns if c != "seq"])
+    both = (events.select(by, "time_ns", F.struct(*events.columns).alias("_event"))
+            .unionByName(readings.where(F.col(by).isNotNull()).select(by, "time_ns", last.alias("_reading")),
+                         allowMissingColumns=True))
+    both = both.withColumn(BUCKET, floor_to("time_ns", bucket_width(both, [by])))
+    earlier = Window.partitionBy(by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    before = (both.groupBy(by, BUCKET).agg(F.max("_reading").alias("_last"))
+              .select(by, BUCKET, F.max("_last").over(earlier).alias("_before")))
+    so_far = Window.partitionBy(by, BUCKET).orderBy("time_ns").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (both.withColumn("_within", F.max("_reading").over(so_far)).where(F.col("_event").isNotNull())
+            .join(before, [by, BUCKET], "left")
+            .select("_event.*", F.coalesce("_within", "_before").alias(out)))
+
+
 def arrival_high_mark(points: DataFrame, seq_col: str = "seq", time_col: str = "time_ns",
                       rows_per_chunk: int = 2_000_000, max_chunks: int = 100_000) -> DataFrame:
     """Add ``high_mark``: the largest time among all rows that arrived earlier (smaller seq).

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointstream.functions.points import (
-    NS_PER_HOUR, band_outlier, duration_ns, effective_rp, floor_to, ns_to_date, ns_to_timestamp, value_present,
+    NS_PER_HOUR, above, band_outlier, duration_ns, effective_rp, floor_to, ns_to_date, ns_to_timestamp, value_present,
 )
 from pointstream.operators.filters import select_series, subscription_filter
 from pointstream.operators.lineproto_format import point_line
@@ -205,6 +205,32 @@ FROM sensor_points WHERE {SELECTED} GROUP BY ALL
 """
 
 
+def routing_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per result measurement, routing rule and day: how many points the rule sends there, for sizing result tables."""
+    hot, humid = above("temperature", 25.0), above("humidity", 25.0)
+    rules = [("point_classifier_results", "band", band_outlier("temperature")),
+             ("point_classifier_results", "temperature", hot),
+             ("point_classifier_results", "chained", hot & humid),
+             ("humidity_classifier_results", "humidity", humid)]
+    sent = F.array(*[F.struct(F.lit(measurement).alias("measurement"), F.lit(rule).alias("rule"), F.count_if(passes).alias("points"))
+                     for measurement, rule, passes in rules])
+    per_day = point_data(spark, root).groupBy(ns_to_date("time_ns").alias("day")).agg(sent.alias("sent"))
+    return per_day.select("day", F.inline("sent")).where("points > 0").select("measurement", "rule", "day", "points")
+
+
+ROUTING_REPORT_SQL = f"""
+SELECT destination AS measurement, rule, make_date(1970, 1, 1) + CAST(time_ns // {24 * NS_PER_HOUR} AS INTEGER) AS day, count(*) AS points
+FROM sensor_points, (VALUES ('point_classifier_results', 'band'), ('point_classifier_results', 'temperature'),
+                            ('point_classifier_results', 'chained'), ('humidity_classifier_results', 'humidity')) r(destination, rule)
+WHERE db = 'datain' AND sensor_points.measurement = 'point_data' AND (rp IS NULL OR rp IN ('', 'autogen')) AND CASE rule
+  WHEN 'band' THEN temperature IS NULL OR ((temperature < 20 OR temperature > 25) AND NOT isnan(temperature))
+  WHEN 'temperature' THEN temperature > 25 AND NOT isnan(temperature)
+  WHEN 'chained' THEN temperature > 25 AND NOT isnan(temperature) AND humidity > 25 AND NOT isnan(humidity)
+  ELSE humidity > 25 AND NOT isnan(humidity) END
+GROUP BY ALL
+"""
+
+
 def hourly_field_summary(spark: SparkSession, root: str) -> DataFrame:
     """Hourly statistics per series for datain.autogen, written as a table partitioned by day."""
     run = new_run(spark, "hourly_field_summary")

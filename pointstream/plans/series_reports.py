@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointstream.functions.points import ns_to_date
+from pointstream.functions.points import ns_to_date, timestamp_to_ns, value_present
 from pointstream.operators import latency, series
 from pointstream.plans.point_reports import SELECTED, point_data
+from pointstream.sinks.store import read_back, write_table
 from pointstream.sources.tables import read_table
+from pointstream.workspace import new_run
 
 
 def moving_average(spark: SparkSession, root: str, size: int = 10) -> DataFrame:
@@ -47,6 +49,62 @@ GROUP BY host, topic
 """
 
 
+def log_sensor_context(spark: SparkSession, root: str) -> DataFrame:
+    """Every machine log with the last temperature reading known at its host at that moment, for fault diagnosis."""
+    logs = read_table(spark, root, "machine_logs").select("seq", "time_ns", "host")
+    readings = point_data(spark, root).where(value_present("temperature"))
+    found = series.with_latest_reading(logs, readings, "host", ("temperature", "humidity"))
+    return found.select("seq", "time_ns", "host", F.col("reading.seq").alias("reading_seq"), "reading.temperature",
+                        "reading.humidity", ((F.col("time_ns") - F.col("reading.time_ns")) / F.lit(1e9)).alias("age_s"))
+
+
+LOG_SENSOR_CONTEXT_SQL = f"""
+SELECT l.seq, l.time_ns, l.host, r.seq AS reading_seq, r.temperature, r.humidity, (l.time_ns - r.time_ns) / 1e9 AS age_s
+FROM machine_logs l ASOF LEFT JOIN (
+  SELECT DISTINCT ON (host, time_ns) host, time_ns, seq, temperature, humidity FROM sensor_points
+  WHERE {SELECTED} AND temperature IS NOT NULL AND NOT isnan(temperature)
+  ORDER BY host, time_ns, seq DESC) r
+ON l.host = r.host AND l.time_ns >= r.time_ns
+"""
+
+
+def learned_band_task(spark: SparkSession, root: str, split: str = "2026-02-15T00:00:00Z") -> DataFrame:
+    """Readings from ``split`` on that lie outside their series' own band, learned from its readings before.
+
+    The band runs from the 1st to the 99th percentile and is stored as a table. An
+    absent temperature reads as 0.0; a series without past readings has no band.
+    """
+    run = new_run(spark, "learned_band_task")
+    # As a struct, a series with null tags equals itself in joins.
+    points = point_data(spark, root).withColumn("series", F.struct("host", "topic"))
+    start = timestamp_to_ns(F.lit(split).cast("timestamp"))
+    past = points.where((F.col("time_ns") < start) & value_present("temperature"))
+    bands = (latency.exact_percentiles(past, ["series"], "temperature", [0.01, 0.99])
+             .select("series", F.col("p1").alias("low"), F.col("p99").alias("high")))
+    learned = read_back(spark, write_table(bands, run.folder("bands")), bands.schema)
+    value = F.coalesce("temperature", F.lit(0.0))
+    return (points.where(F.col("time_ns") >= start).join(learned, "series")
+            .where(((value < F.col("low")) | (value > F.col("high"))) & ~F.isnan(value))
+            .select("seq", "time_ns", "host", "topic", "temperature", "low", "high"))
+
+
+LEARNED_BAND_SQL = f"""
+WITH past AS (
+  SELECT host, topic, temperature, row_number() OVER (PARTITION BY host, topic ORDER BY temperature) AS pos,
+         count(*) OVER (PARTITION BY host, topic) AS n
+  FROM sensor_points
+  WHERE {SELECTED} AND time_ns < 1771113600000000000 AND temperature IS NOT NULL AND NOT isnan(temperature)),
+bands AS (
+  SELECT host, topic, min(temperature) FILTER (WHERE pos = (n + 99) // 100) AS low,
+         min(temperature) FILTER (WHERE pos = (99 * n + 99) // 100) AS high
+  FROM past GROUP BY host, topic)
+SELECT seq, time_ns, p.host, p.topic, temperature, low, high
+FROM sensor_points p JOIN bands b ON p.host IS NOT DISTINCT FROM b.host AND p.topic IS NOT DISTINCT FROM b.topic
+WHERE {SELECTED} AND time_ns >= 1771113600000000000 AND NOT isnan(coalesce(temperature, 0))
+  AND (coalesce(temperature, 0) < low OR coalesce(temperature, 0) > high)
+"""
+
+
 def lateness_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per measurement: how many points arrive behind the latest time already received, and by how much."""
     marked = series.arrival_high_mark(read_table(spark, root, "sensor_points").select("seq", "time_ns", "measurement"))
