@@ -190,28 +190,30 @@ def test_forward_recursion_sums_over_all_paths():
         assert math.isclose(got, math.log(total), rel_tol=1e-9)
 
 
-def test_training_goes_on_until_the_likelihood_settles(spark):
-    """Words of two kinds that follow each other in runs; one more round over all texts must gain next to nothing."""
+def test_training_goes_on_until_the_likelihood_settles(spark, monkeypatch):
+    """Words of two kinds that follow each other in runs; rounds beyond the last must gain next to nothing."""
     rng = random.Random(9)
     made = [" ".join(rng.choice((ENGLISH, GERMAN)[n // 10 % 2]) for n in range(rng.randint(20, 80))) for _ in range(2500)]
     rows = spark.createDataFrame([(text, True) for text in made], "text string, learned boolean")
-    chains = []
-    fit = hidden_markov.train
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(hidden_markov, "train", lambda encoded, *rest: chains.append((encoded.toArrow(), fit(encoded, *rest), rest[0])) or chains[0][1])
-        hidden_markov.score_texts(rows, "learned")
-    encoded, chain, unigram = chains[0]
-    ids, offsets = hidden_markov._joined(encoded["ids"])
-    counts = hidden_markov.expected_counts(ids, offsets, chain)
-    states = len(chain.start)
-    better = hidden_markov._reestimated(counts[:states + states**2 + chain.emissions.size], unigram.chances, states)
-    gain = hidden_markov.log_likelihood(ids, offsets, better).sum() - hidden_markov.log_likelihood(ids, offsets, chain).sum()
-    assert gain / len(ids) < 1e-3
+    mean = lambda: hidden_markov.score_texts(rows, "learned", states=2).agg(F.sum("score") / F.sum("n_tokens")).first()[0] * math.log(10)
+    settled = mean()
+    monkeypatch.setattr(hidden_markov, "LEAST_GAIN", 1e-4)
+    assert 0 <= mean() - settled < 5e-3
+
+
+def test_every_repeated_word_has_its_own_emissions(spark):
+    """40,000 words, each only in texts of one of two kinds: rare ones must tell the kinds apart as well."""
+    kinds = [[f"{kind}{n}" for n in range(20_000)] for kind in "ab"]
+    rng = random.Random(10)
+    made = [" ".join(words[first:first + 50]) for words in kinds for _ in range(6) if not rng.shuffle(words) for first in range(0, 20_000, 50)]
+    rows = spark.createDataFrame([(text, True) for text in made], "text string, learned boolean")
+    scored = hidden_markov.score_texts(rows, "learned", states=2).agg(F.min(F.col("score") - F.col("base_score"))).first()[0]
+    assert scored > 10  # about log10(2) for each of 50 words
 
 
 def test_scores_count_every_word(docs, texts, nothing):
     rows = docs.select("doc_id", "text", (F.col("doc_id") % 3 > 0).alias("learned"))
-    got = {r.doc_id: r for r in hidden_markov.score_texts(rows, "learned", vocabulary=10).collect()}
+    got = {r.doc_id: r for r in hidden_markov.score_texts(rows, "learned", least_count=9).collect()}
     words = [[*(text or "").encode().lower().split(), None] for text in texts]
     counts = Counter(word for n, found in enumerate(words) if n % 3 for word in found)
     total = sum(counts.values()) + 0.5 * (len(counts) + 1)
