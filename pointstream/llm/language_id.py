@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from pointstream.llm.tables import bounded_sample, documents, fitted, fold
+from pointstream.llm.tables import class_sample, documents, fitted, fold
 
 FEATURES = 1 << 15
 NGRAMS = (1, 2, 3)
 #: About so many labelled documents are used to fit weights and temperature.
-TRAINING_ROWS = 3_000
+TRAINING_ROWS = 6_000
 EPOCHS = 3
 BATCH = 16
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 1e-4, 1e-4
@@ -89,16 +89,16 @@ def train(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageMo
     """Fits a model to ``text, lang``; None if there is nothing to learn from.
 
     Document frequencies cover all rows; weights and temperature are fitted on
-    about ``training_rows`` random rows.
+    about ``training_rows`` random rows, in which rare languages have as large a share as there are rows for.
     """
     labelled = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
     idf = inverse_document_frequencies(labelled)
-    learned = fitted(bounded_sample(labelled, training_rows), lambda sample: _fit(sample, idf))
+    learned = fitted(class_sample(labelled, "lang", training_rows), lambda sample: _fit(sample, idf))
     return LanguageModel(learned[0], idf, *learned[1:]) if learned else None
 
 
 def _fit(sample: pd.DataFrame, idf: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray, float]:
-    """Languages, weights, bias and temperature learned from ``text, lang``."""
+    """Languages, weights, bias and temperature learned from ``text, lang, weight``."""
     languages = sorted(sample["lang"].unique())
     rows = [_tf_idf(text, idf) for text in sample["text"]]
     answers = sample["lang"].map({lang: n for n, lang in enumerate(languages)}).to_numpy()
@@ -125,11 +125,14 @@ def _fit(sample: pd.DataFrame, idf: np.ndarray) -> tuple[list[str], np.ndarray,
             squares[features] = new
     final = weights(np.arange(FEATURES + 1))
     apart = np.flatnonzero(kept_apart)
+    # How much more or less frequent each language is in all rows than in the sample.
+    frequency = np.log(np.bincount(answers, sample["weight"]) / np.bincount(answers))
     if not len(apart):
-        return languages, final[:-1], final[-1], 1.0
+        return languages, final[:-1], final[-1] + frequency, 1.0
     scores = np.array([rows[at][1] @ final[rows[at][0]] + final[-1] for at in apart])
     loss = lambda t: -np.log(_softmax(scores / t)[np.arange(len(apart)), answers[apart]] + 1e-12).mean()
-    return languages, final[:-1], final[-1], min(np.geomspace(0.05, 5, 60), key=loss)
+    temperature = min(np.geomspace(0.05, 5, 60), key=loss)
+    return languages, final[:-1], final[-1] + temperature * frequency, temperature
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:

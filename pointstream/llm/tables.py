@@ -33,9 +33,20 @@ def fold(column: str, folds: int):
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit(""))) % folds
 
 
-def bounded_sample(df: DataFrame, rows: int, seed: int = 0) -> DataFrame:
-    """About ``rows`` random rows of ``df`` (all, if it has no more), at most a tenth above."""
-    return df.sample(min(1.0, rows / max(1, df.count())), seed).limit(rows + rows // 10)
+def class_sample(df: DataFrame, label: str, rows: int, seed: int = 0) -> DataFrame:
+    """About ``rows`` random rows of ``df`` (all, if it has no more), shared equally by the values of ``label``.
+
+    Small classes are taken whole, and larger ones share what these leave over.
+    Adds ``weight``: how many rows of its class a row stands for.
+    """
+    name = F.col(label).cast("string")
+    sizes = sorted((size, value) for value, size in df.groupBy(name).count().collect())
+    weights, left = [F.lit(""), F.lit(1.0)], rows
+    for n, (size, value) in enumerate(sizes):
+        share = min(size, left / (len(sizes) - n))
+        weights += [F.lit(value), F.lit(size / share)] if value else []
+        left -= share
+    return df.withColumn("weight", F.element_at(F.create_map(*weights), name)).where(F.rand(seed) * F.col("weight") < 1)
 
 
 def fitted(sample: DataFrame, fit: Callable[[pd.DataFrame], tuple | None]) -> tuple | None:

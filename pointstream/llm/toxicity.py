@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from pointstream.llm.tables import bounded_sample, documents, fitted, fold, saved
+from pointstream.llm.tables import class_sample, documents, fitted, fold, saved
 from pointstream.llm.word_arrays import blocks, lanes, word_hashes
 from pointstream.sources.tables import read_table
 
 #: About so many labelled documents are used to fit the field and the document score.
-TRAINING_ROWS = 2_500
+TRAINING_ROWS = 8_000
 FEATURES = 1 << 18
 #: A word counts as singled out if toxic documents hold it this many times as often, in at least so many of them.
 LEAST_RATIO, LEAST_DOCUMENTS = 4.0, 3
@@ -97,27 +97,32 @@ def _singled_out(words: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.n
 
 
 def marked_texts(docs: DataFrame, marks: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
-    """``text, toxic`` of about ``rows`` random documents that ``marks(doc_id, toxic)`` covers.
+    """``text, toxic, weight`` of about ``rows`` random documents that ``marks(doc_id, toxic)`` covers.
 
-    Documents are chosen by id alone, so no other texts are moved.
+    Toxic ones are taken first, up to half. Documents are chosen by id alone, so no other texts are moved.
     """
     known = marks.where("toxic is not null").join(docs.where("text is not null").select("doc_id"), "doc_id", "left_semi")
-    chosen = F.broadcast(bounded_sample(known.select("doc_id", "toxic"), rows))
-    return saved(docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic"), "marked_texts")
+    chosen = F.broadcast(class_sample(known.select("doc_id", "toxic"), "toxic", rows))
+    return saved(docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic", "weight"), "marked_texts")
 
 
 def train(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> ToxicityModel | None:
     """Fits a model to ``text, toxic`` (0 or 1); None if only one kind is there.
 
-    It uses about ``training_rows`` random rows.
+    It uses about ``training_rows`` random rows, toxic ones first, up to half.
     """
     marked = labelled.where(F.col("text").isNotNull() & F.col("toxic").isNotNull()).select("text", "toxic")
-    learned = fitted(bounded_sample(marked, training_rows), _fit)
+    return train_on_sample(class_sample(marked, "toxic", training_rows))
+
+
+def train_on_sample(sample: DataFrame) -> ToxicityModel | None:
+    """Fits a model to all rows of a bounded sample ``text, toxic, weight``; None if only one kind is there."""
+    learned = fitted(sample, _fit)
     return ToxicityModel(*learned) if learned else None
 
 
 def _fit(sample: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
-    """The parts of a model learned from ``text, toxic``; None if only one kind is there."""
+    """The parts of a model learned from ``text, toxic, weight``; None if only one kind is there."""
     if sample["toxic"].nunique() < 2:
         return None
     toxic = sample["toxic"].to_numpy(float)
@@ -131,7 +136,11 @@ def _fit(sample: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray] | No
 
     weights, moves = _fit_field(features, tags, offsets)
     levels = _levels(marginals(weights[features], offsets, moves)[0], offsets)
-    return weights, moves, _fit_logistic(levels, toxic)
+    fitted_levels = _fit_logistic(levels, toxic)
+    # Toxic documents are more frequent in the sample than in all rows.
+    standing_for = sample.groupby("toxic")["weight"].mean()
+    fitted_levels[0] += np.log(standing_for[1] / standing_for[0])
+    return weights, moves, fitted_levels
 
 
 def _fit_field(features: np.ndarray, tags: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -195,12 +204,12 @@ def without_toxic(docs: DataFrame, marks: DataFrame, threshold: float = THRESHOL
 
     ``marks(doc_id, toxic)`` says which documents to learn from.
     """
-    return score_toxicity(docs, train(marked_texts(docs, marks))).where(F.col("toxicity") < threshold).select(*docs.columns)
+    return score_toxicity(docs, train_on_sample(marked_texts(docs, marks))).where(F.col("toxicity") < threshold).select(*docs.columns)
 
 
 def toxicity_report(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity of every document; a quarter of the rows is held out from learning."""
     docs = documents(spark, root).withColumn("held_out", fold("doc_id", 4) == 2)
-    model = train(marked_texts(docs.where(~F.col("held_out")), read_table(spark, root, "labels")))
+    model = train_on_sample(marked_texts(docs.where(~F.col("held_out")), read_table(spark, root, "labels")))
     return score_toxicity(docs, model).select(
         "doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"), "toxic_words")

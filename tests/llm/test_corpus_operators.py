@@ -236,6 +236,17 @@ def test_languages_are_told_apart(spark, nothing):
     assert {r.lang_pred for r in language_id.identify_languages(asked, None).collect()} == {"und"}
 
 
+def test_rare_classes_are_learned(spark):
+    """Three rows in 15,000 are in a language, or toxic; all of them must be in the sample."""
+    rng = random.Random(11)
+    rows = [(" ".join(rng.choices(GERMAN if n < 3 else ENGLISH, k=12)), "de" if n < 3 else "en", int(n < 3)) for n in range(15_000)]
+    labelled = spark.createDataFrame(rows, "text string, lang string, toxic int")
+    assert language_id.train(labelled).languages == ["de", "en"]
+    sample = toxicity.class_sample(labelled, "toxic", toxicity.TRAINING_ROWS).toPandas()
+    assert sample["toxic"].sum() == 3 and 7_500 < len(sample) < 8_500
+    assert abs(sample["weight"].sum() - 15_000) < 1_000
+
+
 def test_toxic_words_are_found(spark, nothing):
     rng = random.Random(7)
 
