@@ -215,10 +215,17 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
 
 def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without near copies: of each linked group only the document with the smallest id stays."""
-    linked = link_documents(docs, words, percent)
-    copies = linked.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without near copies: of each linked group only one row stays, that with the smallest id.
+
+    Ids may repeat or be null (these come last); texts without words all stay.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    linked = link_documents(rows.select(F.col("_row").alias("doc_id"), "text"), words, percent).select(F.col("doc_id").alias("_row"), "component_id")
+    groups = linked.join(linked.where("_row <> component_id").select("component_id").distinct(), "component_id", "left_semi")
+    groups = saved(groups.join(rows.select("_row", "doc_id"), "_row"), "groups_of_rows")
+    stay = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).getField("_row").alias("_stays"))
+    copies = groups.join(stay, "component_id").where("_row <> _stays").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def near_copy_report(spark: SparkSession, root: str) -> DataFrame:

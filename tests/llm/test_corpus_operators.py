@@ -64,6 +64,14 @@ def test_near_copies_match_brute_force(docs, texts, words, percent):
     assert got == {n: (len(sets[n]), group[n]) for n in range(len(sets))}
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Repeated rows, null ids, and an id shared by a copy and another text."""
+    one, two, three, four = (" ".join(f"{name}{n}" for n in range(40)) for name in "abcd")
+    rows = [(5, one), (5, one), (1, two), (7, two), (7, three), (None, four), (None, four + " tail"), (None, three), (8, None), (8, None)]
+    kept = jaccard_join.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, (r.text or "")[:2]) for r in kept) == Counter([(5, "a0"), (1, "b0"), (7, "c0"), (None, "d0"), (8, ""), (8, "")])
+
+
 def test_segments_agree_for_similar_sets():
     """With so many rows in view that segments are also indexed with one n-gram left out."""
     rng = np.random.default_rng(0)
