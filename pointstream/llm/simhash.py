@@ -19,8 +19,8 @@ from pointstream.llm.tables import documents, saved
 BITS = 64
 #: Votes are counted four bits at a time: each 16-bit field of a long counts for one bit of the hash.
 FIELDS = 0x0001000100010001
-#: So many terms can vote before a field could overflow.
-TERMS_PER_COUNT = 32_768
+#: So many terms can vote before the top field, which holds the long's sign, could overflow.
+TERMS_PER_COUNT = 32_767
 RADIUS = 3
 BLOCKS = 6
 #: Rows that are put in order together when documents are lined up by id, and the most ranges of ids.

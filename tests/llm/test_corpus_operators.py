@@ -148,6 +148,12 @@ def test_fingerprints_follow_the_votes(docs, texts):
         assert got[row.doc_id] & (2**64 - 1) == sum(1 << bit for bit, vote in enumerate(votes) if vote > 0)
 
 
+def test_a_word_may_repeat_any_number_of_times(spark):
+    made = spark.createDataFrame([(1, "long " * 70_000), (2, "long long long long")], "doc_id long, text string")
+    one, two = simhash.fingerprints(made, ["doc_id"], "text").collect()
+    assert one.fingerprint == two.fingerprint
+
+
 def test_near_fingerprints_match_brute_force(spark):
     rng = random.Random(5)
     prints = [rng.getrandbits(64) - 2**63 for _ in range(40)]
