@@ -73,7 +73,7 @@ class MTree:
         return page
 
     def search(self, query: np.ndarray, own: int | None, count: int) -> list[tuple[int, int]]:
-        """The ``count`` best ``(score, -id)`` for ``query``, without the row ``own``."""
+        """The ``count`` best ``(score, -id)`` for ``query``, without the row of number ``own``."""
         if not len(self.ids):
             return []
         square = float((query.astype(float)**2).sum()) + self.length
@@ -90,8 +90,8 @@ class MTree:
             near = np.flatnonzero(reach <= limit)
             scores = self.vectors[entries[near]] @ query
             if radii is None:
-                found = zip(scores.tolist(), (-self.ids[entries[near]]).tolist())
-                best = heapq.nlargest(count, [*best, *(hit for hit in found if -hit[1] != own)])
+                others = entries[near] != own
+                best = heapq.nlargest(count, [*best, *zip(scores[others].tolist(), (-self.ids[entries[near][others]]).tolist())])
                 if len(best) == count:
                     limit = away(best[-1][0]) * (1 + SLACK) + SLACK * np.sqrt(square)
                 continue
@@ -101,6 +101,11 @@ class MTree:
                     heapq.heappush(waiting, (bound, children[entry], distance))
         return best
 
+    def row_of(self, query: np.ndarray, id_: int) -> int | None:
+        """The number of one row with this id, if possible one with this vector."""
+        rows = np.flatnonzero(self.ids == id_)
+        return int(rows[(self.vectors[rows] == query).all(axis=1).argmax()]) if len(rows) else None
+
 
 def nearest_vectors(index: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each query the ``count`` rows of ``index`` with the highest inner products.
@@ -108,7 +113,8 @@ def nearest_vectors(index: DataFrame, queries: DataFrame, count: int = NEIGHBOUR
     Both tables have ``vec_id`` and ``vector``, an array of longs. A query is
     never its own result; equal scores rank by the smaller id; with fewer rows
     all are returned. Vectors are only compared with vectors of their size.
-    Repeated rows are results of their own.
+    Repeated rows are results of their own, also for a query that is one of them;
+    a repeated query is answered once.
     """
     index = index.withColumn("size", F.size("vector"))
     bits = bucket_bits(index.count(), ROWS_PER_TREE)
@@ -118,9 +124,10 @@ def nearest_vectors(index: DataFrame, queries: DataFrame, count: int = NEIGHBOUR
         return pd.DataFrame({"size": [int(rows["size"].iloc[0])], "part": [int(rows["part"].iloc[0])], "tree": [pickle.dumps((tree.vectors, tree.ids, tree.points, tree.length, tree.pages))]})
 
     trees = saved(index.withColumn("part", leading_bits(F.xxhash64("vec_id"), bits)).groupBy("size", "part").applyInPandas(grow, "size int, part long, tree binary"), "trees")
-    blocks = (queries.withColumn("size", F.size("vector"))
+    queries = queries.select("vec_id", "vector").distinct()
+    blocks = (queries.withColumns({"size": F.size("vector"), "version": F.xxhash64("vector")})
               .withColumn("block", leading_bits(F.xxhash64(F.lit(1), "vec_id"), bucket_bits(queries.count(), QUERIES_PER_BLOCK)))
-              .groupBy("size", "block").agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
+              .groupBy("size", "block").agg(F.collect_list(F.struct("vec_id", "vector", "version")).alias("queries"))
               .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit((1 << bits) - 1).cast("long")))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,13 +135,15 @@ def nearest_vectors(index: DataFrame, queries: DataFrame, count: int = NEIGHBOUR
             for packed, block in zip(batch.column("tree"), batch.column("queries")):
                 tree = MTree.__new__(MTree)
                 tree.vectors, tree.ids, tree.points, tree.length, tree.pages = pickle.loads(packed.as_py())
-                found = [(query["vec_id"], -negative, score) for query in block.as_py()
-                         for score, negative in tree.search(np.array(query["vector"], np.int64), query["vec_id"], count)]
-                yield pa.RecordBatch.from_arrays([pa.array([row[n] for row in found], pa.int64()) for n in range(3)], ["query_id", "vec_id", "score"])
+                found = []
+                for query in block.as_py():
+                    vector = np.array(query["vector"], np.int64)
+                    found += [(query["vec_id"], query["version"], -negative, score) for score, negative in tree.search(vector, tree.row_of(vector, query["vec_id"]), count)]
+                yield pa.RecordBatch.from_arrays([pa.array([row[n] for row in found], pa.int64()) for n in range(4)], ["query_id", "version", "vec_id", "score"])
 
     # Blocks go to the trees in a shuffle by tree: a broadcast would leave the search to as many tasks as trees have files.
-    found = trees.join(blocks.hint("merge"), ["size", "part"]).select("tree", "queries").mapInArrow(search, "query_id long, vec_id long, score long")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = trees.join(blocks.hint("merge"), ["size", "part"]).select("tree", "queries").mapInArrow(search, "query_id long, version long, vec_id long, score long")
+    best = Window.partitionBy("query_id", "version").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
             .select("query_id", "rank", "vec_id", "score"))
 

@@ -188,6 +188,13 @@ def test_search_matches_brute_force(spark):
     assert [(r.vec_id, r.vector) for r in metric_search.whole_vectors(odd).collect()] == [(4, [512, -1])]
 
 
+def test_repeated_vectors_are_found_once_each(spark):
+    rows = [(n, [100 - n, 1]) for n in range(20)]
+    table = spark.createDataFrame([*rows, rows[0], rows[0]], "vec_id long, vector array<long>")
+    got = metric_search.nearest_vectors(table, table.where("vec_id = 0")).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id) for r in got] == list(enumerate([0, 0, *range(1, 9)], 1))
+
+
 def test_forward_recursion_sums_over_all_paths():
     rng = np.random.default_rng(4)
     normal = lambda a: a / a.sum(axis=-1, keepdims=True)
