@@ -16,6 +16,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +48,8 @@ class Matrix:
         return cls(np.concatenate([[0], ends]), np.arange(ends[-1] if len(ends) else 0))
 
     def transposed(self, width: int) -> Matrix:
-        order = np.argsort(self.columns, kind="stable")
+        ascending = (self.columns[1:] >= self.columns[:-1]).all()
+        order = slice(None) if ascending else np.argsort(self.columns, kind="stable")
         rows = np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
         return Matrix(np.concatenate([[0], np.cumsum(np.bincount(self.columns, minlength=width))]), rows[order])
 
@@ -73,11 +75,18 @@ class TokenTables:
     """What is known of each token id: its bytes, how many they are, and its number as text after a separator."""
 
     def __init__(self, tokens: dict[int, bytes]):
-        self.tokens = tokens
         count = max(tokens) + 1
-        self.lengths = np.array([len(tokens.get(number, b"")) for number in range(count)])
+        pieces = [tokens.get(number, b"") for number in range(count)]
+        self.lengths = np.array([len(piece) for piece in pieces])
+        self._bytes, self._starts = np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(self.lengths) - self.lengths
         self.numbers = {before: np.array([f"{before}{number}" for number in range(count)], object) for before in ",;|"}
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes of all tokens, one after the other."""
+        sizes = self.lengths[ids]
+        before = np.cumsum(sizes) - sizes
+        return self._bytes[np.arange(sizes.sum()) + np.repeat(self._starts[ids] - before, sizes)].tobytes()
+
 
 class ByteLevelTokenizer(TokenTables):
     """A byte-level BPE tokenizer without special tokens, read from a ``tokenizers`` file."""
@@ -152,17 +161,18 @@ def align(texts: list[str], first: TokenTables, second: TokenTables) -> Alignmen
 
     Empty texts have no tokens, and neither have texts whose bytes the tokens of either tokenizer don't give back.
     """
-    tokens: tuple[list, list] = ([], [])
-    for text in texts:
-        whole = " " + text
-        found = (first.encode(whole), second.encode(text)) if text else ([], [])
-        expected = whole.encode() if text else b""
-        if any(b"".join(map(one.tokens.get, ids)) != expected for one, ids in zip((first, second), found)):
-            found = ([], [])
-        for kept, ids in zip(tokens, found):
-            kept.append(ids)
-    a, b = (np.fromiter((number for ids in kept for number in ids), np.int64) for kept in tokens)
-    a_text, b_text = (np.concatenate([[0], np.cumsum([len(ids) for ids in kept], dtype=np.int64)]) for kept in tokens)
+    expected = [f" {text}".encode() if text else b"" for text in texts]
+    sides = []
+    for one, before in ((first, " "), (second, "")):
+        found = [one.encode(before + text) if text else [] for text in texts]
+        sides.append((np.fromiter(chain.from_iterable(found), np.int64), np.array([len(ids) for ids in found], np.int64)))
+    whole = np.ones(len(texts), bool)
+    for one, (ids, counts) in zip((first, second), sides):
+        given = one.decode(ids)
+        ends = np.append(0, np.cumsum(one.lengths[ids]))[np.append(0, np.cumsum(counts))].tolist()
+        whole &= [given[low:high] == text for low, high, text in zip(ends, ends[1:], expected)]
+    a, b = (ids[np.repeat(whole, counts)] for ids, counts in sides)
+    a_text, b_text = (np.append(0, np.cumsum(counts * whole)) for _, counts in sides)
     a_ends, b_ends = (np.cumsum(one.lengths[ids]) for one, ids in ((first, a), (second, b)))
     width = int(a_ends[-1]) if len(a_ends) else 0
     links = Matrix.of_spans(a_ends).times(Matrix.of_spans(b_ends).transposed(width))
