@@ -12,7 +12,7 @@ from pointstream.functions.points import duration_ns, floor_to, ns_to_timestamp
 
 def deadman(points: DataFrame, interval: str | int, threshold: int, start_ns: int, end_ns: int,
             by: Sequence[str] = ("host", "topic")) -> DataFrame:
-    """Per series and interval in [start, end): points and 'dead' when points <= threshold.
+    """Per series and whole interval from ``start_ns`` on, before ``end_ns``: points and 'dead' when points <= threshold.
 
     Every series seen in the input gets every interval, including empty ones:
     a grid of interval starts generated per series (``sequence``, bounded by
@@ -21,7 +21,7 @@ def deadman(points: DataFrame, interval: str | int, threshold: int, start_ns: in
     """
     i = duration_ns(interval)
     first = -(-start_ns // i) * i
-    in_range = points.where((F.col("time_ns") >= start_ns) & (F.col("time_ns") < end_ns))
+    in_range = points.where((F.col("time_ns") >= first) & (F.col("time_ns") < end_ns))
     counts = (in_range.groupBy(*by, floor_to("time_ns", i).alias("t"))
               .agg(F.count(F.lit(1)).alias("points")))
     if first >= end_ns:

@@ -13,13 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointstream.functions.points import NS_PER_HOUR, floor_to, in_namespace, ns_to_timestamp
+from pointstream.functions.points import NS_PER_HOUR, floor_to, in_namespace, ns_to_date, ns_to_timestamp
 from pointstream.operators import forest
+from pointstream.operators.drift import distribution_distance
 from pointstream.operators.profiling import ENTRY, EXIT, mark_time
 from pointstream.operators.windows import periodic_window, tumbling_window
 from pointstream.sinks.store import read_back, with_date, write_table
 from pointstream.sources.machine_logs import extract_features
 from pointstream.sources.tables import read_table, stream_table
+from pointstream.sources.training import FEATURES
 from pointstream.sources.training import read_training_table as validate_training
 from pointstream.streaming.runner import write_batches
 from pointstream.workspace import model_folder, new_run
@@ -127,6 +129,26 @@ def forest_scoring_task(spark: SparkSession, root: str, period: str = "1 second"
         "seq", "time_ns", "measurement", "host", "asset_id", "prediction")
 
 
+def prediction_points(spark: SparkSession, root: str) -> DataFrame:
+    """Stream ts_data logs, score each valid row and store it as a full point of rfc_results that any reader can use.
+
+    The point has the log's time and host, its asset as tag ``assetId`` and one field, ``prediction``.
+    """
+    run = new_run(spark, "prediction_points")
+    model = saved_forest(spark, root)
+    logs = extract_features(stream_table(spark, root, "machine_logs").where(in_namespace("datain", "autogen", "ts_data")))
+
+    def results(batch: DataFrame) -> DataFrame:
+        points = forest.prediction_points(forest.score(batch.where(F.col("reason").isNull()), model))
+        empty = {f"fields_{name}": F.create_map().cast(f"map<string,{kind}>") for name, kind in (("long", "bigint"), ("string", "string"), ("bool", "boolean"))}
+        return with_date(points.withColumns({"db": F.lit("datain"), "rp": F.lit("autogen"), **empty}))
+
+    table = run.table("datain", "autogen", "rfc_results")
+    schemas = write_batches(logs, _scoring_outputs(run, results, table, ["date"]), run.checkpoint("scoring"))
+    return read_back(spark, table, schemas["results"]).select(
+        "seq", "db", "rp", "measurement", "time_ns", "tags", "fields_double", "fields_long", "fields_string", "fields_bool")
+
+
 def forest_scoring_bus_task(spark: SparkSession, root: str, period: str = "3 seconds", every: str = "4 seconds",
                             topic: str = "sample_topic") -> DataFrame:
     """Score msgbus.autogen ts_data in 3-second windows every 4 seconds; publish {"prediction": p}."""
@@ -181,3 +203,16 @@ def asset_alarm_rate(spark: SparkSession, root: str) -> DataFrame:
     return (scored.groupBy("asset_id", ns_to_timestamp(floor_to("time_ns", NS_PER_HOUR)).alias("hour"))
             .agg(F.count(F.lit(1)).alias("scored"), F.count_if(F.col("prediction") == 1.0).alias("flagged"))
             .withColumn("flag_rate", F.col("flagged") / F.col("scored")))
+
+
+def feature_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per feature and UTC day, how far machine logs have moved from the rows the forest learned from.
+
+    ``ks`` is 0 when both are distributed alike and 1 when they do not overlap.
+    """
+    names = F.array(*map(F.lit, FEATURES))
+    values = F.inline(F.arrays_zip(names.alias("feature"), F.col("features").alias("value")))
+    logs = extract_features(read_table(spark, root, "machine_logs")).where(F.col("reason").isNull())
+    live = logs.select(ns_to_date("time_ns").alias("day"), values)
+    found = distribution_distance(live, training_rows(spark, root).select(values), "feature", "day")
+    return found.select("feature", "day", "live_n", "live_mean", F.col("reference_mean").alias("train_mean"), "ks")

@@ -8,6 +8,8 @@ aggregations of the reports and the removal of repeated source offsets.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,10 @@ from pointstream.functions.points import band_outlier, ns_to_timestamp, floor_to
 from pointstream.operators.filters import subscription_filter
 from pointstream.operators.lineproto_format import escape, typed_field_entries
 from pointstream.sinks.messages import points_to_messages
-from pointstream.sinks.store import read_back, with_date, write_table
+from pointstream.sinks.store import read_back, record, with_date, write_table
 from pointstream.sources import bus, lineproto, mqtt
-from pointstream.sources.tables import read_table, stream_table
-from pointstream.streaming.runner import write_batches
+from pointstream.sources.tables import read_table, stream_folder, stream_table
+from pointstream.streaming.runner import run_stream, write_batches, write_counted
 from pointstream.workspace import new_run
 
 ENVELOPE_COLUMNS = ["db", "rp", "measurement", "time_ns", "tags", "fields_double", "fields_long",
@@ -150,6 +152,52 @@ def bus_ingest_task(spark: SparkSession, root: str) -> DataFrame:
         "fields_double", "fields_long", "fields_string", "fields_bool")
 
 
+def _store_points(points: DataFrame, path: str) -> None:
+    """Store a micro-batch's points in place of any that it stored before."""
+    (points.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("measurement", "date", "batch_id").parquet(path))
+
+
+def ingest_counters_stream(spark: SparkSession, root: str, files: int = 12, files_per_batch: int = 3,
+                           store: Callable[[DataFrame, str], None] = _store_points, stop_after: int | None = None) -> DataFrame:
+    """The running bus ingest's counters per micro-batch and subscriber, failed writes included.
+
+    Each micro-batch stores its points with ``store``, which is called again if it
+    fails, and then its counters; ``points_tx`` counts the points found in the
+    store. With ``stop_after`` the stream is stopped after so many micro-batches
+    and started again.
+    """
+    run = new_run(spark, "ingest_counters_stream")
+    source, subscriptions = read_table(spark, root, "bus_messages"), read_table(spark, root, "topic_subscriptions")
+    recording = record(source, run.folder("recording"), files, "seq")
+    points_path, counters_path = run.table("msgbus", "autogen"), run.folder("counters")
+    taken = F.col("subscribed") & F.col("reason").isNull()
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            points = with_date(bus.messages_to_points(batch.where(taken))).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            failed = write_counted(spark, lambda: store(points.repartition("measurement", "date"), points_path), run.folder("attempts"), batch_id)
+            stored = (read_back(spark, points_path, points.schema).where(F.col("batch_id") == batch_id)
+                      .groupBy("subscriber").agg(F.count("*").alias("points_tx")))
+            counters = batch.groupBy("subscriber").agg(
+                F.count("*").alias("received"), F.count_if(~F.col("subscribed")).alias("unsubscribed"),
+                F.count_if(taken).alias("points_rx"), F.count_if(F.col("subscribed") & F.col("reason").isNotNull()).alias("dropped_invalid"))
+            counters = counters.join(stored, "subscriber", "left").fillna(0, ["points_tx"]).withColumns({
+                "batches_tx": (F.col("points_tx") > 0).cast("long"), "batches_tx_fail": F.lit(failed).cast("long"), "batch_id": F.lit(batch_id).cast("long")})
+            (counters.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(counters_path))
+        finally:
+            batch.unpersist()
+
+    for batches in (stop_after, None) if stop_after else (None,):
+        messages = bus.with_subscribed(stream_folder(spark, recording, source.schema, files_per_batch), subscriptions)
+        writer = bus.with_reject_reason(messages).writeStream.foreachBatch(ingest)
+        run_stream(writer.option("checkpointLocation", run.checkpoint("ingest")), max_batches=batches)
+    names = ["received", "unsubscribed", "points_rx", "dropped_invalid", "points_tx", "batches_tx", "batches_tx_fail"]
+    schema = ", ".join(["subscriber string", *(f"{name} long" for name in names), "batch_id long"])
+    return read_back(spark, counters_path, schema).select("batch_id", "subscriber", *names)
+
+
 def widen_bus_points(spark: SparkSession, root: str) -> DataFrame:
     """Bus points of point_data as wide rows; only double fields are read."""
     pts = bus_points(spark, root).where(F.col("measurement") == "point_data")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointstream.functions.points import ns_to_date, timestamp_to_ns, value_present
-from pointstream.operators import latency, series
+from pointstream.operators import grid, incidents, latency, series
 from pointstream.plans.point_reports import SELECTED, point_data
 from pointstream.sinks.store import read_back, write_table
 from pointstream.sources.tables import read_table
@@ -179,6 +179,58 @@ GROUP BY ALL
 """
 
 
+def alert_incident_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every alert's incidents, each with the readings that its sensor took meanwhile, to tell faults from noise.
+
+    An alert's id names its kind, host and topic, joined by colons; the topic may hold more of them.
+    """
+    found = incidents.incidents(clean_alerts(spark, root))
+    rest = F.expr("substring(alert_id, locate(':', alert_id) + 1)")
+    sensors = (found.where("length(alert_id) - length(replace(alert_id, ':', '')) >= 2").withColumn("_rest", rest)
+               .withColumns({"host": F.expr("substring_index(_rest, ':', 1)"), "topic": F.expr("substring(_rest, locate(':', _rest) + 1)")}))
+    readings = incidents.readings_during(sensors, point_data(spark, root), "alert_seq", ["host", "topic"])
+    return (found.join(readings, "alert_seq", "left")
+            .select("alert_seq", "alert_id", "start_ns", "end_ns", "events", F.coalesce("readings", F.lit(0)).alias("readings"),
+                    F.col("temperature_min").alias("temp_min"), F.col("temperature_max").alias("temp_max")))
+
+
+ALERT_INCIDENT_SQL = f"""
+WITH e AS (SELECT *, row_number() OVER w AS pos, count(*) FILTER (WHERE level = 'OK') OVER w AS oks
+           FROM ({CLEAN_ALERTS_SQL}) WINDOW w AS (PARTITION BY alert_id ORDER BY time_ns, alert_seq)),
+runs AS (SELECT alert_id, oks, arg_min(alert_seq, pos) AS alert_seq, min(time_ns) AS start_ns, count(*) AS events
+         FROM e WHERE level <> 'OK' GROUP BY alert_id, oks),
+i AS (SELECT r.*, e.time_ns AS end_ns, regexp_extract(r.alert_id, '^[^:]*:([^:]*):(.*)$', ['host', 'topic'], 's') AS sensor,
+             length(r.alert_id) - length(replace(r.alert_id, ':', '')) >= 2 AS has_sensor
+      FROM runs r LEFT JOIN e ON e.alert_id = r.alert_id AND e.level = 'OK' AND e.oks = r.oks + 1),
+p AS (SELECT * FROM sensor_points WHERE {SELECTED})
+SELECT i.alert_seq, alert_id, start_ns, end_ns, events, count(p.seq) AS readings,
+       min(temperature) FILTER (WHERE NOT isnan(temperature)) AS temp_min, max(temperature) FILTER (WHERE NOT isnan(temperature)) AS temp_max
+FROM i LEFT JOIN p ON has_sensor AND p.host = i.sensor.host AND p.topic = i.sensor.topic
+  AND p.time_ns >= start_ns AND (end_ns IS NULL OR p.time_ns < end_ns)
+GROUP BY ALL
+"""
+
+
+def regular_series_grid(spark: SparkSession, root: str, start: str = "2026-02-01T00:00:00Z", end: str = "2026-03-01T00:00:00Z",
+                        step: str = "10 minutes") -> DataFrame:
+    """Every series' mean temperature in slots of ten minutes without gaps, for charts, correlation and forecasts."""
+    after, before = (timestamp_to_ns(F.lit(text).cast("timestamp")) for text in (start, end))
+    finite = value_present("temperature") & (F.abs("temperature") < float("inf"))
+    points = point_data(spark, root).where((F.col("time_ns") >= after) & (F.col("time_ns") < before) & finite)
+    return grid.regular_grid(points, "temperature", step)
+
+
+REGULAR_GRID_SQL = f"""
+WITH s AS (SELECT host, topic, time_ns // 600000000000 AS slot, count(*) AS readings, avg(temperature) AS mean FROM sensor_points
+           WHERE {SELECTED} AND time_ns >= 1769904000000000000 AND time_ns < 1772323200000000000 AND isfinite(temperature) GROUP BY ALL),
+b AS (SELECT *, lead(slot) OVER w AS next_slot, lead(mean) OVER w AS next_mean FROM s WINDOW w AS (PARTITION BY host, topic ORDER BY slot)),
+g AS (SELECT *, unnest(range(slot, coalesce(next_slot, slot + 1))) AS place FROM b)
+SELECT host, topic, make_timestamp(place * 600000000) AS slot_start, CASE WHEN place = slot THEN readings ELSE 0 END AS readings,
+       CASE WHEN place = slot THEN mean ELSE mean + (next_mean - mean) * (place - slot) / (next_slot - slot) END AS temperature
+FROM g
+"""
+
+
 def udf_calls(spark: SparkSession, root: str) -> DataFrame:
     """Profiling stamps once per seq, with ``processing_ms`` and ``ingest_ms`` where defined."""
     calls = read_table(spark, root, "udf_timings").dropDuplicates(["seq"])

@@ -50,15 +50,16 @@ def extract_features(logs: DataFrame, value: str = "value", on_error: str = "qua
     staged = J.compute_once(
         logs, _v=parsed, _asset=_get(parsed, "$.NameOFLog"),
         _s=F.from_json(text, _log_schema("STRING")), _d=F.from_json(text, _log_schema("DOUBLE")))
-    present = [F.col(f"_s.Message.Log.`{n}`") for n in LOG_FEATURES]
-    numbers = [F.col(f"_d.Message.Log.`{n}`") for n in LOG_FEATURES]
+    # As arrays made once, the features are tested in one expression each, which keeps the compiled code small.
+    staged = J.compute_once(staged, _texts=F.array(*[F.col(f"_s.Message.Log.`{n}`") for n in LOG_FEATURES]),
+                            _numbers=F.array(*[F.col(f"_d.Message.Log.`{n}`") for n in LOG_FEATURES]))
     asset = F.col("_asset")
     is_object = F.col("_v").isNotNull() & F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
     reason = (F.when(~is_object, F.lit("not_json"))
               .when(asset.isNull() | (F.coalesce(J.kind(asset), F.lit("")) != "STRING"), F.lit("no_asset"))
               .when(F.col("_s.Message.Log").isNull(), F.lit("missing_feature"))
-              .when(F.array_contains(F.array(*[p.isNull() for p in present]), True), F.lit("missing_feature"))
-              .when(F.array_contains(F.array(*[x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")) for x in numbers]), True), F.lit("bad_feature")))
+              .when(F.exists("_texts", lambda x: x.isNull()), F.lit("missing_feature"))
+              .when(F.exists("_numbers", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))), F.lit("bad_feature")))
     if on_error == "fail":
         reason = F.when(reason.isNotNull(), F.raise_error(F.concat(F.lit("cannot score machine log: "), reason)))
     with_reason = staged.withColumn("reason", reason)
@@ -66,5 +67,5 @@ def extract_features(logs: DataFrame, value: str = "value", on_error: str = "qua
     return with_reason.select(
         *logs.columns,
         F.when(ok, F.try_variant_get(asset, "$", "string")).alias("asset_id"),
-        F.when(ok, F.array(*numbers)).alias("features"),
+        F.when(ok, F.col("_numbers")).alias("features"),
         "reason")

@@ -102,6 +102,33 @@ def write_batches(stream, outputs, checkpoint: str, max_batches: int | None = No
     return output_schemas(stream, outputs)
 
 
+def write_counted(spark, write, journal: str, batch_id: int, attempts: int = 3) -> int:
+    """Call ``write``, repeating it if it fails, and return how many attempts at this micro-batch have failed so far.
+
+    Every attempt is noted in the table ``journal`` when it starts and when it
+    succeeds, so attempts that ended with the whole job are counted too, and a
+    micro-batch that is repeated after it was stored counts no failure. After
+    ``attempts`` failures in a row the last error is raised.
+    """
+    from pyspark.sql import functions as F
+
+    def note(event: str) -> None:
+        (spark.range(1).select(F.lit(event).alias("event"), F.lit(batch_id).cast("long").alias("batch_id"))
+         .coalesce(1).write.mode("append").partitionBy("batch_id").parquet(journal))
+
+    for left in reversed(range(attempts)):
+        note("started")
+        try:
+            write()
+            break
+        except Exception:
+            if not left:
+                raise
+    note("stored")
+    events = spark.read.schema("event string, batch_id long").parquet(journal).where(F.col("batch_id") == batch_id)
+    return events.agg(F.count_if(F.col("event") == "started") - F.count_if(F.col("event") == "stored")).first()[0]
+
+
 def output_schemas(stream, outputs) -> dict:
     """Schema of each fan-out output (with ``batch_id``), from its function applied to no rows."""
     from pyspark.sql import functions as F

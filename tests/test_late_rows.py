@@ -54,3 +54,25 @@ def test_user_code_gets_a_large_window_whole(spark, tmp_path):
                                      "points long, in_order boolean", "1 second", "1 minute")
     out = read_back(spark, write_table(stream, f"{tmp_path}/out", checkpoint=f"{tmp_path}/log"), stream.schema)
     assert [tuple(r) for r in out.collect()] == [(25_000, True)]
+
+
+def test_failed_and_repeated_writes_are_counted_once(spark, small):
+    """The store fails once before and once after it has written the second micro-batch; the stream also restarts."""
+    calls = []
+
+    def store(points, path):
+        calls.append(path)
+        if len(calls) == 2:
+            raise OSError("made up: the store is away")
+        ingest_tasks._store_points(points, path)
+        if len(calls) == 3:
+            raise OSError("made up: the connection broke")
+
+    rows = ingest_tasks.ingest_counters_stream(spark, small, store=store, stop_after=1).collect()
+    assert {row.batch_id: row.batches_tx_fail for row in rows if row.batches_tx_fail} == {1: 2}
+    assert len({row.batch_id for row in rows}) > 2
+    assert all(row.points_tx == row.points_rx and row.received == row.unsubscribed + row.points_rx + row.dropped_invalid for row in rows)
+    sums = {}
+    for row in rows:
+        sums[row.subscriber] = tuple(map(sum, zip(sums.get(row.subscriber, (0,) * 4), row[2:6])))
+    assert sums == {row[0]: tuple(row[1:]) for row in ingest_tasks.ingest_counters(spark, small).collect()}

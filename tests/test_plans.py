@@ -33,9 +33,9 @@ def test_routing_reads_once_without_shuffle(spark, small):
     assert p.count("FileScan") == 1 and "Exchange" not in p
 
 
-def test_subscription_rules_become_a_filter(spark, small):
+def test_points_are_not_shuffled_for_a_short_rule_list(spark, small):
     p = plan(subscription_filter(read_table(spark, small, "sensor_points"), read_table(spark, small, "db_filters")))
-    assert "Join" not in p and "PushedFilters" in p
+    assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p and "ShuffledHashJoin" not in p
 
 
 def test_column_pruning(spark, small):
