@@ -22,6 +22,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pointstream.functions.points import NS_PER_HOUR, floor_to
+
+#: Size of quantile sketches; larger ones are more exact.
+SKETCH_SIZE = 2048
+
 
 def exact_percentiles(values: DataFrame, by: Sequence[str], value: str, ps: Sequence[float],
                       accuracy: int = 100_000, prefix: str = "p") -> DataFrame:
@@ -83,3 +88,23 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Sequence, k: int, rank_col:
     """
     w = Window.partitionBy(*by).orderBy(*order)
     return rows.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def hourly_sketches(rows: DataFrame, by: Sequence[str], value: str, time_col: str = "time_ns", k: int = SKETCH_SIZE) -> DataFrame:
+    """``by, hour_ns, n, sketch``: a mergeable quantile sketch of the non-null ``value`` (a long) per hour."""
+    return (rows.where(F.col(value).isNotNull()).groupBy(*by, floor_to(time_col, NS_PER_HOUR).alias("hour_ns"))
+            .agg(F.count(value).alias("n"), F.kll_sketch_agg_bigint(value, k).alias("sketch")))
+
+
+def trailing_percentiles(sketches: DataFrame, by: Sequence[str], probs: Sequence[float], hours: int, k: int = SKETCH_SIZE) -> DataFrame:
+    """``by, hour_ns, n, percentiles`` over each hour that has a sketch and the ``hours - 1`` before it, from sketches alone.
+
+    A percentile ``p`` is one of the n values, at place ceil(p * n) exactly while
+    a span has at most ``k`` values, and within about 2.5 / k of all places beyond that.
+    """
+    span = F.sequence(F.col("hour_ns"), F.col("hour_ns") + (hours - 1) * NS_PER_HOUR, F.lit(NS_PER_HOUR))
+    ahead = sketches.withColumn("hour_ns", F.explode(span)).join(sketches.select(*by, "hour_ns"), [*by, "hour_ns"], "left_semi")
+    merged = ahead.groupBy(*by, "hour_ns").agg(F.sum("n").alias("n"), F.expr(f"kll_merge_agg_bigint(sketch, {k})").alias("_sketch"))
+    # Just below p, as p * n may come out a little over a whole number.
+    places = F.array(*[F.lit(p - 1e-9) for p in probs])
+    return merged.select(*by, "hour_ns", "n", F.kll_sketch_get_quantile_bigint("_sketch", places).alias("percentiles"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointstream.functions.points import ns_to_date, timestamp_to_ns, value_present
+from pointstream.functions.points import ns_to_date, ns_to_timestamp, timestamp_to_ns, value_present
 from pointstream.operators import grid, incidents, latency, series
 from pointstream.plans.point_reports import SELECTED, point_data
 from pointstream.sinks.store import read_back, write_table
@@ -287,6 +287,16 @@ def latency_percentiles_approx(spark: SparkSession, root: str, accuracy: int = 1
                       F.col("p99").alias("p99_ms"))
 
 
+def latency_trailing_percentiles(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:
+    """Per task and hour, percentiles of processing time over the last ``hours``, from stored hourly sketches."""
+    run = new_run(spark, "latency_trailing_percentiles")
+    sketches = latency.hourly_sketches(udf_calls(spark, root), ["task"], "processing_ms")
+    stored = read_back(spark, write_table(sketches, run.table("latency_by_hour")), sketches.schema)
+    found = latency.trailing_percentiles(stored, ["task"], [0.5, 0.9, 0.99], hours)
+    return found.select("task", ns_to_timestamp("hour_ns").alias("hour"), "n",
+                        *[F.get("percentiles", F.lit(n)).alias(name) for n, name in enumerate(("p50_ms", "p90_ms", "p99_ms"))])
+
+
 def slowest_udf_calls(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` slowest calls of each task by processing time (ties by seq)."""
     calls = udf_calls(spark, root).where(F.col("processing_ms").isNotNull())
