@@ -87,12 +87,15 @@ def _levels(chances: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
-def _singled_out(words: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _singled_out(parts: list[tuple[np.ndarray, np.ndarray]], toxic: list[np.ndarray]) -> np.ndarray:
     """Features of words that toxic documents hold far more often than clean ones."""
-    text, held = np.divmod(np.unique(text * FEATURES + (words % np.uint64(FEATURES)).astype(np.int64)), FEATURES)
-    bad = np.bincount(held, toxic[text], FEATURES)
-    good = np.bincount(held, 1 - toxic[text], FEATURES)
-    ratio = (bad / max(1, toxic.sum())) / ((good + 1) / max(1, (1 - toxic).sum()))
+    bad, good = np.zeros(FEATURES), np.zeros(FEATURES)
+    for (features, offsets), marked in zip(parts, toxic):
+        text, held = np.divmod(np.unique(np.repeat(np.arange(len(marked)), np.diff(offsets)) * FEATURES + features), FEATURES)
+        bad += np.bincount(held, marked[text], FEATURES)
+        good += np.bincount(held, 1 - marked[text], FEATURES)
+    count = sum(marked.sum() for marked in toxic)
+    ratio = (bad / max(1, count)) / ((good + 1) / max(1, sum(map(len, toxic)) - count))
     return (ratio >= LEAST_RATIO) & (bad >= LEAST_DOCUMENTS)
 
 
@@ -126,16 +129,15 @@ def _fit(sample: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray] | No
     if sample["toxic"].nunique() < 2:
         return None
     toxic = sample["toxic"].to_numpy(float)
-    parts = [word_hashes(block) for block in blocks(pa.array(sample["text"], pa.string()))]
-    words = np.concatenate([part[0] for part in parts])
-    offsets = np.append(0, np.cumsum(np.concatenate([np.diff(part[1]) for part in parts])))
-    text = np.repeat(np.arange(len(toxic)), np.diff(offsets))
-    offending = _singled_out(words, text, toxic)
-    features = (words % np.uint64(FEATURES)).astype(np.int64)
-    tags = offending[features] & (toxic[text] == 1)
-
-    weights, moves = _fit_field(features, tags, offsets)
-    levels = _levels(marginals(weights[features], offsets, moves)[0], offsets)
+    # Word features and text boundaries, a block of texts at a time: the field is fitted to one block after the other.
+    parts = [((words % np.uint64(FEATURES)).astype(np.int32), offsets)
+             for words, offsets in map(word_hashes, blocks(pa.array(sample["text"], pa.string())))]
+    marked = np.split(toxic, np.cumsum([len(offsets) - 1 for _, offsets in parts])[:-1])
+    offending = _singled_out(parts, marked)
+    tags = [offending[features] & (np.repeat(kind, np.diff(offsets)) == 1) for (features, offsets), kind in zip(parts, marked)]
+
+    weights, moves = _fit_field(parts, tags)
+    levels = np.concatenate([_levels(marginals(weights[features], offsets, moves)[0], offsets) for features, offsets in parts])
     fitted_levels = _fit_logistic(levels, toxic)
     # Toxic documents are more frequent in the sample than in all rows.
     standing_for = sample.groupby("toxic")["weight"].mean()
@@ -143,19 +145,26 @@ def _fit(sample: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray] | No
     return weights, moves, fitted_levels
 
 
-def _fit_field(features: np.ndarray, tags: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _fit_field(parts: list[tuple[np.ndarray, np.ndarray]], tags: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Maximises the likelihood of the tags by gradient steps scaled to each weight (AdaGrad)."""
-    last = offsets[1:][np.diff(offsets) > 0] - 1
-    inner = np.setdiff1d(np.arange(len(tags)), last, assume_unique=True)
-    told = np.bincount(tags[inner] * 2 + tags[inner + 1], minlength=4).reshape(2, 2)
-    per_feature, held = np.bincount(features, tags, FEATURES), np.bincount(features, minlength=FEATURES)
+    told, per_feature, held = np.zeros((2, 2)), np.zeros(FEATURES), np.zeros(FEATURES)
+    for (features, offsets), tag in zip(parts, tags):
+        last = offsets[1:][np.diff(offsets) > 0] - 1
+        inner = np.setdiff1d(np.arange(len(tag)), last, assume_unique=True)
+        told += np.bincount(tag[inner] * 2 + tag[inner + 1], minlength=4).reshape(2, 2)
+        per_feature += np.bincount(features, tag, FEATURES)
+        held += np.bincount(features, minlength=FEATURES)
     start = np.log((per_feature + 0.01) / (held - per_feature + 1))
     weights, moves = np.where(held > 0, start, start[held > 0].mean()), np.zeros((2, 2))
     squares = np.full((2, 2), 1e-8)
     for _ in range(PASSES):
-        chances, moved = marginals(weights[features], offsets, moves)
-        weights += RATE * ((per_feature - np.bincount(features, chances, FEATURES)) / (held + 1) - PENALTY * weights)
-        gradient = (told - moved) / len(tags)
+        expected, moved = np.zeros(FEATURES), np.zeros((2, 2))
+        for features, offsets in parts:
+            chances, between = marginals(weights[features], offsets, moves)
+            expected += np.bincount(features, chances, FEATURES)
+            moved += between
+        weights += RATE * ((per_feature - expected) / (held + 1) - PENALTY * weights)
+        gradient = (told - moved) / held.sum()
         squares += gradient**2
         moves += 0.1 * gradient / np.sqrt(squares)
     return weights, moves
