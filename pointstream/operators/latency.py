@@ -2,13 +2,12 @@
 
 Exact percentile p of n values is the value at position ceil(p * n) in
 ascending order. Sorting a whole group would put a hot task's values in one
-task, so the exact value is found in three aggregate passes instead:
+task, so the exact value is found in two aggregate passes instead:
 
 1. a quantile sketch (``percentile_approx``, rank error at most n/accuracy)
    brackets the answer between the values at p - 2/accuracy and p + 2/accuracy;
-2. an exact count of values below the bracket;
-3. a histogram of the (few) distinct values inside the bracket, whose running
-   count from (2) finds the value at the exact position.
+2. an exact count of the values below the bracket and of each (of few) distinct
+   value inside it, whose running count finds the value at the exact position.
 
 Each pass is a hash aggregate with partial aggregation; only the narrow
 bracket's distinct values are ever ordered.
@@ -46,25 +45,18 @@ def exact_percentiles(values: DataFrame, by: Sequence[str], value: str, ps: Sequ
     bands = sketch.select(*by, "_n", F.posexplode(F.arrays_zip(F.col("_lo").alias("lo"),
                                                                F.col("_hi").alias("hi"))).alias("_k", "_b"))
     bands = bands.select(*by, "_n", "_k", F.col("_b.lo").alias("_lo"), F.col("_b.hi").alias("_hi"))
-    tagged = present.join(bands, by, "inner")
-    below = tagged.groupBy(*by, "_k").agg(F.count_if(F.col(value) < F.col("_lo")).alias("_below"))
-    inside = (tagged.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
-              .groupBy(*by, "_k", F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
+    # One pass counts, per percentile, the values below its bracket and each value inside it.
+    inside = F.when((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")), F.col(value))
+    counted = present.join(bands, by, "inner").groupBy(*by, "_k", inside.alias("_v")).agg(
+        F.count(F.lit(1)).alias("_c"), F.count_if(F.col(value) < F.col("_lo")).alias("_below"), F.first("_n").alias("_n"))
+    group = Window.partitionBy(*by, "_k")
+    upto = F.sum(F.when(F.col("_v").isNotNull(), F.col("_c")).otherwise(0)).over(group.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0))
     # Decimals, as 0.01 * 700 is more than 7 in floating point.
     target = [F.when(F.col("_k") == i, F.lit(Decimal(str(p)))) for i, p in enumerate(ps)]
-    w = Window.partitionBy(*by, "_k").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (inside.join(below, [*by, "_k"]).join(bands.select(*by, "_k", "_n"), [*by, "_k"])
-              .withColumn("_p", F.coalesce(*target))
-              .withColumn("_pos", F.ceil(F.col("_p") * F.col("_n")))
-              .withColumn("_upto", F.col("_below") + F.sum("_c").over(w))
-              .where(F.col("_upto") >= F.col("_pos")))
-    picked = ranked.groupBy(*by, "_k").agg(F.min("_v").alias("_value"))
-    wide = picked.groupBy(*by).pivot("_k", list(range(len(ps)))).agg(F.first("_value"))
-    counts = present.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
-    out = counts.join(wide, by, "left")
-    for i, p in enumerate(ps):
-        out = out.withColumnRenamed(str(i), f"{prefix}{_label(p)}")
-    return out
+    ranked = counted.withColumns({"_upto": F.sum("_below").over(group) + upto, "_pos": F.ceil(F.coalesce(*target) * F.col("_n"))})
+    found = ranked.where(F.col("_v").isNotNull() & (F.col("_upto") >= F.col("_pos")))
+    return found.groupBy(*by).agg(F.first("_n").alias("n"), *[
+        F.min(F.when(F.col("_k") == i, F.col("_v"))).alias(f"{prefix}{_label(p)}") for i, p in enumerate(ps)])
 
 
 def _label(p: float) -> str:

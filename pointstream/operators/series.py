@@ -27,8 +27,8 @@ BUCKET = "_bucket"
 TARGET_BUCKET_ROWS = 1_000_000
 
 
-def bucket_width(rows: DataFrame, by: Sequence[str], time_col: str = "time_ns", base: str | int = "1 hour",
-                 target_rows: int = TARGET_BUCKET_ROWS, passes: int = 4) -> int:
+def bucket_width(rows: DataFrame, by: Sequence[str], time_col: str = "time_ns", base: str | int = "32 days",
+                 target_rows: int = TARGET_BUCKET_ROWS, passes: int = 6) -> int:
     """Bucket width (ns) that keeps every (series, bucket) under ``target_rows`` rows.
 
     An aggregate finds the densest (series, bucket) cell and the width is

@@ -242,18 +242,21 @@ def udf_calls(spark: SparkSession, root: str) -> DataFrame:
 
 def latency_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per task: calls, processing-time mean, exact p50/p95 and max, ingest delay mean and exact p95."""
-    calls = udf_calls(spark, root)
+    run = new_run(spark, "latency_summary")
+    calls = udf_calls(spark, root).select("task", "processing_ms", "ingest_ms")
+    calls = read_back(spark, write_table(calls, run.folder("calls")), calls.schema)  # repeats are removed once
     basics = calls.groupBy("task").agg(
         F.count(F.lit(1)).alias("calls"),
         F.count("processing_ms").alias("proc_n"), F.avg("processing_ms").alias("proc_mean"),
         F.max("processing_ms").alias("proc_max"),
         F.count("ingest_ms").alias("ingest_n"), F.avg("ingest_ms").alias("ingest_mean"))
-    proc = latency.exact_percentiles(calls, ["task"], "processing_ms", [0.5, 0.95], prefix="proc_p").drop("n")
-    ingest = latency.exact_percentiles(calls, ["task"], "ingest_ms", [0.95], prefix="ingest_p").drop("n")
-    out = basics.join(proc, "task", "left").join(ingest, "task", "left")
-    return out.select("task", "calls", "proc_n", "proc_mean", F.col("proc_p50").cast("long").alias("proc_p50"),
-                      F.col("proc_p95").cast("long").alias("proc_p95"), "proc_max", "ingest_n", "ingest_mean",
-                      F.col("ingest_p95").cast("double").alias("ingest_p95"))
+    kinds = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_ms").cast("double").alias("ms")) for kind in ("processing", "ingest")])
+    found = latency.exact_percentiles(calls.select("task", F.inline(kinds)), ["task", "kind"], "ms", [0.5, 0.95])
+    of = lambda kind, name: F.max(F.when(F.col("kind") == kind, F.col(name)))
+    found = found.groupBy("task").agg(of("processing", "p50").cast("long").alias("proc_p50"), of("processing", "p95").cast("long").alias("proc_p95"),
+                                      of("ingest", "p95").alias("ingest_p95"))
+    return basics.join(found, "task", "left").select(
+        "task", "calls", "proc_n", "proc_mean", "proc_p50", "proc_p95", "proc_max", "ingest_n", "ingest_mean", "ingest_p95")
 
 
 UDF_CALLS_SQL = """

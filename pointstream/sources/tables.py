@@ -8,6 +8,11 @@ plan is fixed before any file arrives.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+#: A micro-batch takes about this many bytes of files (at least one file), unless a number of files is given.
+BYTES_PER_BATCH = 1 << 30
 
 
 def table_path(root: str, name: str) -> str:
@@ -26,6 +31,11 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
+def _bounded(reader: DataStreamReader, files: int | None) -> DataStreamReader:
+    """The first micro-batch would otherwise take in everything that has piled up."""
+    return reader.option("maxFilesPerTrigger", files) if files else reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+
+
 def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The table as a streaming DataFrame with a declared schema.
@@ -35,9 +45,7 @@ def stream_table(spark: SparkSession, root: str, name: str,
     """
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = _bounded(spark.readStream.schema(schema), max_files_per_trigger)
     if is_directory(spark, path):
         return reader.parquet(path)
     parent, _, file_name = path.rpartition("/")
@@ -47,7 +55,4 @@ def stream_table(spark: SparkSession, root: str, name: str,
 def stream_folder(spark: SparkSession, path: str, schema,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder of recorded Parquet files as a stream, oldest files first."""
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return _bounded(spark.readStream.schema(schema).option("latestFirst", "false"), max_files_per_trigger).parquet(path)

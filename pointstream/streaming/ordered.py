@@ -19,10 +19,9 @@ from pyspark.sql.types import StructType
 
 from pointstream.functions.points import duration_ns, floor_to, ns_to_date
 from pointstream.operators.series import BUCKET, HISTORY, with_history
-from pointstream.sinks.store import read_back
+from pointstream.sinks.store import not_stored, read_back
 from pointstream.streaming.runner import run_stream
 
-CELLS = "series struct<host: string, topic: string>, cell long, points long, batch_id long"
 MARKS = "newest_ns long, watermark_ns long, batch_id long"
 
 
@@ -38,6 +37,9 @@ class OrderedResults:
     With ``delay``, points are held until the watermark (the newest time of all
     earlier micro-batches, less the delay) reaches them. Points that arrive behind
     the watermark are released at once.
+
+    ``by`` names the columns of a series. With ``unique``, points that repeat a
+    ``seq`` and its time are taken in once, however late they come.
     """
 
     spark: SparkSession
@@ -47,15 +49,20 @@ class OrderedResults:
     results: dict[str, Callable[[WindowSpec], Column]]
     alert: str | None = None
     delay: str | None = None
+    by: tuple[str, ...] = ("host", "topic")
+    unique: bool = False
     cell: str = "1 hour"
 
     def run(self, points: DataFrame, checkpoint: str, max_batches: int | None = None) -> None:
-        """Take in the stream ``points`` (``seq``, ``time_ns``, ``host``, ``topic`` and fields) until all of it is read."""
+        """Take in the stream ``points`` (``seq``, ``time_ns``, the columns ``by`` and fields) until all of it is read."""
         run_stream(points.writeStream.foreachBatch(self.add).option("checkpointLocation", checkpoint), max_batches=max_batches)
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Store one micro-batch and the results that it changes."""
-        self._replace(self._keyed(batch), "points", batch_id, "date")
+        batch = self._keyed(batch)
+        if self.unique:
+            batch = not_stored(batch, f"{self.folder}/points", ["seq"], batch_id)
+        self._replace(batch, "points", batch_id, "date")
         before, watermark = self._advance(batch_id) if self.delay else (None, None)
         if self.delay and watermark is None:
             return
@@ -95,7 +102,7 @@ class OrderedResults:
 
     def _keyed(self, batch: DataFrame) -> DataFrame:
         # As a struct, a series with null tags equals itself in joins.
-        return (batch.withColumn("series", F.struct("host", "topic")).drop("host", "topic")
+        return (batch.withColumn("series", F.struct(*self.by)).drop(*self.by)
                 .withColumns({"cell": floor_to("time_ns", duration_ns(self.cell)), "date": ns_to_date("time_ns")}))
 
     def _replace(self, rows: DataFrame, name: str, batch_id: int, *partition_by: str) -> None:
@@ -120,7 +127,8 @@ class OrderedResults:
 
     def _changed(self, points: DataFrame, batch_id: int, held: DataFrame | None = None) -> DataFrame:
         """New results of the points that entered, and of up to ``depth`` points after each."""
-        cells = read_back(self.spark, f"{self.folder}/cells", CELLS).where(F.col("batch_id") <= batch_id)
+        key = self._keyed(self.spark.createDataFrame([], self.schema)).schema["series"].dataType.simpleString()
+        cells = read_back(self.spark, f"{self.folder}/cells", f"series {key}, cell long, points long, batch_id long").where(F.col("batch_id") <= batch_id)
         cells = cells if held is None else cells.unionByName(held)
         near = self._near_cells(cells, batch_id).persist()
         try:
@@ -131,7 +139,7 @@ class OrderedResults:
             found = framed.withColumns({"_touched": F.max("_entered").over(window.rowsBetween(-self.depth, 0)),
                                         **{name: result(window) for name, result in self.results.items()}})
             found = found.where(F.col("_touched") & ~F.col(HISTORY)).drop("_touched", HISTORY, BUCKET)
-            return found.select("seq", "time_ns", "series.host", "series.topic",
+            return found.select("seq", "time_ns", *[F.col("series")[name].alias(name) for name in self.by],
                                 *[name for name in found.columns if name not in ("seq", "time_ns", "series")])
         finally:
             near.unpersist()
@@ -155,5 +163,5 @@ class OrderedResults:
         window = Window.partitionBy("series").orderBy("time_ns", "seq")
         found = empty.withColumns({name: result(window) for name, result in self.results.items()})
         rest = [name for name in found.columns if name not in ("seq", "time_ns", "series")]
-        return (found.select("seq", "time_ns", "series.host", "series.topic", *rest)
+        return (found.select("seq", "time_ns", *[F.col("series")[name].alias(name) for name in self.by], *rest)
                 .withColumns({"watermark_ns": F.lit(None).cast("long"), "batch_id": F.lit(0).cast("long")}).schema)
