@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from pointstream.llm.tables import class_sample, documents, fitted, fold
+from pointstream.llm.tables import class_sample, documents, fitted, fold, saved
 
 FEATURES = 1 << 15
 NGRAMS = (1, 2, 3)
@@ -93,7 +93,7 @@ def train(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageMo
     """
     labelled = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
     idf = inverse_document_frequencies(labelled)
-    learned = fitted(class_sample(labelled, "lang", training_rows), lambda sample: _fit(sample, idf))
+    learned = fitted(saved(class_sample(labelled, "lang", training_rows), "labelled_texts"), lambda sample: _fit(sample, idf))
     return LanguageModel(learned[0], idf, *learned[1:]) if learned else None
 
 

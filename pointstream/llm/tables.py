@@ -36,23 +36,26 @@ def fold(column: str, folds: int):
 def class_sample(df: DataFrame, label: str, rows: int, seed: int = 0) -> DataFrame:
     """About ``rows`` random rows of ``df`` (all, if it has no more), shared equally by the values of ``label``.
 
-    Small classes are taken whole, and larger ones share what these leave over.
+    Small classes are taken whole, and larger ones share what these leave over;
+    rows without a label are left out.
     Adds ``weight``: how many rows of its class a row stands for.
     """
     name = F.col(label).cast("string")
-    sizes = sorted((size, value) for value, size in df.groupBy(name).count().collect())
-    weights, left = [F.lit(""), F.lit(1.0)], rows
+    sizes = sorted((size, value) for value, size in df.groupBy(name).count().collect() if value is not None)
+    weights, left = {"": 1.0}, rows
     for n, (size, value) in enumerate(sizes):
         share = min(size, left / (len(sizes) - n))
-        weights += [F.lit(value), F.lit(size / share)] if value else []
+        weights[value] = size / share
         left -= share
-    return df.withColumn("weight", F.element_at(F.create_map(*weights), name)).where(F.rand(seed) * F.col("weight") < 1)
+    weight = F.create_map(*[F.lit(part) for item in weights.items() for part in item])
+    return df.withColumn("weight", F.element_at(weight, name)).where(F.rand(seed) * F.col("weight") < 1)
 
 
 def fitted(sample: DataFrame, fit: Callable[[pd.DataFrame], tuple | None]) -> tuple | None:
     """What ``fit`` learns from all rows of a bounded sample (None without rows).
 
-    It runs in one task, so the driver never holds the rows.
+    It runs in one task, so the driver never holds the rows. The sample should be
+    a stored table: one task would otherwise also read all that it is drawn from.
     """
 
     def run(batches):

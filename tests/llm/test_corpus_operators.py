@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pointstream.llm import (hidden_markov, jaccard_join, language_id, licenses, metric_search, mixing, packing, sharding,
                              simhash, toxicity)
+from pointstream.llm.tables import class_sample
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, node string"
 ENGLISH = "the house and garden with this river that was over there when they came from town".split()
@@ -298,3 +299,10 @@ def test_marginals_sum_over_all_taggings():
     for place in range(5):
         assert math.isclose(chances[place], sum(w for tags, w in weights.items() if tags[place]) / total, rel_tol=1e-9)
     assert math.isclose(moved.sum(), 4, rel_tol=1e-9)
+
+
+def test_samples_stay_bounded_with_an_empty_label(spark):
+    """Most rows have an empty label, some have none."""
+    rows = spark.range(20_000).select("id", F.expr("CASE WHEN id % 100 = 1 THEN 'rare' WHEN id % 100 = 2 THEN NULL ELSE '' END").alias("label"))
+    found = Counter(row.label for row in class_sample(rows, "label", 1_000).collect())
+    assert found["rare"] == 200 and 700 < found[""] < 900 and set(found) == {"rare", ""}
