@@ -301,9 +301,8 @@ UPSERT_KEY = IDENTITY
 def upsert_points(spark: SparkSession, root: str, batches: int = 3) -> DataFrame:
     """Merge point deliveries into a stored table keyed by identity, in several arrival batches.
 
-    The input is cut into ``batches`` arrival-ordered parts by seq; each part
-    is merged in turn, and the last is merged twice to show a rerun changes
-    nothing.
+    The input is cut into ``batches`` arrival-ordered parts by seq, which are
+    merged in turn.
     """
     run = new_run(spark, "upsert_points")
     pts = read_table(spark, root, "sensor_points").withColumn("rp", effective_rp("rp"))
@@ -320,7 +319,7 @@ def upsert_points(spark: SparkSession, root: str, batches: int = 3) -> DataFrame
         if hi is not None:
             cond = cond & (F.col("seq") <= hi)
         parts.append(pts.where(cond))
-    for part in [*parts, parts[-1]]:
+    for part in parts:
         merge_into(spark, store, part, list(UPSERT_KEY), list(UPSERT_FIELDS), run)
     empty = pts.select(*UPSERT_KEY, *UPSERT_FIELDS, "seq").schema
     return read_back(spark, store, empty).select(*UPSERT_KEY, *UPSERT_FIELDS, "seq")

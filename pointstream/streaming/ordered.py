@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from pyspark.sql.types import StructType
 
 from pointstream.functions.points import duration_ns, floor_to, ns_to_date
 from pointstream.operators.series import BUCKET, HISTORY, with_history
-from pointstream.sinks.store import not_stored, read_back
+from pointstream.sinks.store import not_stored
+from pointstream.sinks.upsert import path_exists
 from pointstream.streaming.runner import run_stream
 
 MARKS = "newest_ns long, watermark_ns long, batch_id long"
@@ -84,14 +86,14 @@ class OrderedResults:
     def current(self) -> DataFrame:
         """Every released point with its latest results; ``watermark_ns`` is the watermark that released them."""
         schema = self._result_schema()
-        versions = read_back(self.spark, f"{self.folder}/versions", schema)
+        versions = self._stored("versions", schema)
         rest = [name for name in schema.names if name not in ("seq", "batch_id")]
         latest = versions.groupBy("seq").agg(F.max_by(F.struct(*rest), "batch_id").alias("_latest")).select("seq", "_latest.*")
         return latest.where(self.alert) if self.alert else latest
 
     def with_held(self) -> DataFrame:
         """:meth:`current`, and the points still held when the input has ended, without a watermark."""
-        marks = read_back(self.spark, f"{self.folder}/marks", MARKS).agg(F.max("watermark_ns"), F.max("batch_id")).first()
+        marks = self._stored("marks", MARKS).agg(F.max("watermark_ns"), F.max("batch_id")).first()
         if marks[1] is None:
             return self.current()
         entered = F.lit(True) if marks[0] is None else F.col("time_ns") > marks[0]
@@ -112,13 +114,23 @@ class OrderedResults:
         (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, "batch_id").parquet(f"{self.folder}/{name}"))
 
+    def _stored(self, name: str, schema: StructType | str) -> DataFrame:
+        """What all micro-batches have in table ``name``."""
+        path = f"{self.folder}/{name}"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+    @cached_property
+    def _point_schema(self) -> StructType:
+        return self._keyed(self.spark.createDataFrame([], self.schema)).withColumn("batch_id", F.lit(0).cast("long")).schema
+
     def _points(self, batch_id: int) -> DataFrame:
-        schema = self._keyed(self.spark.createDataFrame([], self.schema)).withColumn("batch_id", F.lit(0).cast("long")).schema
-        return read_back(self.spark, f"{self.folder}/points", schema).where(F.col("batch_id") <= batch_id)
+        return self._stored("points", self._point_schema).where(F.col("batch_id") <= batch_id)
 
     def _advance(self, batch_id: int) -> tuple[int | None, int | None]:
         """The watermarks of the micro-batch before this one and of this one (null while no time is known)."""
-        marks = read_back(self.spark, f"{self.folder}/marks", MARKS).where(F.col("batch_id") < batch_id)
+        marks = self._stored("marks", MARKS).where(F.col("batch_id") < batch_id)
         newest, before = marks.agg(F.max("newest_ns"), F.max("watermark_ns")).first()
         watermark = None if newest is None else max(newest - duration_ns(self.delay), before if before is not None else newest - duration_ns(self.delay))
         own = self._points(batch_id).where(F.col("batch_id") == batch_id).agg(F.max("time_ns").alias("newest_ns"))
@@ -127,22 +139,19 @@ class OrderedResults:
 
     def _changed(self, points: DataFrame, batch_id: int, held: DataFrame | None = None) -> DataFrame:
         """New results of the points that entered, and of up to ``depth`` points after each."""
-        key = self._keyed(self.spark.createDataFrame([], self.schema)).schema["series"].dataType.simpleString()
-        cells = read_back(self.spark, f"{self.folder}/cells", f"series {key}, cell long, points long, batch_id long").where(F.col("batch_id") <= batch_id)
+        key = self._point_schema["series"].dataType.simpleString()
+        cells = self._stored("cells", f"series {key}, cell long, points long, batch_id long").where(F.col("batch_id") <= batch_id)
         cells = cells if held is None else cells.unionByName(held)
-        near = self._near_cells(cells, batch_id).persist()
-        try:
-            days = [day for day, in near.select(ns_to_date("cell")).distinct().collect()]
-            loaded = points.where(F.col("date").isin(days)).join(near, ["series", "cell"], "left_semi").drop("batch_id", "cell", "date")
-            framed = with_history(loaded, ["series"], ["time_ns", "seq"], self.depth, self.cell)
-            window = Window.partitionBy("series", BUCKET).orderBy("time_ns", "seq")
-            found = framed.withColumns({"_touched": F.max("_entered").over(window.rowsBetween(-self.depth, 0)),
-                                        **{name: result(window) for name, result in self.results.items()}})
-            found = found.where(F.col("_touched") & ~F.col(HISTORY)).drop("_touched", HISTORY, BUCKET)
-            return found.select("seq", "time_ns", *[F.col("series")[name].alias(name) for name in self.by],
-                                *[name for name in found.columns if name not in ("seq", "time_ns", "series")])
-        finally:
-            near.unpersist()
+        # The join names the days too, so that only their partitions are read.
+        near = self._near_cells(cells, batch_id).withColumn("date", ns_to_date("cell"))
+        loaded = points.join(near, ["date", "series", "cell"], "left_semi").drop("batch_id", "cell", "date")
+        framed = with_history(loaded, ["series"], ["time_ns", "seq"], self.depth, self.cell)
+        window = Window.partitionBy("series", BUCKET).orderBy("time_ns", "seq")
+        found = framed.withColumns({"_touched": F.max("_entered").over(window.rowsBetween(-self.depth, 0)),
+                                    **{name: result(window) for name, result in self.results.items()}})
+        found = found.where(F.col("_touched") & ~F.col(HISTORY)).drop("_touched", HISTORY, BUCKET)
+        return found.select("seq", "time_ns", *[F.col("series")[name].alias(name) for name in self.by],
+                            *[name for name in found.columns if name not in ("seq", "time_ns", "series")])
 
     def _near_cells(self, cells: DataFrame, batch_id: int) -> DataFrame:
         """The cells that points of this micro-batch entered, and those that hold the ``depth`` points before and after.

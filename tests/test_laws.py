@@ -21,8 +21,10 @@ from pointstream.plans import forest_tasks as ft
 from pointstream.plans import ingest_tasks as it
 from pointstream.plans import point_reports as pr
 from pointstream.plans import stream_tasks as st
+from pointstream.sinks.upsert import merge_into
 from pointstream.sources import lineproto
 from pointstream.sources.tables import read_table
+from pointstream.workspace import Run
 
 
 def seqs(df, col="seq"):
@@ -248,6 +250,22 @@ def test_upsert_merge_is_idempotent_and_order_free(spark, odd):
     assert rows(a) == rows(b)
 
 
+def test_merging_a_batch_again_changes_nothing(spark, tmp_path):
+    """Made-up deliveries over two days; the first batch comes again after the second."""
+    run = Run(str(tmp_path))
+    rows = [("a", n % 3 * 50_000_000_000_000, None if n % 4 == 0 else float(n), n) for n in range(12)]
+    table = spark.createDataFrame(rows, "host string, time_ns long, v double, seq long")
+
+    def merged(*batches):
+        for batch in batches:
+            merge_into(spark, run.table("points"), table.where(batch), ["host", "time_ns"], ["v"], run)
+        return sorted(tuple(row) for row in spark.read.parquet(run.table("points")).select("time_ns", "v", "seq").collect())
+
+    once = merged("seq < 8", "seq >= 8")
+    assert once == [(0, 9.0, 9), (50_000_000_000_000, 10.0, 10), (100_000_000_000_000, 11.0, 11)]
+    assert merged("seq < 8", "seq >= 8") == once
+
+
 def test_stream_user_code_survives_restart(spark, small):
     stats = {(r.host, r.topic): r for r in st.apply_stateful_udf_task(spark, small).collect()}
     points = ct.point_data(read_table(spark, small, "sensor_points"))
