@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pointstream.functions.points import duration_ns, floor_to, value_present
+from pointstream.functions.points import NS_PER_DAY, duration_ns, floor_to, ns_to_date, value_present
 from pointstream.operators.series import BUCKET, bucket_width, state_changes
 
 
@@ -24,16 +24,18 @@ def with_position(rows: DataFrame, by: str, order: Sequence[str], out: str = "po
     return rows.join(before, [by, BUCKET]).withColumn(out, F.col("_before") + within).drop(BUCKET, "_before")
 
 
-def incidents(alerts: DataFrame) -> DataFrame:
+def incidents(alerts: DataFrame, levels: Sequence[str] | None = None) -> DataFrame:
     """Longest runs of events that are not 'OK', per ``alert_id`` in order of ``time_ns`` and ``alert_seq``.
 
-    ``alert_seq`` and ``start_ns`` are those of the first event, ``end_ns`` the
-    time of the 'OK' event after the run (null while the incident is open) and
-    ``events`` the number of events in it.
+    With ``levels`` (without 'OK'), runs of events of these levels. ``alert_seq``
+    and ``start_ns`` are those of the first event, ``end_ns`` the time of the event
+    after the run (null while the incident is open) and ``events`` the number of
+    events in it.
     """
     order = ["time_ns", "alert_seq"]
     placed = state_changes(with_position(alerts, "alert_id", order))
-    edges = placed.where((F.col("level") == "OK") != (F.col("previous_level") == "OK"))
+    active = lambda level: F.col(level).isin(*levels) if levels else F.col(level) != "OK"
+    edges = placed.where(active("level") != active("previous_level"))
     # An alert starts OK, so its edges are a start, an end, a start and so on.
     edges = with_position(edges.select("alert_id", *order, "position"), "alert_id", order, "edge")
     start, end = F.col("edge") % 2 == 1, F.col("edge") % 2 == 0
@@ -71,3 +73,21 @@ def readings_during(spans: DataFrame, points: DataFrame, key: str, by: Sequence[
     columns = [key, "readings", low, high]
     found = inner.join(hours, [*by, "_cell"]).select(*columns).unionByName(edges.join(points, [*by, "_cell"]).where(inside).select(*columns))
     return found.groupBy(key).agg(*together)
+
+
+def time_covered(spans: DataFrame, by: str, item: str, start_ns: int, end_ns: int) -> DataFrame:
+    """Per ``by`` and UTC day: ``covered_ns``, how long at least one span lasted, and ``items``, how many of ``item`` did.
+
+    ``start_ns`` and ``end_ns`` are the bounds of whole days; a span without end
+    lasts to the last. Days without spans are left out. Overlaps count once: each
+    span adds what lies after the latest end of the earlier ones of its day.
+    """
+    begins, ends = F.greatest("start_ns", F.lit(start_ns)), F.least(F.coalesce("end_ns", F.lit(end_ns)), F.lit(end_ns))
+    spans = spans.select(by, item, begins.alias("_from"), ends.alias("_to")).where(F.col("_from") < F.col("_to"))
+    days = F.sequence(floor_to("_from", NS_PER_DAY), F.col("_to") - 1, F.lit(NS_PER_DAY))
+    parts = spans.withColumn("_day", F.explode(days)).withColumns(
+        {"_from": F.greatest("_from", "_day"), "_to": F.least("_to", F.col("_day") + NS_PER_DAY)})
+    earlier = Window.partitionBy(by, "_day").orderBy("_from", "_to").rowsBetween(Window.unboundedPreceding, -1)
+    new = F.col("_to") - F.greatest("_from", F.max("_to").over(earlier))
+    return (parts.withColumn("_new", F.greatest(new, F.lit(0))).groupBy(by, ns_to_date("_day").alias("day"))
+            .agg(F.sum("_new").alias("covered_ns"), F.count_distinct(item).alias("items")))

@@ -9,10 +9,12 @@ buckets, so a hot series never lands in one task (see
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointstream.functions.points import ns_to_date, ns_to_timestamp, timestamp_to_ns, value_present
+from pointstream.functions.points import NS_PER_DAY, ns_to_date, ns_to_timestamp, timestamp_to_ns, value_present
 from pointstream.operators import grid, incidents, latency, series
 from pointstream.plans.point_reports import SELECTED, point_data
 from pointstream.sinks.store import read_back, write_table
@@ -179,15 +181,21 @@ GROUP BY ALL
 """
 
 
+def with_sensor(alerts: DataFrame) -> DataFrame:
+    """Alerts whose id names a kind, host and topic, with ``host`` and ``topic``."""
+    rest = F.expr("substring(alert_id, locate(':', alert_id) + 1)")
+    return (alerts.where("length(alert_id) - length(replace(alert_id, ':', '')) >= 2").withColumn("_rest", rest)
+            .withColumns({"host": F.expr("substring_index(_rest, ':', 1)"), "topic": F.expr("substring(_rest, locate(':', _rest) + 1)")})
+            .drop("_rest"))
+
+
 def alert_incident_report(spark: SparkSession, root: str) -> DataFrame:
     """Every alert's incidents, each with the readings that its sensor took meanwhile, to tell faults from noise.
 
     An alert's id names its kind, host and topic, joined by colons; the topic may hold more of them.
     """
     found = incidents.incidents(clean_alerts(spark, root))
-    rest = F.expr("substring(alert_id, locate(':', alert_id) + 1)")
-    sensors = (found.where("length(alert_id) - length(replace(alert_id, ':', '')) >= 2").withColumn("_rest", rest)
-               .withColumns({"host": F.expr("substring_index(_rest, ':', 1)"), "topic": F.expr("substring(_rest, locate(':', _rest) + 1)")}))
+    sensors = with_sensor(found)
     readings = incidents.readings_during(sensors, point_data(spark, root), "alert_seq", ["host", "topic"])
     return (found.join(readings, "alert_seq", "left")
             .select("alert_seq", "alert_id", "start_ns", "end_ns", "events", F.coalesce("readings", F.lit(0)).alias("readings"),
@@ -211,6 +219,31 @@ GROUP BY ALL
 """
 
 
+def host_critical_time(spark: SparkSession, root: str, start: str = "2026-02-01", end: str = "2026-03-01") -> DataFrame:
+    """Per host and UTC day from ``start`` to before ``end``, how long at least one of its alerts was critical, and how many were."""
+    alerts = with_sensor(clean_alerts(spark, root))
+    first, last = ((date.fromisoformat(text) - date(1970, 1, 1)).days for text in (start, end))
+    spans = with_sensor(incidents.incidents(alerts.drop("host", "topic"), ["CRITICAL"]))
+    critical = incidents.time_covered(spans, "host", "alert_id", first * NS_PER_DAY, last * NS_PER_DAY)
+    days = F.explode(F.sequence(F.lit(start).cast("date"), F.date_sub(F.lit(end).cast("date"), 1)))
+    return (alerts.select("host").distinct().withColumn("day", days).join(critical, ["host", "day"], "left")
+            .select("host", "day", F.coalesce("covered_ns", F.lit(0)).alias("critical_ns"), F.coalesce("items", F.lit(0)).alias("alerts")))
+
+
+HOST_CRITICAL_TIME_SQL = f"""
+WITH e AS (SELECT *, lead(time_ns) OVER (PARTITION BY alert_id ORDER BY time_ns, alert_seq) AS until, split_part(alert_id, ':', 2) AS host
+           FROM ({CLEAN_ALERTS_SQL}) WHERE length(alert_id) - length(replace(alert_id, ':', '')) >= 2),
+d AS (SELECT host, 1769904000000000000 + n * 86400000000000 AS low, 1769904000000000000 + (n + 1) * 86400000000000 AS high
+      FROM (SELECT DISTINCT host FROM e), range(28) days(n)),
+s AS (SELECT d.host, low, alert_id, greatest(time_ns, low) AS a, least(coalesce(until, high), high) AS b
+      FROM d JOIN e ON e.host = d.host AND level = 'CRITICAL' AND time_ns < high AND coalesce(until, high) > low),
+u AS (SELECT *, max(b) OVER (PARTITION BY host, low ORDER BY a, b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM s WHERE b > a),
+t AS (SELECT host, low, sum(greatest(0, b - greatest(a, coalesce(seen, a)))) AS critical_ns, count(DISTINCT alert_id) AS alerts FROM u GROUP BY ALL)
+SELECT d.host, CAST(make_timestamp(d.low // 1000) AS DATE) AS day, CAST(coalesce(critical_ns, 0) AS BIGINT) AS critical_ns, coalesce(alerts, 0) AS alerts
+FROM d LEFT JOIN t USING (host, low)
+"""
+
+
 def regular_series_grid(spark: SparkSession, root: str, start: str = "2026-02-01T00:00:00Z", end: str = "2026-03-01T00:00:00Z",
                         step: str = "10 minutes") -> DataFrame:
     """Every series' mean temperature in slots of ten minutes without gaps, for charts, correlation and forecasts."""
