@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointstream.functions.points import NS_PER_DAY, duration_ns, floor_to, ns_to_date, value_present
-from pointstream.operators.series import BUCKET, bucket_width, state_changes
+from pointstream.operators.series import BUCKET, WIDEST_BUCKET, bucket_width, state_changes
 
 
 def with_position(rows: DataFrame, by: str, order: Sequence[str], out: str = "position") -> DataFrame:
@@ -17,7 +17,7 @@ def with_position(rows: DataFrame, by: str, order: Sequence[str], out: str = "po
     Rows are numbered within time buckets, after the rows of the buckets before,
     so a hot series is spread over many tasks. The first column of ``order`` is the time (ns).
     """
-    rows = rows.withColumn(BUCKET, floor_to(order[0], bucket_width(rows, [by], order[0])))
+    rows = rows.withColumn(BUCKET, floor_to(order[0], bucket_width(rows, [by], order[0], WIDEST_BUCKET)))
     earlier = Window.partitionBy(by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     before = rows.groupBy(by, BUCKET).count().select(by, BUCKET, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
     within = F.row_number().over(Window.partitionBy(by, BUCKET).orderBy(*order))

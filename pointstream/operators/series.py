@@ -25,9 +25,11 @@ from pointstream.functions.points import duration_ns, floor_to, value_present
 HISTORY = "_history"
 BUCKET = "_bucket"
 TARGET_BUCKET_ROWS = 1_000_000
+#: Buckets start this wide, so that sparse series have few of them and little history to copy.
+WIDEST_BUCKET = "32 days"
 
 
-def bucket_width(rows: DataFrame, by: Sequence[str], time_col: str = "time_ns", base: str | int = "32 days",
+def bucket_width(rows: DataFrame, by: Sequence[str], time_col: str = "time_ns", base: str | int = "1 hour",
                  target_rows: int = TARGET_BUCKET_ROWS, passes: int = 6) -> int:
     """Bucket width (ns) that keeps every (series, bucket) under ``target_rows`` rows.
 
@@ -63,7 +65,7 @@ def with_history(rows: DataFrame, by: Sequence[str], order: Sequence[str], depth
     ``depth`` predecessors in its series; keep ``~_history`` rows afterwards.
     With no ``bucket`` the width is chosen from the data (``bucket_width``).
     """
-    width = duration_ns(bucket) if bucket is not None else bucket_width(rows, by, time_col)
+    width = duration_ns(bucket) if bucket is not None else bucket_width(rows, by, time_col, WIDEST_BUCKET)
     data = rows.withColumn(BUCKET, floor_to(time_col, width)).withColumn(HISTORY, F.lit(False))
     if depth <= 0:
         return data
@@ -152,7 +154,7 @@ def with_latest_reading(events: DataFrame, readings: DataFrame, by: str = "host"
     both = (events.select(by, "time_ns", F.struct(*events.columns).alias("_event"))
             .unionByName(readings.where(F.col(by).isNotNull()).select(by, "time_ns", last.alias("_reading")),
                          allowMissingColumns=True))
-    both = both.withColumn(BUCKET, floor_to("time_ns", bucket_width(both, [by])))
+    both = both.withColumn(BUCKET, floor_to("time_ns", bucket_width(both, [by], base=WIDEST_BUCKET)))
     earlier = Window.partitionBy(by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     before = (both.groupBy(by, BUCKET).agg(F.max("_reading").alias("_last"))
               .select(by, BUCKET, F.max("_last").over(earlier).alias("_before")))
