@@ -7,10 +7,10 @@ segment agrees. A segment that is also indexed with each of its n-grams left out
 bears one difference, and so stands for two. Which segments get that is decided
 by cost, for each band of set sizes.
 
-Equal sets are one node. Nodes that share a segment are first compared with that
-segment's smallest node, each with the one it shares most with; what is still apart afterwards
-is compared in full, so large groups of near copies are joined without listing
-all their pairs.
+Equal sets are one node. In a few turns, every segment offers one of its nodes to
+those of other groups, and each node is compared with the most alike of all it is
+offered. Only nodes that are still apart afterwards are compared in full, so large
+groups of near copies are joined without listing all their pairs.
 """
 
 from __future__ import annotations
@@ -33,9 +33,11 @@ PAIR_COST = 0.03
 #: How often an n-gram of one document is the same as a given one of an unrelated document.
 COMMON = 1e-3
 #: Longs in a sketch: each n-gram flips one of its bits, so sets differ at least in as many n-grams as sketches in bits.
-SKETCH = 8
+SKETCH = 32
 #: At most so many rows of two numbers are sent to all executors; more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
+#: So often each node is compared with one node of another group before all that are still apart are compared.
+TURNS = 3
 
 
 def size_band(size: int, percent: int) -> tuple[int, int, int]:
@@ -140,10 +142,14 @@ def _sketch(prefix: str = "") -> list[str]:
     return [f"{prefix}s{n}" for n in range(SKETCH)]
 
 
+def _unlike() -> Column:
+    """In how many bits the sketches of ``a_`` and ``b_`` differ."""
+    return sum((F.bit_count(F.col(x).bitwiseXOR(F.col(y))) for x, y in zip(_sketch("a_"), _sketch("b_"))), F.lit(0))
+
+
 def _may_link(percent: int) -> Column:
     """Whether the sketches of ``a_`` and ``b_`` allow their sets to be similar enough."""
-    bits = sum((F.bit_count(F.col(x).bitwiseXOR(F.col(y))) for x, y in zip(_sketch("a_"), _sketch("b_"))), F.lit(0))
-    return bits * (100 + percent) <= (100 - percent) * (F.col("a_n_shingles") + F.col("b_n_shingles"))
+    return _unlike() * (100 + percent) <= (100 - percent) * (F.col("a_n_shingles") + F.col("b_n_shingles"))
 
 
 def _with_prefix(nodes: DataFrame, prefix: str) -> DataFrame:
@@ -177,6 +183,27 @@ def _verified(pairs: DataFrame, index: DataFrame, docs: DataFrame, words: int, p
             .where(similar("left", "right")).select("a", "b"))
 
 
+def _most_alike(members: DataFrame, nodes: DataFrame, percent: int, turn: int) -> DataFrame:
+    """``a, b``: for each node the most alike, by sketch, of the nodes of other groups that its segments offer.
+
+    A segment offers one node, so this grows with the segments and not with their pairs. In
+    the first turn it is the smallest, around which groups form; later it is any.
+    """
+    order = F.xxhash64("node", "key", F.lit(turn)) if turn else F.lit(0)
+    offered = members.groupBy("key").agg(F.min(F.struct(order.alias("order"), "node", "group")).alias("offered"))
+    pairs = (members.join(offered, "key").where(F.col("group") != F.col("offered.group"))
+             .select(F.col("node").alias("a_node"), F.col("offered.node").alias("b_node")).distinct())
+    return (pairs.join(_with_prefix(nodes, "a_"), "a_node").join(_with_prefix(nodes, "b_"), "b_node").where(_may_link(percent))
+            .groupBy(F.col("a_node").alias("a")).agg(F.min_by("b_node", F.struct(_unlike(), "b_node")).alias("b")))
+
+
+def _between_groups(members: DataFrame) -> DataFrame:
+    """The rows ``key, node, group`` of segments that hold several groups; of segments with the same nodes one is enough."""
+    same = [F.bit_xor(F.xxhash64("node", F.lit(n))).alias(f"nodes{n}") for n in range(2)]
+    segments = members.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most"), *same).where("least <> most")
+    return members.join(segments.groupBy("nodes0", "nodes1").agg(F.min("key").alias("key")).select("key"), "key", "left_semi")
+
+
 def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document.
 
@@ -184,7 +211,9 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     if it has fewer; nothing without words). Documents are linked if their sets'
     intersection is at least ``percent`` % of their union; empty sets are linked
     with nothing. ``component_id`` is the smallest id reachable over links.
-    Repeated rows are linked like any equal texts. Other columns take no part.
+    Repeated rows are linked like any equal texts. Rows without an id are linked
+    too, but name no group unless all its ids are null. Other columns take no
+    part. An empty table gives an empty result.
     """
     docs = docs.select("doc_id", "text")
     index = saved(_index(docs, words, percent, docs.count()), "segments")
@@ -194,13 +223,14 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     shared = saved(index.select("node", F.explode("keys").alias("key"))
                    .withColumns({"first": F.min("node").over(segment), "last": F.max("node").over(segment)})
                    .where("first <> last").select("key", "node", "first").distinct(), "shared_segments")
-    to_first = (shared.where("node <> first").groupBy(F.col("node").alias("a_node"), F.col("first").alias("b_node")).agg(F.count("*").alias("agreeing"))
-                .join(_with_prefix(nodes, "a_"), "a_node").join(_with_prefix(nodes, "b_"), "b_node").where(_may_link(percent)))
-    links = saved(_verified(to_first.groupBy(F.col("a_node").alias("a")).agg(F.max_by("b_node", F.struct("agreeing", "b_node")).alias("b")), index, docs, words, percent), "first_links")
-
-    grouped = saved(connected_components(links), "groups")
-    members = (shared.select("key", "node").join(nodes, "node").join(grouped, "node", "left")
-               .withColumn("group", F.coalesce("component", "node")))
+    links, members = None, shared.select("key", "node", F.col("node").alias("group"))
+    for turn in range(TURNS):
+        found = saved(_verified(_most_alike(members, nodes, percent, turn), index, docs, words, percent), "links_of_turn")
+        links = found if links is None else links.unionByName(found)
+        grouped = saved(connected_components(links), "groups")
+        members = saved(_between_groups(shared.join(grouped, "node", "left").select("key", "node", F.coalesce("component", "node").alias("group"))), "still_apart")
+
+    members = members.join(nodes, "node")
     side = lambda prefix: members.select("key", *[F.col(name).alias(prefix + name) for name in ("node", "group", "n_shingles", *_sketch())])
     apart = (side("a_").join(side("b_"), "key").where((F.col("a_node") < F.col("b_node")) & (F.col("a_group") != F.col("b_group")) & _may_link(percent))
              .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")))

@@ -50,8 +50,8 @@ def nothing(docs):
     return docs.limit(0)
 
 
-@pytest.mark.parametrize("words, percent", [(3, 90), (5, 80), (1, 50)])
-def test_near_copies_match_brute_force(docs, texts, words, percent):
+def _linked(texts, words, percent):
+    """``(set size, smallest linked row)`` of every text, by comparing all pairs."""
     sets = []
     for text in texts:
         found = (text or "").encode().lower().split()
@@ -61,8 +61,32 @@ def test_near_copies_match_brute_force(docs, texts, words, percent):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) > 0:
             old, new = max(group[a], group[b]), min(group[a], group[b])
             group = [new if g == old else g for g in group]
+    return {n: (len(sets[n]), group[n]) for n in range(len(sets))}
+
+
+@pytest.mark.parametrize("words, percent", [(3, 90), (5, 80), (1, 50)])
+def test_near_copies_match_brute_force(docs, texts, nothing, words, percent):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.link_documents(docs, words, percent).collect()}
-    assert got == {n: (len(sets[n]), group[n]) for n in range(len(sets))}
+    assert got == _linked(texts, words, percent)
+    if words == 3:
+        assert jaccard_join.link_documents(nothing, words, percent).count() == 0
+
+
+def test_copies_near_the_limit_are_compared_few_times(spark, monkeypatch):
+    """200 edited copies of a text that is itself missing, many of them just too different from each other."""
+    rng = random.Random(12)
+    made = []
+    for _ in range(200):
+        copy = [f"w{n}" for n in range(200)]
+        for place in rng.sample(range(200), rng.randint(1, 6)):
+            copy[place] = f"x{rng.random()}"
+        made.append(" ".join(copy))
+    compared = []
+    verified = jaccard_join._verified
+    monkeypatch.setattr(jaccard_join, "_verified", lambda pairs, *rest: compared.append(pairs.distinct().count()) or verified(pairs, *rest))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.link_documents(_table(spark, made), 3, 90).collect()}
+    assert got == _linked(made, 3, 90)
+    assert sum(compared) < 5 * len(made)
 
 
 def test_one_row_of_each_group_stays(spark):
