@@ -14,6 +14,7 @@ in a metric space.
 from __future__ import annotations
 
 import heapq
+import math
 import pickle
 from collections.abc import Iterator
 
@@ -46,8 +47,8 @@ class MTree:
     pages, each entry's covering radius and page.
     """
 
-    def __init__(self, vectors: np.ndarray, ids: np.ndarray):
-        self.vectors, self.ids, self.pages = vectors, ids, []
+    def __init__(self, vectors: np.ndarray, ids: np.ndarray, unnamed: np.ndarray):
+        self.vectors, self.ids, self.unnamed, self.pages = vectors, ids, unnamed, []
         squares = (vectors.astype(float)**2).sum(axis=1)
         self.length = float(squares.max(initial=0))
         self.points = np.column_stack([vectors, np.sqrt(self.length - squares)])
@@ -73,7 +74,7 @@ class MTree:
         return page
 
     def search(self, query: np.ndarray, own: int | None, count: int) -> list[tuple[int, int]]:
-        """The ``count`` best ``(score, -id)`` for ``query``, without the row of number ``own``."""
+        """The ``count`` best ``(score, -id)`` for ``query``, without the row of number ``own``; rows without an id have -infinity."""
         if not len(self.ids):
             return []
         square = float((query.astype(float)**2).sum()) + self.length
@@ -91,7 +92,9 @@ class MTree:
             scores = self.vectors[entries[near]] @ query
             if radii is None:
                 others = entries[near] != own
-                best = heapq.nlargest(count, [*best, *zip(scores[others].tolist(), (-self.ids[entries[near][others]]).tolist())])
+                rows = entries[near][others]
+                names = [-math.inf if unnamed else -id_ for id_, unnamed in zip(self.ids[rows].tolist(), self.unnamed[rows].tolist())]
+                best = heapq.nlargest(count, [*best, *zip(scores[others].tolist(), names)])
                 if len(best) == count:
                     limit = away(best[-1][0]) * (1 + SLACK) + SLACK * np.sqrt(square)
                 continue
@@ -101,10 +104,11 @@ class MTree:
                     heapq.heappush(waiting, (bound, children[entry], distance))
         return best
 
-    def row_of(self, query: np.ndarray, id_: int) -> int | None:
-        """The number of one row with this id, if possible one with this vector."""
-        rows = np.flatnonzero(self.ids == id_)
-        return int(rows[(self.vectors[rows] == query).all(axis=1).argmax()]) if len(rows) else None
+    def row_of(self, query: np.ndarray, id_: int | None) -> int | None:
+        """The number of one row with this id, if possible one with this vector; without an id only the vector tells."""
+        rows = np.flatnonzero(self.unnamed if id_ is None else ~self.unnamed & (self.ids == id_))
+        same = (self.vectors[rows] == query).all(axis=1)
+        return int(rows[same.argmax()]) if same.any() or id_ is not None and len(rows) else None
 
 
 def nearest_vectors(index: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
@@ -114,16 +118,20 @@ def nearest_vectors(index: DataFrame, queries: DataFrame, count: int = NEIGHBOUR
     never its own result; equal scores rank by the smaller id; with fewer rows
     all are returned. Vectors are only compared with vectors of their size.
     Repeated rows are results of their own, also for a query that is one of them;
-    a repeated query is answered once.
+    a repeated query is answered once. Rows without an id are found as well, with
+    a null ``vec_id``, and rank last among equal scores. An empty index or no
+    query gives an empty result.
     """
-    index = index.withColumn("size", F.size("vector"))
+    # Rows without an id are dealt out by their vectors, as there may be many; pandas would turn ids next to nulls into floats.
+    index = index.select(F.coalesce("vec_id", F.lit(0)).cast("long").alias("vec_id"), F.isnull("vec_id").alias("unnamed"), "vector", F.size("vector").alias("size"),
+                         F.xxhash64(F.coalesce("vec_id", F.xxhash64("vector"))).alias("dealt"))
     bits = bucket_bits(index.count(), ROWS_PER_TREE)
 
     def grow(rows: pd.DataFrame) -> pd.DataFrame:
-        tree = MTree(np.stack(rows["vector"]).astype(np.int64), rows["vec_id"].to_numpy())
-        return pd.DataFrame({"size": [int(rows["size"].iloc[0])], "part": [int(rows["part"].iloc[0])], "tree": [pickle.dumps((tree.vectors, tree.ids, tree.points, tree.length, tree.pages))]})
+        tree = MTree(np.stack(rows["vector"]).astype(np.int64), rows["vec_id"].to_numpy(), rows["unnamed"].to_numpy())
+        return pd.DataFrame({"size": [int(rows["size"].iloc[0])], "part": [int(rows["part"].iloc[0])], "tree": [pickle.dumps((tree.vectors, tree.ids, tree.unnamed, tree.points, tree.length, tree.pages))]})
 
-    trees = saved(index.withColumn("part", leading_bits(F.xxhash64("vec_id"), bits)).groupBy("size", "part").applyInPandas(grow, "size int, part long, tree binary"), "trees")
+    trees = saved(index.withColumn("part", leading_bits(F.col("dealt"), bits)).drop("dealt").groupBy("size", "part").applyInPandas(grow, "size int, part long, tree binary"), "trees")
     queries = queries.select("vec_id", "vector").distinct()
     blocks = (queries.withColumns({"size": F.size("vector"), "version": F.xxhash64("vector")})
               .withColumn("block", leading_bits(F.xxhash64(F.lit(1), "vec_id"), bucket_bits(queries.count(), QUERIES_PER_BLOCK)))
@@ -134,16 +142,16 @@ def nearest_vectors(index: DataFrame, queries: DataFrame, count: int = NEIGHBOUR
         for batch in batches:
             for packed, block in zip(batch.column("tree"), batch.column("queries")):
                 tree = MTree.__new__(MTree)
-                tree.vectors, tree.ids, tree.points, tree.length, tree.pages = pickle.loads(packed.as_py())
+                tree.vectors, tree.ids, tree.unnamed, tree.points, tree.length, tree.pages = pickle.loads(packed.as_py())
                 found = []
                 for query in block.as_py():
                     vector = np.array(query["vector"], np.int64)
-                    found += [(query["vec_id"], query["version"], -negative, score) for score, negative in tree.search(vector, tree.row_of(vector, query["vec_id"]), count)]
+                    found += [(query["vec_id"], query["version"], None if negative == -math.inf else -negative, score) for score, negative in tree.search(vector, tree.row_of(vector, query["vec_id"]), count)]
                 yield pa.RecordBatch.from_arrays([pa.array([row[n] for row in found], pa.int64()) for n in range(4)], ["query_id", "version", "vec_id", "score"])
 
     # Blocks go to the trees in a shuffle by tree: a broadcast would leave the search to as many tasks as trees have files.
     found = trees.join(blocks.hint("merge"), ["size", "part"]).select("tree", "queries").mapInArrow(search, "query_id long, version long, vec_id long, score long")
-    best = Window.partitionBy("query_id", "version").orderBy(F.desc("score"), "vec_id")
+    best = Window.partitionBy("query_id", "version").orderBy(F.desc("score"), F.asc_nulls_last("vec_id"))
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
             .select("query_id", "rank", "vec_id", "score"))
 

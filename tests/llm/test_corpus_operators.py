@@ -220,6 +220,21 @@ def test_repeated_vectors_are_found_once_each(spark):
     assert [(r.rank, r.vec_id) for r in got] == list(enumerate([0, 0, *range(1, 9)], 1))
 
 
+def test_vectors_without_or_with_very_large_ids(spark):
+    """Ids above 2**53 have no exact floating-point number."""
+    large = 2**53 + 1
+    rows = [(large, [9, 0]), (large + 1, [9, 0]), (None, [9, 0]), (None, [9, 0]), (None, [1, 1]), (3, [5, 5])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = metric_search.nearest_vectors(table, table.where("vec_id > 3 OR vector[0] = 1")).collect()
+    found = {query: [(r.vec_id, r.score) for r in sorted(got, key=lambda r: r.rank) if r.query_id == query] for query in (large, large + 1, None)}
+    assert found == {
+        large: [(large + 1, 81), (None, 81), (None, 81), (3, 45), (None, 9)],
+        large + 1: [(large, 81), (None, 81), (None, 81), (3, 45), (None, 9)],
+        None: [(3, 10), (large, 9), (large + 1, 9), (None, 9), (None, 9)]}
+    assert metric_search.nearest_vectors(table.limit(0), table).count() == 0
+    assert metric_search.nearest_vectors(table, table.limit(0)).count() == 0
+
+
 def test_forward_recursion_sums_over_all_paths():
     rng = np.random.default_rng(4)
     normal = lambda a: a / a.sum(axis=-1, keepdims=True)
