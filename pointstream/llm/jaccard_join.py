@@ -33,7 +33,7 @@ PAIR_COST = 0.03
 #: How often an n-gram of one document is the same as a given one of an unrelated document.
 COMMON = 1e-3
 #: Longs in a sketch: each n-gram flips one of its bits, so sets differ at least in as many n-grams as sketches in bits.
-SKETCH = 32
+SKETCH = 8
 #: At most so many rows of two numbers are sent to all executors; more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
 #: So often each node is compared with one node of another group before all that are still apart are compared.
