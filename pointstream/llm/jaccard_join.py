@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from pointstream.llm.components import connected_components
-from pointstream.llm.tables import documents, saved
+from pointstream.llm.tables import documents, passing, saved
 from pointstream.llm.word_arrays import MULTIPLIER, blocks, mix, shingle_hashes, word_hashes
 
 #: Comparing two sets' sketches costs this much of what it costs to index one segment.
@@ -103,8 +103,20 @@ def signatures(shingles: np.ndarray, percent: int, rows: int, known: dict) -> np
     return np.unique(np.concatenate(keys))
 
 
+def whole_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A sketch with two to four bits for each n-gram (at least ``SKETCH`` longs), which tells large sets apart too."""
+    bits = max(64 * SKETCH, 2 << max(0, len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def folded(sketch: np.ndarray, longs: int) -> np.ndarray:
+    """The same set's sketch of only so many longs."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, longs), axis=0)
+
+
 def _index(docs: DataFrame, words: int, percent: int, rows: int) -> DataFrame:
-    """``doc_id, text_id, n_shingles, node, s0.., keys`` for every document; ``node`` names its set.
+    """``doc_id, text_id, n_shingles, node, s0.., sketch, keys`` for every document; ``node`` names its set.
 
     Of equal sets in one task only the first has keys, so copies don't pile up at their segments.
     """
@@ -115,12 +127,13 @@ def _index(docs: DataFrame, words: int, percent: int, rows: int) -> DataFrame:
         for batch in batches:
             first = 0
             for block in blocks(batch.column("text")):
-                sizes, nodes, sketches, keys = [], [], [], []
+                sizes, nodes, sketches, whole, keys = [], [], [], [], []
                 for shingles in shingle_hashes(*word_hashes(block), words):
                     sizes.append(len(shingles))
                     nodes.append(mix(np.sum(mix(shingles ^ MULTIPLIER), dtype=np.uint64, keepdims=True) + np.uint64(len(shingles)))[0])
-                    odd = np.bincount((shingles & np.uint64(64 * SKETCH - 1)).astype(np.int64), minlength=64 * SKETCH) & 1
-                    sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                    sketch = whole_sketch(shingles)
+                    sketches.append(folded(sketch, SKETCH))
+                    whole.append(sketch.tobytes())
                     first_time = len(shingles) and nodes[-1] not in seen
                     keys.append(signatures(shingles, percent, rows, known).view(np.int64) if first_time else np.empty(0, np.int64))
                     seen.add(nodes[-1])
@@ -130,12 +143,13 @@ def _index(docs: DataFrame, words: int, percent: int, rows: int) -> DataFrame:
                 first += len(block)
                 yield pa.RecordBatch.from_arrays(
                     [*rest.columns, pa.array(sizes, pa.int64()), pa.array(np.array(nodes, np.uint64).view(np.int64)),
-                     *(pa.array(sketches[:, n]) for n in range(SKETCH)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys)))],
-                    [*rest.schema.names, "n_shingles", "node", *_sketch(), "keys"])
+                     *(pa.array(sketches[:, n]) for n in range(SKETCH)), pa.array(whole, pa.binary()),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys)))],
+                    [*rest.schema.names, "n_shingles", "node", *_sketch(), "sketch", "keys"])
 
-    rows_in = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_id"), "text")
-    return rows_in.mapInArrow(index, "doc_id long, text_id long, n_shingles long, node long, "
-                              + ", ".join(f"{name} long" for name in _sketch()) + ", keys array<long>")
+    rows_in = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
+    return rows_in.mapInArrow(index, f"doc_id {dict(docs.dtypes)['doc_id']}, text_id long, n_shingles long, node long, "
+                              + ", ".join(f"{name} long" for name in _sketch()) + ", sketch binary, keys array<long>")
 
 
 def _sketch(prefix: str = "") -> list[str]:
@@ -156,18 +170,22 @@ def _with_prefix(nodes: DataFrame, prefix: str) -> DataFrame:
     return nodes.select(*[F.col(name).alias(prefix + name) for name in ("node", "n_shingles", *_sketch())])
 
 
-def _verified(pairs: DataFrame, index: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The rows ``a, b`` of ``pairs`` whose n-gram sets are similar enough, found from the texts."""
-    pairs = saved(pairs.distinct(), "pairs")
-    wanted = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    # One document stands for each node.
-    wanted = saved(index.select("node", "doc_id", "text_id").join(wanted, "node").groupBy("node")
-                   .agg(F.min(F.struct("doc_id", "text_id")).alias("of")).select("node", "of.*"), "wanted")
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
-    texts = saved(texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_id"] == wanted["text_id"]))
-                  .select("node", "text").dropDuplicates(["node"]), "texts")
+def _verified(pairs: DataFrame, index: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The rows ``a, b`` of ``pairs`` whose n-gram sets are similar enough, found from the texts and stored.
+
+    Whole sketches rule out most others first, so few texts are moved: each
+    ``a`` to its ``b``, and each ``b`` once.
+    """
+
+    @arrow_udf("boolean")
+    def may_be(left: pa.Array, right: pa.Array, sizes: pa.Array) -> pa.Array:
+        out = []
+        for x, y, size in zip(left, right, sizes.to_pylist()):
+            x, y = (np.frombuffer(sketch.as_py(), np.int64) for sketch in (x, y))
+            longs = min(len(x), len(y))
+            unlike = int(np.bitwise_count((folded(x, longs) ^ folded(y, longs)).view(np.uint64)).sum())
+            out.append(unlike * (100 + percent) <= (100 - percent) * size)
+        return pa.array(out, pa.bool_())
 
     @arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -178,9 +196,26 @@ def _verified(pairs: DataFrame, index: DataFrame, docs: DataFrame, words: int, p
             out.append(100 * shared >= percent * (len(x) + len(y) - shared))
         return pa.array(out, pa.bool_())
 
-    return (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
-            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
-            .where(similar("left", "right")).select("a", "b"))
+    with passing(docs.sparkSession) as keep:
+        pairs = keep(pairs.distinct(), "offered_pairs")
+        side = lambda name: (nodes.join(pairs.select(F.col(name).alias("node")).distinct(), "node", "left_semi")
+                             .select(F.col("node").alias(name), F.col("n_shingles").alias(f"{name}_size"), F.col("sketch").alias(f"{name}_sketch")))
+        alike = keep(pairs.join(side("a"), "a").join(side("b"), "b")
+                     .where(may_be("a_sketch", "b_sketch", F.col("a_size") + F.col("b_size"))).select("a", "b"), "pairs")
+        wanted = alike.select(F.col("a").alias("node")).unionByName(alike.select(F.col("b").alias("node"))).distinct()
+        # One document stands for each node.
+        wanted = keep(index.select("node", "doc_id", "text_id").join(wanted, "node").groupBy("node")
+                      .agg(F.min(F.struct("doc_id", "text_id")).alias("of")).select("node", "of.*"), "wanted")
+        number = wanted.count()
+        few = F.broadcast(wanted) if number <= BROADCAST_ROWS else wanted
+        texts = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
+        texts = keep(texts.join(few, texts["doc_id"].eqNullSafe(few["doc_id"]) & (texts["text_id"] == few["text_id"])).select("node", "text"), "texts")
+        if texts.count() > number:  # some rows are repeated
+            texts = keep(texts.dropDuplicates(["node"]), "different_texts")
+        right = texts.join(alike.select(F.col("b").alias("node")).distinct(), "node", "left_semi")
+        return saved(alike.join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
+                     .join(right.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
+                     .where(similar("left", "right")).select("a", "b"), "similar_pairs")
 
 
 def _most_alike(members: DataFrame, nodes: DataFrame, percent: int, turn: int) -> DataFrame:
@@ -204,6 +239,35 @@ def _between_groups(members: DataFrame) -> DataFrame:
     return members.join(segments.groupBy("nodes0", "nodes1").agg(F.min("key").alias("key")).select("key"), "key", "left_semi")
 
 
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc_id, text_id, n_shingles, group`` for every row of ``docs(doc_id, text)``, stored; sets without n-grams have no group."""
+    with passing(docs.sparkSession) as keep:
+        with passing(docs.sparkSession) as keep_keys:
+            keyed = keep_keys(_index(docs, words, percent, docs.count()), "segments")
+            index = keep(keyed.select("doc_id", "text_id", "n_shingles", "node"), "index")
+            nodes = keep(keyed.drop("keys", "doc_id", "text_id").where("n_shingles > 0").dropDuplicates(["node"]), "nodes")
+            segment = Window.partitionBy("key")
+            shared = keep(keyed.select("node", F.explode("keys").alias("key"))
+                          .withColumns({"first": F.min("node").over(segment), "last": F.max("node").over(segment)})
+                          .where("first <> last").select("key", "node").distinct(), "shared_segments")
+
+        links, members = None, shared.select("key", "node", F.col("node").alias("group"))
+        for turn in range(TURNS):
+            found = _verified(_most_alike(members, nodes, percent, turn), index, nodes, docs, words, percent)
+            links = found if links is None else links.unionByName(found)
+            grouped = saved(connected_components(links), "groups")
+            members = keep(_between_groups(shared.join(grouped, "node", "left").select("key", "node", F.coalesce("component", "node").alias("group"))),
+                           f"still_apart_{turn}")
+
+        members = members.join(nodes.drop("sketch"), "node")
+        side = lambda prefix: members.select("key", *[F.col(name).alias(prefix + name) for name in ("node", "group", "n_shingles", *_sketch())])
+        apart = (side("a_").join(side("b_"), "key").where((F.col("a_node") < F.col("b_node")) & (F.col("a_group") != F.col("b_group")) & _may_link(percent))
+                 .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")))
+        component = connected_components(links.unionByName(_verified(apart, index, nodes, docs, words, percent)))
+        group = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("group")
+        return saved(index.join(component, "node", "left").select("doc_id", "text_id", "n_shingles", group), "groups_of_rows")
+
+
 def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document.
 
@@ -215,33 +279,10 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     too, but name no group unless all its ids are null. Other columns take no
     part. An empty table gives an empty result.
     """
-    docs = docs.select("doc_id", "text")
-    index = saved(_index(docs, words, percent, docs.count()), "segments")
-    nodes = saved(index.drop("keys", "doc_id", "text_id").where("n_shingles > 0").dropDuplicates(["node"]), "nodes")
-
-    segment = Window.partitionBy("key")
-    shared = saved(index.select("node", F.explode("keys").alias("key"))
-                   .withColumns({"first": F.min("node").over(segment), "last": F.max("node").over(segment)})
-                   .where("first <> last").select("key", "node", "first").distinct(), "shared_segments")
-    links, members = None, shared.select("key", "node", F.col("node").alias("group"))
-    for turn in range(TURNS):
-        found = saved(_verified(_most_alike(members, nodes, percent, turn), index, docs, words, percent), "links_of_turn")
-        links = found if links is None else links.unionByName(found)
-        grouped = saved(connected_components(links), "groups")
-        members = saved(_between_groups(shared.join(grouped, "node", "left").select("key", "node", F.coalesce("component", "node").alias("group"))), "still_apart")
-
-    members = members.join(nodes, "node")
-    side = lambda prefix: members.select("key", *[F.col(name).alias(prefix + name) for name in ("node", "group", "n_shingles", *_sketch())])
-    apart = (side("a_").join(side("b_"), "key").where((F.col("a_node") < F.col("b_node")) & (F.col("a_group") != F.col("b_group")) & _may_link(percent))
-             .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")))
-    links = links.unionByName(_verified(apart, index, docs, words, percent))
-
-    component = connected_components(links)
-    named = (index.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least")).join(component, "node", "left")
-             .withColumn("component", F.coalesce("component", "node")))
-    least = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    return (index.select("doc_id", "n_shingles", "node").join(named.join(least, "component").select("node", "component_id"), "node", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+    rows = _grouped(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), words, percent)
+    least = rows.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))
+    return (rows.join(least, "group", "left")
+            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
 def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -249,13 +290,16 @@ def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     Ids may repeat or be null (these come last); texts without words all stay.
     """
-    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    linked = link_documents(rows.select(F.col("_row").alias("doc_id"), "text"), words, percent).select(F.col("doc_id").alias("_row"), "component_id")
-    groups = linked.join(linked.where("_row <> component_id").select("component_id").distinct(), "component_id", "left_semi")
-    groups = saved(groups.join(rows.select("_row", "doc_id"), "_row"), "groups_of_rows")
-    stay = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).getField("_row").alias("_stays"))
-    copies = groups.join(stay, "component_id").where("_row <> _stays").select("_row")
-    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    rows = _grouped(docs.select("doc_id", "text"), words, percent).where("group is not null")
+    first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_id")
+    groups = rows.groupBy("group").agg(F.min(first).alias("stays"), F.count("*").alias("size")).where("size > 1")
+    # Ids and texts name the rows, so that no text needs to be stored again. Few are named by both alike.
+    named = saved(rows.join(groups, "group").groupBy(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text_id"))
+                  .agg(F.bool_or(first == F.col("stays")).alias("_stays"), F.count("*").alias("_rows")).where("not _stays or _rows > 1"), "copies")
+    texts = docs.withColumn("_text", F.xxhash64("text"))
+    same = texts["doc_id"].eqNullSafe(named["_id"]) & (texts["_text"] == named["_text_id"])
+    repeated = texts.join(named.where("_stays"), same, "left_semi").dropDuplicates(["doc_id", "_text"])
+    return texts.join(named, same, "left_anti").unionByName(repeated).select(*docs.columns)
 
 
 def near_copy_report(spark: SparkSession, root: str) -> DataFrame:

@@ -97,6 +97,27 @@ def test_one_row_of_each_group_stays(spark):
     assert Counter((r.doc_id, (r.text or "")[:2]) for r in kept) == Counter([(5, "a0"), (1, "b0"), (7, "c0"), (None, "d0"), (8, ""), (8, "")])
 
 
+def test_near_copies_leave_no_texts_behind(spark, tmp_path, monkeypatch):
+    """The shared folder keeps less than the texts themselves once the groups are known."""
+    monkeypatch.setattr("pointstream.workspace.shared_root", lambda session: str(tmp_path))
+    rng = random.Random(5)
+    made = [" ".join(f"w{rng.random()}" for _ in range(300)) for _ in range(60)]
+    made += [text + " tail" for text in made[:20]]
+    assert jaccard_join.one_of_each_group(_table(spark, made)).count() == 60
+    kept = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet") if file.is_file())
+    assert kept < sum(map(len, made)) / 4
+
+
+def test_whole_sketches_tell_large_sets_apart():
+    """Sketches never differ in more bits than the sets in n-grams, and in most of them when half of a large set differs."""
+    rng = np.random.default_rng(1)
+    one = rng.integers(0, 2**63, 6000).astype(np.uint64)
+    for changes, least in ((300, 250), (3000, 3500)):
+        other = np.append(one[changes:], rng.integers(0, 2**63, changes).astype(np.uint64))
+        unlike = jaccard_join.whole_sketch(one) ^ jaccard_join.whole_sketch(other)
+        assert least <= np.bitwise_count(unlike.view(np.uint64)).sum() <= 2 * changes
+
+
 def test_segments_agree_for_similar_sets():
     """With so many rows in view that segments are also indexed with one n-gram left out."""
     rng = np.random.default_rng(0)
