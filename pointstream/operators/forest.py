@@ -6,19 +6,36 @@ a global sort into one task: rows are grouped by the first 4 hex digits of the
 hash (65,536 buckets, even by construction), bucket sizes give each bucket's
 starting offset (a window over at most 65,536 rows), and rows are numbered
 inside their bucket.
+
+Trees that grow until they are pure have about as many nodes as there are rows
+they find hard, so a forest grows with its training table. It is therefore
+fitted a bounded number of trees at a time, stored as a table of nodes, and
+sent once to the executors as flat arrays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
+
+from pointstream.sinks.upsert import path_exists
+from pointstream.workspace import new_run
 
 HASH_PREFIX_DIGITS = 4
+#: Trees are fitted together as long as trees times training rows stay below this: it bounds the nodes held at a time.
+ROWS_PER_FIT = 10_000_000
+ROWS_PER_STEP = 1_000
 
 
 def shuffle_key(id_col: str, seed: int) -> Column:
@@ -79,31 +96,103 @@ def stratified_split(rows: DataFrame, label: str = "label", id_col: str = "row_i
         .drop("pos", "_key")
 
 
-def _prepared(rows: DataFrame, features: str = "features", label: str = "label") -> DataFrame:
-    out = rows.withColumn("_vector", array_to_vector(F.col(features)))
-    if label in rows.columns:
-        out = out.withColumn("_label", F.col(label).cast("double"))
-    return out
+@dataclass(frozen=True)
+class Forest:
+    """The nodes of all trees. A leaf's feature is -1; its votes are the shares of the classes in it."""
+
+    roots: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray  # where rows go whose feature is at most the threshold
+    right: np.ndarray
+    votes: np.ndarray  # nodes x classes
+
+    def predict(self, values: np.ndarray) -> np.ndarray:
+        """The class with the most votes for each row of ``values`` (the lower one, if equal)."""
+        trees = len(self.roots)
+        node = np.tile(self.roots, len(values))
+        moving = np.flatnonzero(self.feature[node] >= 0)
+        while len(moving):
+            at = node[moving]
+            low = values[moving // trees, self.feature[at]] <= self.threshold[at]
+            at = np.where(low, self.left[at], self.right[at])
+            node[moving] = at
+            moving = moving[self.feature[at] >= 0]
+        total = np.zeros((len(values), self.votes.shape[1]))
+        for leaves in node.reshape(-1, trees).T:
+            total += self.votes[leaves]
+        return total.argmax(axis=1).astype(np.float64)
+
+
+def _nodes(spark: SparkSession, path: str, first: int) -> DataFrame:
+    """The nodes of a saved model whose first tree has number ``first`` in the forest."""
+    node, split = F.col("nodeData"), F.col("nodeData.split")
+    stats = node["impurityStats"]
+    total = F.aggregate(stats, F.lit(0.0), lambda a, b: a + b)
+    return spark.read.parquet(f"{path}/data").select(
+        (F.col("treeID") + first).alias("tree"), node["id"].alias("node"),
+        F.when(node["leftChild"] < 0, -1).otherwise(split["featureIndex"]).alias("feature"),
+        F.coalesce(F.get(split["leftCategoriesOrThreshold"], F.lit(0)), F.lit(0.0)).alias("threshold"),
+        node["leftChild"].alias("left"), node["rightChild"].alias("right"),
+        F.transform(stats, lambda n: n / total).alias("votes"))
+
+
+def load_forest(spark: SparkSession, path: str) -> Broadcast[Forest]:
+    """The forest that ``train_forest`` stored at ``path``, sent to the executors once for all jobs that score with it."""
+    table = spark.read.parquet(f"{path}/nodes").toArrow().combine_chunks()
+    tree, node = table["tree"].to_numpy(), table["node"].to_numpy()
+    order = np.lexsort((node, tree))
+    roots = np.flatnonzero(node[order] == 0)
+    start = np.repeat(roots, np.diff(np.append(roots, len(order))))  # nodes are numbered from 0 within their tree
+    column = {name: table[name].to_numpy()[order] for name in ("feature", "threshold", "left", "right")}
+    votes = table["votes"].combine_chunks().flatten().to_numpy().reshape(len(order), -1)[order]
+    return spark.sparkContext.broadcast(Forest(
+        roots.astype(np.int32), column["feature"].astype(np.int32), column["threshold"],
+        (start + column["left"]).astype(np.int32), (start + column["right"]).astype(np.int32), votes))
 
 
 def train_forest(train: DataFrame, num_trees: int = 600, seed: int = 20, max_depth: int = 30,
-                 min_rows_per_node: int = 1) -> RandomForestClassificationModel:
-    """Fit a random forest on array ``features`` and ``label`` (sqrt feature subsets per split).
+                 min_rows_per_node: int = 1, path: str | None = None) -> Broadcast[Forest]:
+    """Fit a random forest on array ``features`` and ``label`` (sqrt feature subsets per split) and store it at ``path``.
 
-    Trees grow until pure or until a node would have fewer than
-    ``min_rows_per_node`` rows; raise it to keep the model small.
+    Every tree learns from all rows. Trees grow until pure or until a node
+    would have fewer than ``min_rows_per_node`` rows; raise it to keep the model
+    small. Without ``path`` the forest is stored in a new folder.
     """
-    forest = RandomForestClassifier(featuresCol="_vector", labelCol="_label", predictionCol="prediction",
-                                    numTrees=num_trees, maxDepth=max_depth, seed=seed,
-                                    featureSubsetStrategy="sqrt",
-                                    minInstancesPerNode=min_rows_per_node)
-    return forest.fit(_prepared(train))
-
-
-def score(rows: DataFrame, model: RandomForestClassificationModel, features: str = "features") -> DataFrame:
-    """Add ``prediction`` (0.0 or 1.0) from array ``features``; scoring runs in the JVM."""
-    out = model.transform(rows.withColumn("_vector", array_to_vector(F.col(features))))
-    return out.drop("_vector", "rawPrediction", "probability")
+    spark = train.sparkSession
+    path = path or new_run(spark, "forest").folder("model")
+    rows = train.select(array_to_vector("features").alias("_vector"), F.col("label").cast("double").alias("_label"))
+    together = max(1, min(num_trees, ROWS_PER_FIT // max(1, train.count())))
+    if together < num_trees:
+        # Sorted, so that a forest does not depend on the order in which rows arrive.
+        keys = ["features", "label"]
+        dealt = train.select(keys).repartition(spark.sparkContext.defaultParallelism, *keys).sortWithinPartitions(*keys)
+        rows = dealt.select(array_to_vector("features").alias("_vector"), F.col("label").cast("double").alias("_label")).persist()
+    parts = []
+    for first in range(0, num_trees, together):
+        # With cached node ids, tasks are not sent the trees grown so far at every level.
+        fit = RandomForestClassifier(featuresCol="_vector", labelCol="_label", numTrees=min(together, num_trees - first),
+                                     maxDepth=max_depth, seed=seed + first, featureSubsetStrategy="sqrt",
+                                     minInstancesPerNode=min_rows_per_node, cacheNodeIds=True)
+        part = f"{path}/models/{first}"
+        fit.fit(rows).write().overwrite().save(part)
+        parts.append(_nodes(spark, part, first))
+    if together < num_trees:
+        rows.unpersist()
+    reduce(DataFrame.unionByName, parts).write.mode("overwrite").parquet(f"{path}/nodes")
+    return load_forest(spark, path)
+
+
+def score(rows: DataFrame, model: Broadcast[Forest], features: str = "features") -> DataFrame:
+    """Add ``prediction`` (0.0 or 1.0) from array ``features``: the class most trees vote for."""
+
+    @arrow_udf("double")
+    def predict(arrays: pa.Array) -> pa.Array:
+        values = arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1) if len(arrays) else np.empty((0, 1))
+        steps = [model.value.predict(values[n:n + ROWS_PER_STEP]) for n in range(0, len(values), ROWS_PER_STEP)]
+        return pa.array(np.concatenate([np.empty(0), *steps]))
+
+    return rows.withColumn("prediction", predict(features))
 
 
 def classification_report(scored: DataFrame, classes: Sequence[int] = (0, 1), label: str = "label",
@@ -131,13 +220,11 @@ def classification_report(scored: DataFrame, classes: Sequence[int] = (0, 1), la
     return report.select(F.col("label").cast("int"), F.col("support").cast("long"), "precision", "recall", "f1")
 
 
-def load_or_train(spark: SparkSession, path: str, train: DataFrame, **params) -> RandomForestClassificationModel:
-    """Load the model saved at ``path``, or fit it on ``train`` and save it there."""
-    from pointstream.sinks.upsert import path_exists
-
-    if not path_exists(spark, f"{path}/metadata"):
-        train_forest(train, **params).write().overwrite().save(path)
-    return RandomForestClassificationModel.load(path)
+def load_or_train(spark: SparkSession, path: str, train: DataFrame, **params) -> Broadcast[Forest]:
+    """Load the forest saved at ``path``, or fit it on ``train`` and save it there."""
+    if path_exists(spark, f"{path}/nodes/_SUCCESS"):
+        return load_forest(spark, path)
+    return train_forest(train, path=path, **params)
 
 
 def prediction_points(scored: DataFrame, measurement: str = "rfc_results", tags_from: str = "own",

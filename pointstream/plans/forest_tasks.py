@@ -3,9 +3,9 @@
 Training validates the labelled table, shuffles it with a fixed seed, splits
 it 80/20 by class and fits a 600-tree random forest, saved under a fingerprint
 of the training data so every scoring job loads the same model once. Scoring
-extracts 39 features from each log's JSON in the JVM and applies the forest
-in the JVM; a score depends on one row only, so the plan has no shuffle and no
-state, and each valid row gives one result in its own window.
+extracts 39 features from each log's JSON in the JVM and applies the forest to
+batches of rows; a score depends on one row only, so the plan has no shuffle and
+no state, and each valid row gives one result in its own window.
 """
 
 from __future__ import annotations
