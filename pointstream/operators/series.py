@@ -30,17 +30,19 @@ WIDEST_BUCKET = "32 days"
 
 
 def bucket_width(rows: DataFrame, by: Sequence[str], time_col: str = "time_ns", base: str | int = "1 hour",
-                 target_rows: int = TARGET_BUCKET_ROWS, passes: int = 6) -> int:
+                 target_rows: int = TARGET_BUCKET_ROWS, passes: int = 6, count: Column | None = None) -> int:
     """Bucket width (ns) that keeps every (series, bucket) under ``target_rows`` rows.
 
     An aggregate finds the densest (series, bucket) cell and the width is
     divided accordingly, so a hot series gets proportionally finer buckets;
     bursty data is refined again, in at most ``passes`` passes. Rows sharing one
-    time cannot be split by time and stay together.
+    time cannot be split by time and stay together. ``count`` tells how many rows
+    a group of ``rows`` stands for, if these are counts already.
     """
     width = duration_ns(base)
+    count = F.count(F.lit(1)) if count is None else count
     for _ in range(passes):
-        cells = rows.groupBy(*by, floor_to(time_col, width).alias("_cell")).agg(F.count(F.lit(1)).alias("_n"))
+        cells = rows.groupBy(*by, floor_to(time_col, width).alias("_cell")).agg(count.alias("_n"))
         densest = cells.agg(F.max("_n")).first()[0] or 0
         if densest <= target_rows or width == 1:
             break

@@ -10,7 +10,7 @@ micro-batch replaces what it wrote before, and a restart goes on where it stoppe
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pointstream.functions.points import duration_ns, floor_to, ns_to_date
-from pointstream.operators.series import BUCKET, HISTORY, with_history
+from pointstream.operators.series import BUCKET, HISTORY, WIDEST_BUCKET, bucket_width, with_history
 from pointstream.sinks.store import not_stored
 from pointstream.sinks.upsert import path_exists
 from pointstream.streaming.runner import run_stream
@@ -83,24 +83,28 @@ class OrderedResults:
             changed = changed.where(F.col(self.alert) | ~F.col("_entered"))
         self._replace(changed.drop("_entered").withColumn("watermark_ns", F.lit(watermark).cast("long")), "versions", batch_id)
 
-    def current(self) -> DataFrame:
-        """Every released point with its latest results; ``watermark_ns`` is the watermark that released them."""
+    def current(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """Every released point with its latest results; ``watermark_ns`` is the watermark that released them.
+
+        With ``columns``, only these (and ``alert``) are kept beside ``seq``.
+        """
         schema = self._result_schema()
         versions = self._stored("versions", schema)
-        rest = [name for name in schema.names if name not in ("seq", "batch_id")]
+        rest = [name for name in schema.names if name not in ("seq", "batch_id") and (columns is None or name in (*columns, self.alert))]
         latest = versions.groupBy("seq").agg(F.max_by(F.struct(*rest), "batch_id").alias("_latest")).select("seq", "_latest.*")
         return latest.where(self.alert) if self.alert else latest
 
-    def with_held(self) -> DataFrame:
+    def with_held(self, columns: Sequence[str] | None = None) -> DataFrame:
         """:meth:`current`, and the points still held when the input has ended, without a watermark."""
         marks = self._stored("marks", MARKS).agg(F.max("watermark_ns"), F.max("batch_id")).first()
         if marks[1] is None:
-            return self.current()
+            return self.current(columns)
         entered = F.lit(True) if marks[0] is None else F.col("time_ns") > marks[0]
         points = self._points(marks[1]).withColumn("_entered", entered)
         held = points.where("_entered").groupBy("series", "cell").agg(F.count("*").alias("points"), F.lit(marks[1] + 1).alias("batch_id"))
         rest = self._changed(points, marks[1] + 1, held).drop("_entered").withColumn("watermark_ns", F.lit(None).cast("long"))
-        return self.current().unionByName(rest)
+        released = self.current(columns)
+        return released.unionByName(rest.select(released.columns))
 
     def _keyed(self, batch: DataFrame) -> DataFrame:
         # As a struct, a series with null tags equals itself in joins.
@@ -142,10 +146,13 @@ class OrderedResults:
         key = self._point_schema["series"].dataType.simpleString()
         cells = self._stored("cells", f"series {key}, cell long, points long, batch_id long").where(F.col("batch_id") <= batch_id)
         cells = cells if held is None else cells.unionByName(held)
-        # The join names the days too, so that only their partitions are read.
         near = self._near_cells(cells, batch_id).withColumn("date", ns_to_date("cell"))
-        loaded = points.join(near, ["date", "series", "cell"], "left_semi").drop("batch_id", "cell", "date")
-        framed = with_history(loaded, ["series"], ["time_ns", "seq"], self.depth, self.cell)
+        # Only the partitions of these days are read, and no others are moved to the join.
+        days = [day for day, in near.select("date").distinct().collect()]
+        loaded = points.where(F.col("date").isin(days)).join(near, ["date", "series", "cell"], "left_semi").drop("batch_id", "cell", "date")
+        # Most cells hold fewer than ``depth`` points: framed by cell, each point would be copied into several later ones.
+        width = max(duration_ns(self.cell), bucket_width(near, ["series"], "cell", WIDEST_BUCKET, count=F.sum("points")))
+        framed = with_history(loaded, ["series"], ["time_ns", "seq"], self.depth, width)
         window = Window.partitionBy("series", BUCKET).orderBy("time_ns", "seq")
         found = framed.withColumns({"_touched": F.max("_entered").over(window.rowsBetween(-self.depth, 0)),
                                     **{name: result(window) for name, result in self.results.items()}})
@@ -165,7 +172,7 @@ class OrderedResults:
         since = F.col("start") - F.max(F.when(F.col("entered"), F.col("end"))).over(earlier)
         until = F.min(F.when(F.col("entered"), F.col("start"))).over(later) - F.col("end")
         return (cells.withColumns({"_since": since, "_until": until})
-                .where(F.col("entered") | (F.col("_since") < self.depth) | (F.col("_until") < self.depth)).select("series", "cell"))
+                .where(F.col("entered") | (F.col("_since") < self.depth) | (F.col("_until") < self.depth)).select("series", "cell", "points"))
 
     def _result_schema(self) -> StructType:
         empty = self._keyed(self.spark.createDataFrame([], self.schema)).drop("cell", "date")

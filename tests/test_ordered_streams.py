@@ -12,7 +12,9 @@ import pytest
 from compare import assert_same
 from pyspark.sql import functions as F
 
+from pointstream.operators.series import with_history
 from pointstream.plans import series_reports, stream_tasks
+from pointstream.streaming import ordered
 from pointstream.streaming.ordered import OrderedResults
 
 HOUR_NS = 3_600_000_000_000
@@ -79,6 +81,24 @@ def test_repeated_micro_batches_change_nothing(spark, tmp_path):
     assert {row.seq: row.total for row in sums.current().collect()} == expected
 
 
+def test_sparse_series_are_framed_without_copies(spark, tmp_path, monkeypatch):
+    """One made-up point an hour: framed by the hour, each would be copied into the hours of the nine after it."""
+    framed = []
+
+    def count(*args):
+        framed.append(with_history(*args))
+        return framed[-1]
+
+    monkeypatch.setattr(ordered, "with_history", count)
+    table = spark.range(200).selectExpr("id AS seq", f"{START_NS} + id * {HOUR_NS} AS time_ns", "'a' AS host", "'t' AS topic", "double(id) AS v")
+    sums = OrderedResults(spark, str(tmp_path), table.schema, 9, {"total": lambda window: F.sum("v").over(window.rowsBetween(-9, 0))})
+    sums.add(table, 0)
+    assert framed[0].count() <= 220
+    found = sums.current(["total"])
+    assert found.columns == ["seq", "total"]
+    assert {row.seq: row.total for row in found.collect()} == {n: float(sum(range(max(0, n - 9), n + 1))) for n in range(200)}
+
+
 def test_no_points(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/sensor_points.parquet")
     assert not stream_tasks.band_alert_task(spark, str(tmp_path)).count()
