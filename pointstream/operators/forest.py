@@ -35,7 +35,8 @@ from pointstream.workspace import new_run
 HASH_PREFIX_DIGITS = 4
 #: Trees are fitted together as long as trees times training rows stay below this: it bounds the nodes held at a time.
 ROWS_PER_FIT = 10_000_000
-ROWS_PER_STEP = 1_000
+#: Scoring follows so many rows down a tree at a time, or fewer rows down several trees.
+WALKS_PER_STEP = 40_000
 
 
 def shuffle_key(id_col: str, seed: int) -> Column:
@@ -98,29 +99,33 @@ def stratified_split(rows: DataFrame, label: str = "label", id_col: str = "row_i
 
 @dataclass(frozen=True)
 class Forest:
-    """The nodes of all trees. A leaf's feature is -1; its votes are the shares of the classes in it."""
+    """The nodes of all trees. A leaf's feature is -1."""
 
     roots: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
-    left: np.ndarray  # where rows go whose feature is at most the threshold
+    left: np.ndarray  # where rows go whose feature is at most the threshold; for a leaf, its place in ``votes``
     right: np.ndarray
-    votes: np.ndarray  # nodes x classes
+    votes: np.ndarray  # shares of the classes in a leaf; leaves of a tree with equal shares have one row
 
     def predict(self, values: np.ndarray) -> np.ndarray:
         """The class with the most votes for each row of ``values`` (the lower one, if equal)."""
-        trees = len(self.roots)
-        node = np.tile(self.roots, len(values))
-        moving = np.flatnonzero(self.feature[node] >= 0)
-        while len(moving):
-            at = node[moving]
-            low = values[moving // trees, self.feature[at]] <= self.threshold[at]
-            at = np.where(low, self.left[at], self.right[at])
-            node[moving] = at
-            moving = moving[self.feature[at] >= 0]
-        total = np.zeros((len(values), self.votes.shape[1]))
-        for leaves in node.reshape(-1, trees).T:
-            total += self.votes[leaves]
+        count = len(values)
+        total = np.zeros((count, self.votes.shape[1]))
+        # Few trees at a time, whose nodes stay in the processor's cache.
+        together = max(1, WALKS_PER_STEP // max(1, count))
+        for first in range(0, len(self.roots), together):
+            roots = self.roots[first:first + together]
+            node, row = np.repeat(roots, count), np.tile(np.arange(count), len(roots))
+            moving = np.flatnonzero(self.feature[node] >= 0)
+            while len(moving):
+                at = node[moving]
+                low = values[row[moving], self.feature[at]] <= self.threshold[at]
+                at = np.where(low, self.left[at], self.right[at])
+                node[moving] = at
+                moving = moving[self.feature[at] >= 0]
+            for leaves in node.reshape(len(roots), count):
+                total += self.votes[self.left[leaves]]
         return total.argmax(axis=1).astype(np.float64)
 
 
@@ -137,18 +142,37 @@ def _nodes(spark: SparkSession, path: str, first: int) -> DataFrame:
         F.transform(stats, lambda n: n / total).alias("votes"))
 
 
+#: Kinds of the arrays that make up one tree.
+TREE = {"feature": np.int16, "threshold": np.float64, "left": np.int32, "right": np.int32, "votes": np.float64}
+
+
+def _packed(nodes: pa.Table) -> pa.Table:
+    """One row for the tree of ``nodes``: its arrays as bytes, with nodes and votes numbered from 0."""
+    nodes = nodes.sort_by("node").combine_chunks()
+    arrays = {name: nodes[name].to_numpy() for name in ("feature", "threshold", "left", "right")}
+    leaf = arrays["feature"] < 0
+    votes = nodes["votes"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
+    arrays["votes"], places = np.unique(votes[leaf], axis=0, return_inverse=True)
+    arrays["left"] = arrays["left"].copy()
+    arrays["left"][leaf] = places.ravel()
+    return pa.table({"tree": nodes["tree"][:1], "classes": pa.array([votes.shape[1]], pa.int32())}
+                    | {name: [arrays[name].astype(kind).tobytes()] for name, kind in TREE.items()})
+
+
 def load_forest(spark: SparkSession, path: str) -> Broadcast[Forest]:
     """The forest that ``train_forest`` stored at ``path``, sent to the executors once for all jobs that score with it."""
-    table = spark.read.parquet(f"{path}/nodes").toArrow().combine_chunks()
-    tree, node = table["tree"].to_numpy(), table["node"].to_numpy()
-    order = np.lexsort((node, tree))
-    roots = np.flatnonzero(node[order] == 0)
-    start = np.repeat(roots, np.diff(np.append(roots, len(order))))  # nodes are numbered from 0 within their tree
-    column = {name: table[name].to_numpy()[order] for name in ("feature", "threshold", "left", "right")}
-    votes = table["votes"].combine_chunks().flatten().to_numpy().reshape(len(order), -1)[order]
+    schema = "tree int, classes int, " + ", ".join(f"{name} binary" for name in TREE)
+    trees = spark.read.parquet(f"{path}/nodes").groupBy("tree").applyInArrow(_packed, schema).toArrow().sort_by("tree")
+    parts = {name: [np.frombuffer(tree.as_buffer(), kind) for tree in trees[name]] for name, kind in TREE.items()}
+    classes = trees["classes"][0].as_py()
+    roots = np.cumsum([0, *map(len, parts["feature"])])
+    kinds = np.cumsum([0, *(len(votes) // classes for votes in parts["votes"])])
+    left = [np.where(feature < 0, kind, root) + own for feature, kind, root, own in zip(parts["feature"], kinds, roots, parts["left"])]
+    right = [root + own for root, own in zip(roots, parts["right"])]
     return spark.sparkContext.broadcast(Forest(
-        roots.astype(np.int32), column["feature"].astype(np.int32), column["threshold"],
-        (start + column["left"]).astype(np.int32), (start + column["right"]).astype(np.int32), votes))
+        roots[:-1].astype(np.int32), np.concatenate(parts["feature"]), np.concatenate(parts["threshold"]),
+        np.concatenate(left, dtype=np.int32, casting="same_kind"), np.concatenate(right, dtype=np.int32, casting="same_kind"),
+        np.concatenate(parts["votes"]).reshape(-1, classes)))
 
 
 def train_forest(train: DataFrame, num_trees: int = 600, seed: int = 20, max_depth: int = 30,
@@ -189,8 +213,7 @@ def score(rows: DataFrame, model: Broadcast[Forest], features: str = "features")
     @arrow_udf("double")
     def predict(arrays: pa.Array) -> pa.Array:
         values = arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1) if len(arrays) else np.empty((0, 1))
-        steps = [model.value.predict(values[n:n + ROWS_PER_STEP]) for n in range(0, len(values), ROWS_PER_STEP)]
-        return pa.array(np.concatenate([np.empty(0), *steps]))
+        return pa.array(model.value.predict(values))
 
     return rows.withColumn("prediction", predict(features))
 

@@ -35,3 +35,13 @@ def test_trees_fitted_in_parts_vote_as_their_models_do(spark, tmp_path, monkeypa
     assert all(scored[n] == float(vote > 0) for n, vote in votes.items() if abs(vote) > 1e-9)
     assert scored == {row.row_id: row.prediction for row in forest.score(table, again).collect()}
     assert forest.score(table.where(F.col("row_id") < 0), forest.load_or_train(spark, path, table)).count() == 0
+
+
+def test_a_loaded_forest_has_few_bytes_for_each_node(spark):
+    """It passes through the driver and to every executor, and grows with the training table."""
+    rng = random.Random(6)
+    rows = [([rng.random() for _ in range(5)], n % 2) for n in range(1_000)]  # made up, without any rule to learn
+    model = forest.train_forest(spark.createDataFrame(rows, "features array<double>, label int"), num_trees=3).value
+    nodes = len(model.feature)
+    assert nodes > 600
+    assert sum(array.nbytes for array in vars(model).values()) < 20 * nodes
