@@ -8,9 +8,10 @@ starting offset (a window over at most 65,536 rows), and rows are numbered
 inside their bucket.
 
 Trees that grow until they are pure have about as many nodes as there are rows
-they find hard, so a forest grows with its training table. It is therefore
-fitted a bounded number of trees at a time, stored as a table of nodes, and
-sent once to the executors as flat arrays.
+they find hard, so a forest grows with its training table. Over small tables
+MLlib fits a bounded number of trees at a time; over large ones ``grow_trees``
+finishes small nodes in single tasks, as most of the work is in them. A forest is
+stored as a table of nodes, and sent once to the executors as flat arrays.
 """
 
 from __future__ import annotations
@@ -29,12 +30,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from pointstream.operators.tree_growth import grow_trees
 from pointstream.sinks.upsert import path_exists
 from pointstream.workspace import new_run
 
 HASH_PREFIX_DIGITS = 4
 #: Trees are fitted together as long as trees times training rows stay below this: it bounds the nodes held at a time.
 ROWS_PER_FIT = 10_000_000
+#: Trees over more training rows than these are grown node by node.
+ROWS_OF_LARGE_TABLE = 5_000
 #: Scoring follows so many rows down a tree at a time, or fewer rows down several trees.
 WALKS_PER_STEP = 40_000
 
@@ -111,19 +115,18 @@ class Forest:
     def predict(self, values: np.ndarray) -> np.ndarray:
         """The class with the most votes for each row of ``values`` (the lower one, if equal)."""
         count = len(values)
-        total = np.zeros((count, self.votes.shape[1]))
+        total, flat = np.zeros((count, self.votes.shape[1])), values.ravel()
         # Few trees at a time, whose nodes stay in the processor's cache.
         together = max(1, WALKS_PER_STEP // max(1, count))
         for first in range(0, len(self.roots), together):
             roots = self.roots[first:first + together]
-            node, row = np.repeat(roots, count), np.tile(np.arange(count), len(roots))
-            moving = np.flatnonzero(self.feature[node] >= 0)
-            while len(moving):
-                at = node[moving]
-                low = values[row[moving], self.feature[at]] <= self.threshold[at]
-                at = np.where(low, self.left[at], self.right[at])
-                node[moving] = at
-                moving = moving[self.feature[at] >= 0]
+            node, row = np.repeat(roots, count), np.tile(np.arange(count) * values.shape[1], len(roots))
+            at, feature, moving = node, self.feature.take(node), np.arange(len(node))
+            while len(on := np.flatnonzero(feature >= 0)):
+                at, feature, row, moving = at.take(on), feature.take(on), row.take(on), moving.take(on)
+                low = flat.take(row + feature) <= self.threshold.take(at)
+                node[moving] = at = np.where(low, self.left.take(at), self.right.take(at))
+                feature = self.feature.take(at)
             for leaves in node.reshape(len(roots), count):
                 total += self.votes[self.left[leaves]]
         return total.argmax(axis=1).astype(np.float64)
@@ -151,9 +154,10 @@ def _packed(nodes: pa.Table) -> pa.Table:
     nodes = nodes.sort_by("node").combine_chunks()
     arrays = {name: nodes[name].to_numpy() for name in ("feature", "threshold", "left", "right")}
     leaf = arrays["feature"] < 0
+    for side in ("left", "right"):
+        arrays[side] = np.searchsorted(nodes["node"].to_numpy(), arrays[side])
     votes = nodes["votes"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
     arrays["votes"], places = np.unique(votes[leaf], axis=0, return_inverse=True)
-    arrays["left"] = arrays["left"].copy()
     arrays["left"][leaf] = places.ravel()
     return pa.table({"tree": nodes["tree"][:1], "classes": pa.array([votes.shape[1]], pa.int32())}
                     | {name: [arrays[name].astype(kind).tobytes()] for name, kind in TREE.items()})
@@ -186,7 +190,11 @@ def train_forest(train: DataFrame, num_trees: int = 600, seed: int = 20, max_dep
     spark = train.sparkSession
     path = path or new_run(spark, "forest").folder("model")
     rows = train.select(array_to_vector("features").alias("_vector"), F.col("label").cast("double").alias("_label"))
-    together = max(1, min(num_trees, ROWS_PER_FIT // max(1, train.count())))
+    count = train.count()
+    if count > ROWS_OF_LARGE_TABLE:
+        grow_trees(train, count, num_trees, seed, max_depth, min_rows_per_node, path)
+        return load_forest(spark, path)
+    together = max(1, min(num_trees, ROWS_PER_FIT // max(1, count)))
     if together < num_trees:
         # Sorted, so that a forest does not depend on the order in which rows arrive.
         keys = ["features", "label"]

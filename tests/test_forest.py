@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from pointstream.operators import forest
+from pointstream.operators import forest, tree_growth
 
 
 def test_trees_fitted_in_parts_vote_as_their_models_do(spark, tmp_path, monkeypatch):
@@ -45,3 +46,39 @@ def test_a_loaded_forest_has_few_bytes_for_each_node(spark):
     nodes = len(model.feature)
     assert nodes > 600
     assert sum(array.nbytes for array in vars(model).values()) < 20 * nodes
+
+
+def _large_table(spark, count=1_500):
+    rng = random.Random(7)
+    rows = []  # made up: the label follows two features, some labels are turned round, and some rows are copies
+    for n in range(count):
+        values = [round(rng.uniform(0, 9), 1) for _ in range(5)] + [1.0]
+        if n % 50 == 0:
+            values[2] = float("nan")
+        rows += [(values, int((values[0] + values[1] > 9) != (rng.random() < 0.05)))] * (1 + n % 3)
+    return spark.createDataFrame(rows, "features array<double>, label int")
+
+
+def test_large_tables_give_the_same_trees_wherever_nodes_are_split(spark, monkeypatch):
+    monkeypatch.setattr(forest, "ROWS_OF_LARGE_TABLE", 1_000)
+    monkeypatch.setattr(tree_growth, "ROWS_PER_BLOCK", 900)
+    table = _large_table(spark)
+    in_one_task = forest.train_forest(table, num_trees=12).value
+    monkeypatch.setattr(tree_growth, "ROWS_PER_NODE", 150)
+    monkeypatch.setattr(tree_growth, "NODES_PER_JOB", 40)
+    monkeypatch.setattr(tree_growth, "NODES_PER_GROUP", 7)
+    by_all_tasks = forest.train_forest(table.repartition(5), num_trees=12).value
+    assert len(in_one_task.roots) == 12
+    for name, array in vars(in_one_task).items():
+        assert np.array_equal(array, getattr(by_all_tasks, name)), name
+
+
+def test_trees_over_large_tables_keep_to_their_limits_and_learn(spark, monkeypatch):
+    monkeypatch.setattr(forest, "ROWS_OF_LARGE_TABLE", 1_000)
+    table = _large_table(spark)
+    model = forest.train_forest(table, num_trees=30)
+    report = forest.classification_report(forest.score(table, model)).collect()
+    assert min(row.f1 for row in report) > 0.95
+    stump = forest.train_forest(table, num_trees=4, max_depth=1).value
+    assert len(stump.feature) <= 4 * 3
+    assert len(forest.train_forest(table, num_trees=4, min_rows_per_node=200).value.feature) < 4 * 2 * 3_000 / 200
